@@ -58,7 +58,8 @@ def top_active(stored: DataFrame, key: str, k: int = 10) -> DataFrame:
 def top_pushers(stored: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` users with the most commits over distinct push events."""
     pushes = dedupe_events(
-        stored.where((F.col("type") == "PushEvent") & F.col("username").isNotNull())
+        stored.where((F.col("type") == "PushEvent") & F.col("username").isNotNull()),
+        ("id", "username", "size"),
     ).where(F.col("size").isNotNull())
     commits = pushes.groupBy("username").agg(F.sum("size").alias("commits"))
     order = [F.col("commits").desc(), F.col("username").asc()]

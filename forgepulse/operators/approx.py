@@ -58,7 +58,8 @@ def push_size_quantiles(
     ``accuracy=10000`` the rank error is at most N/10000. Pushes are
     de-duplicated by id first so that copies do not shift ranks.
     """
-    sizes = dedupe_events(stored.where(F.col("type") == "PushEvent")).where(F.col("size").isNotNull())
+    pushes = stored.where(F.col("type") == "PushEvent")
+    sizes = dedupe_events(pushes, ("id", "size")).where(F.col("size").isNotNull())
     ps = [p / 100.0 for p in percentiles]
     q = sizes.agg(F.percentile_approx("size", ps, accuracy).alias("q"))
     return q.select(

@@ -10,10 +10,14 @@ grouped minimums:
 4. each user then takes the label of its label (pointer jumping), which
    roughly halves the remaining path length per round.
 
-It stops when no label changes. Each round is a handful of shuffles keyed by
-user or repository (hot keys are split by AQE's skew-join handling), and the
-labels are checkpointed every round into the session's checkpoint folder so
-that lineage stays short and a lost executor recomputes one round only.
+It stops when no label changes. A round is a handful of shuffles keyed by
+user or repository; hot keys are split by AQE's skew-join handling, and
+grouped minimums combine map-side. The edge list and each round's labels are
+written as Parquet tables under the session's shared checkpoint folder: the
+next round reads them back, so lineage stays one round long, a lost executor
+costs at most one round, and every table is computed exactly once. Each
+round's table also records which labels changed, so the convergence test is
+a scan of that small table rather than another join.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.sources.shared import fresh_dir
+
 
 def connected_components(
     edges: DataFrame,
@@ -30,14 +36,17 @@ def connected_components(
 ) -> DataFrame:
     """One row per ``left`` value that has a link: ``left`` and ``component``,
     the smallest ``left`` value in its component (code-point order)."""
-    e = (
+    spark = edges.sparkSession
+    work = fresh_dir(spark, "components")
+    (
         edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
         .select(F.col(left).alias("u"), F.col(right).alias("r"))
         .distinct()
-        .checkpoint()
+        .write.parquet(f"{work}/edges")
     )
-    labels = e.select("u").distinct().withColumn("c", F.col("u")).checkpoint()
-    for _ in range(max_rounds):
+    e = spark.read.parquet(f"{work}/edges")
+    labels = e.select("u").distinct().select("u", F.col("u").alias("c"))
+    for i in range(max_rounds):
         repo_label = e.join(labels, "u").groupBy("r").agg(F.min("c").alias("rc"))
         user_label = e.join(repo_label, "r").groupBy("u").agg(F.min("rc").alias("c"))
         a, b = user_label.alias("a"), user_label.alias("b")
@@ -45,12 +54,13 @@ def connected_components(
             F.col("a.u").alias("u"),
             F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c"))).alias("c"),
         )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "u").where(F.col("n.c") != F.col("o.c")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
+        old = labels.select("u", F.col("c").alias("old"))
+        step = jumped.join(old, "u").select("u", "c", (F.col("c") != F.col("old")).alias("changed"))
+        path = f"{work}/labels-{i:03d}"
+        step.write.parquet(path)
+        written = spark.read.parquet(path)
+        labels = written.select("u", "c")
+        if not written.where(F.col("changed")).take(1):
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

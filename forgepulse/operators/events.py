@@ -24,15 +24,26 @@ def typed_events(stored: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_events(stored: DataFrame) -> DataFrame:
-    """One typed row per non-NULL event id.
+STORED_COLUMNS = ("id", "type", "username", "repo", "size", "created_at")
 
-    ``dropDuplicates`` plans as a hash aggregate keyed by id with map-side
-    partial aggregation, so copies inside a task collapse before the shuffle;
-    the shuffle is keyed by id, which spreads hot actors and repositories
-    evenly. Typing happens after the reduction, on fewer rows.
+
+def dedupe_events(stored: DataFrame, cols: tuple[str, ...] = STORED_COLUMNS) -> DataFrame:
+    """One typed row per non-NULL event id, with the columns ``cols``.
+
+    Rows sharing an id are identical copies, so a ``distinct`` over the
+    needed columns keeps exactly one row per id. It plans as a hash aggregate
+    with map-side partial aggregation (copies inside a task collapse before
+    the shuffle), keyed by whole rows, which spreads hot actors and
+    repositories evenly; a ``dropDuplicates`` on id alone would have to carry
+    the other columns through a sort-based aggregate. Typing happens after
+    the reduction, on fewer rows.
     """
-    return typed_events(stored.where(F.col("id").isNotNull()).dropDuplicates(["id"]))
+    rows = stored.where(F.col("id").isNotNull()).select(*cols).distinct()
+    typed = {
+        "size": stored_counter("size").alias("size"),
+        "created_at": utc_time("created_at").alias("created_at"),
+    }
+    return rows.select(*[typed.get(c, F.col(c)) for c in cols])
 
 
 def timed_candidates(stored: DataFrame, need_type: bool = False) -> DataFrame:

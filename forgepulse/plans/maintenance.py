@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.sources import schemas, tables
 from forgepulse.sources.versions import compact, read_current
-from forgepulse.streaming.runtime import fresh_dir
+from forgepulse.sources.shared import fresh_dir
 
 
 def compact_event_table(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,8 @@ from forgepulse.sources.topics import FileTopic, table_topic
 from forgepulse.sources.topics import topic_stream as _topic_stream
 from forgepulse.streaming import stateful
 from forgepulse.streaming.ingest import ingested_schema, read_sink, start_ingest
-from forgepulse.streaming.runtime import fresh_dir, run_until_drained
+from forgepulse.sources.shared import fresh_dir
+from forgepulse.streaming.runtime import run_until_drained
 
 MESSAGE_TABLES = {"users": "user_messages", "events": "event_messages", "repos": "repo_messages"}
 

@@ -1,35 +1,16 @@
-"""Where streaming state lives, and running a stream until its input is drained.
+"""Running a stream until its input is drained.
 
-Sink tables, checkpoints and intermediate tables go under the folder the
-cluster names in ``spark.checkpoint.dir`` (the session's checkpoint folder),
-which must be shared storage all executors and the driver can reach.
+Sink tables and checkpoints live under the session's shared folder (see
+``forgepulse.sources.shared``).
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forgepulse.sources.shared import fresh_dir, shared_root
 
-def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    Raises when none is configured: a machine-local fallback would break on
-    a cluster.
-    """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    return d.rstrip("/")
-
-
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared root for one run of a job."""
-    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+__all__ = ["fresh_dir", "run_until_drained", "shared_root"]
 
 
 def run_until_drained(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
