@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse.operators.parse import payload_text
-from forgepulse.sources.topics import FileTopic, KafkaTopic, Transport
+from forgepulse.sources.topics import FileTopic, Transport
 from forgepulse.streaming.runtime import run_until_drained
 
 
@@ -26,12 +26,7 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _send(df: DataFrame, transport: Transport, delivery: str) -> None:
-    if isinstance(transport, FileTopic):
-        df.select("value").write.mode("overwrite").parquet(f"{transport.folder}/{delivery}")
-    elif isinstance(transport, KafkaTopic):
-        transport.publish(df)
-    else:
-        raise TypeError(f"unknown transport {transport!r}")
+    transport.publish(df.select("value"), delivery)
 
 
 def publish_dumps(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.sources import schemas
+from forgepulse.sources.shared import is_directory
 
 MESSAGE_COLUMNS = ("msg_offset", "msg_partition", "msg_time", "value")
 
@@ -55,9 +56,15 @@ class FileTopic:
             opts["maxFilesPerTrigger"] = str(self.max_files_per_trigger)
         return spark.readStream.schema(schemas.MESSAGE).options(**opts).parquet(self.folder)
 
-    def publish(self, df: DataFrame) -> None:
-        """Append messages (at least ``value``) as new files of the topic."""
-        df.select(*[c for c in MESSAGE_COLUMNS if c in df.columns]).write.mode("append").parquet(self.folder)
+    def publish(self, df: DataFrame, delivery: str) -> None:
+        """Write messages (at least ``value``) as the files of one delivery.
+
+        Each delivery has its own sub-folder, replaced when the same delivery
+        is written again, so a retried publish never duplicates messages.
+        Readers of such a topic set ``recursive``.
+        """
+        cols = [c for c in MESSAGE_COLUMNS if c in df.columns]
+        df.select(*cols).write.mode("overwrite").parquet(f"{self.folder}/{delivery}")
 
 
 @dataclass(frozen=True)
@@ -89,8 +96,8 @@ class KafkaTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return self._messages(self._reader(spark.readStream).load())
 
-    def publish(self, df: DataFrame) -> None:
-        """Send each ``value`` as a keyless message."""
+    def publish(self, df: DataFrame, delivery: str | None = None) -> None:
+        """Send each ``value`` as a keyless message (at least once)."""
         (
             df.select("value")
             .write.format("kafka")
@@ -111,6 +118,14 @@ def topic_stream(spark: SparkSession, transport: Transport, topic: str) -> DataF
     return s.select(F.lit(topic).alias("topic"), "msg_partition", "msg_offset", "value")
 
 
-def table_topic(root: str, table: str) -> FileTopic:
-    """The message table ``<root>/<table>.parquet`` seen as a file topic."""
+def table_topic(spark: SparkSession, root: str, table: str) -> FileTopic:
+    """The message table ``<root>/<table>.parquet`` seen as a file topic.
+
+    A table stored as a folder of part files is read as that folder; a table
+    stored as one file is picked out of ``root`` by its name, since a file
+    stream reads folders.
+    """
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    if is_directory(spark, path):
+        return FileTopic(path)
     return FileTopic(root.rstrip("/"), pattern=f"{table}.parquet")

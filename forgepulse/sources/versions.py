@@ -17,13 +17,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from forgepulse.sources.shared import hadoop_fs
+
 DEFAULT_FILE_BYTES = 512 * 1024 * 1024
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+    return hadoop_fs(spark, path)
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:

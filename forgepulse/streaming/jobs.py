@@ -27,14 +27,14 @@ from forgepulse.streaming.runtime import run_until_drained
 MESSAGE_TABLES = {"users": "user_messages", "events": "event_messages", "repos": "repo_messages"}
 
 
-def _topic(root: str, topic: str) -> FileTopic:
-    return table_topic(root, MESSAGE_TABLES[topic])
+def _topic(spark: SparkSession, root: str, topic: str) -> FileTopic:
+    return table_topic(spark, root, MESSAGE_TABLES[topic])
 
 
 def topic_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every message of the events topic from the earliest offset, unchanged."""
     out, cp = fresh_dir(spark, "topic_stream"), fresh_dir(spark, "topic_stream_cp")
-    s = _topic_stream(spark, _topic(root, "events"), "events")
+    s = _topic_stream(spark, _topic(spark, root, "events"), "events")
     run_until_drained(s.writeStream.format("parquet").option("path", out).option("checkpointLocation", cp))
     schema = T.StructType(
         [
@@ -50,7 +50,7 @@ def topic_stream(spark: SparkSession, root: str) -> DataFrame:
 def append_sink(spark: SparkSession, root: str) -> DataFrame:
     """Decoded event payloads appended to a line table under a checkpoint."""
     out, cp = fresh_dir(spark, "append_sink"), fresh_dir(spark, "append_sink_cp")
-    s = _topic(root, "events").read_stream(spark)
+    s = _topic(spark, root, "events").read_stream(spark)
     rows = s.select("msg_partition", "msg_offset", decode_payload("value").alias("value"))
     w = rows.writeStream.format("parquet").outputMode("append").option("path", out).option("checkpointLocation", cp)
     run_until_drained(w)
@@ -66,7 +66,7 @@ def append_sink(spark: SparkSession, root: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, root: str, entity: str) -> DataFrame:
     table, cp = fresh_dir(spark, f"{entity}_table"), fresh_dir(spark, f"{entity}_cp")
-    start_ingest(spark, _topic(root, entity), entity, table, cp)
+    start_ingest(spark, _topic(spark, root, entity), entity, table, cp)
     return read_sink(spark, table, ingested_schema(entity))
 
 
@@ -88,7 +88,7 @@ def ingest_users(spark: SparkSession, root: str) -> DataFrame:
 def archive_topics(spark: SparkSession, root: str) -> DataFrame:
     """Every message of the three topics appended to one archive per topic."""
     archive, cp = fresh_dir(spark, "archive"), fresh_dir(spark, "archive_cp")
-    start_archive(spark, {t: _topic(root, t) for t in MESSAGE_TABLES}, archive, cp)
+    start_archive(spark, {t: _topic(spark, root, t) for t in MESSAGE_TABLES}, archive, cp)
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("topic", T.StringType())])
     return read_sink(spark, archive, schema).select("topic", "value")
 
@@ -105,35 +105,35 @@ def publish_dumps(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedupe_events(spark: SparkSession, root: str) -> DataFrame:
     """Each event id from the topic written once."""
     table, cp = fresh_dir(spark, "dedupe"), fresh_dir(spark, "dedupe_cp")
-    stateful.start_dedupe_events(spark, _topic(root, "events"), table, cp)
+    stateful.start_dedupe_events(spark, _topic(spark, root, "events"), table, cp)
     return read_sink(spark, table, schemas.EVENTS)
 
 
 def stream_hourly_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running counts of events per UTC hour and type."""
     table, cp = fresh_dir(spark, "hourly"), fresh_dir(spark, "hourly_cp")
-    stateful.start_hourly_type_counts(spark, _topic(root, "events"), table, cp)
+    stateful.start_hourly_type_counts(spark, _topic(spark, root, "events"), table, cp)
     return stateful.hourly_type_counts(spark, table)
 
 
 def stream_repo_activity_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running count of distinct events per repository."""
     table, cp = fresh_dir(spark, "repo_counts"), fresh_dir(spark, "repo_counts_cp")
-    stateful.start_repo_activity_counts(spark, _topic(root, "events"), table, cp)
+    stateful.start_repo_activity_counts(spark, _topic(spark, root, "events"), table, cp)
     return stateful.repo_activity_counts(spark, table)
 
 
 def upsert_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Current profile per login, merged from the users topic."""
     table, cp = fresh_dir(spark, "profiles"), fresh_dir(spark, "profiles_cp")
-    stateful.start_upsert(spark, _topic(root, "users"), "users", "users", "username", table, cp)
+    stateful.start_upsert(spark, _topic(spark, root, "users"), "users", "users", "username", table, cp)
     return stateful.current_rows(spark, table, "username", schemas.USERS)
 
 
 def upsert_repo_stats(spark: SparkSession, root: str) -> DataFrame:
     """Current statistics per repository, merged from the repos topic."""
     table, cp = fresh_dir(spark, "repo_stats"), fresh_dir(spark, "repo_stats_cp")
-    stateful.start_upsert(spark, _topic(root, "repos"), "repos", "repos", "name", table, cp)
+    stateful.start_upsert(spark, _topic(spark, root, "repos"), "repos", "repos", "name", table, cp)
     return stateful.current_rows(spark, table, "name", schemas.REPOS)
 
 
