@@ -94,11 +94,19 @@ def extremes_in_one_pass(df: DataFrame, key: str, metrics: Sequence[str]) -> Dat
     """Most and least row of every metric of a table in one scan.
 
     Returns one row with, per metric ``m``, the structs ``most_m`` and
-    ``least_m`` holding ``(key, value)``. Each is a global ``min`` over a
-    struct whose first field orders the rows (value negated for "most", as a
-    wide decimal so no value can overflow) and whose second field is the key,
-    so ties go to the smallest key. Global aggregates run as partial plus
-    final aggregation with a one-row shuffle.
+    ``least_m`` holding ``(key, value)`` (see ``extreme_aggs``).
+    """
+    return df.agg(*extreme_aggs(key, metrics))
+
+
+def extreme_aggs(key: str, metrics: Sequence[str]) -> list[Column]:
+    """Aggregates for the most and least row of each metric.
+
+    Each is a global ``min`` over a struct whose first field orders the rows
+    (the value negated for "most", as a wide decimal so no value can
+    overflow) and whose second field is the key, so ties go to the smallest
+    key; rows with a NULL key or metric are left out. Global aggregates run
+    as partial plus final aggregation with a one-row shuffle.
     """
     aggs = []
     for m in metrics:
@@ -108,4 +116,4 @@ def extremes_in_one_pass(df: DataFrame, key: str, metrics: Sequence[str]) -> Dat
         least = F.struct(v.alias("o"), F.col(key).alias("k"), v.alias("v"))
         aggs.append(F.min(F.when(ok, most)).alias("most_" + m))
         aggs.append(F.min(F.when(ok, least)).alias("least_" + m))
-    return df.agg(*aggs)
+    return aggs

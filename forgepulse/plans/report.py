@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.parsing import stored_counter
+from forgepulse.functions.parsing import event_order, stored_counter
 from forgepulse.functions.render import sentence
 from forgepulse.operators import counting, events, extremes
 from forgepulse.plans import questions as q
@@ -25,6 +25,8 @@ from forgepulse.sources import tables
 from forgepulse.sources.feed import feed_events
 
 ANSWER_COLUMNS = ("question", "subject", "value", "answer")
+USER_METRICS = ("repositories", "followers", "following")
+REPO_METRICS = ("stars", "watchers", "forks")
 
 
 def _answers(df: DataFrame, question: str, subject: Column, value: Column, text: Column) -> DataFrame:
@@ -41,43 +43,72 @@ def _extreme_text(kind: str, direction: str, noun: str) -> Callable[[Column, Col
     return lambda s, v: sentence(s, f" is the {kind} with the {word} {noun}: ", v, ".")
 
 
-def _extreme_answers(df: DataFrame, key: str, catalog: dict, kind: str) -> DataFrame:
+def _row(question: str, subject: Column, value: Column, text: Column) -> Column:
+    return F.struct(
+        F.lit(question).alias("question"),
+        subject.cast("string").alias("subject"),
+        value.cast("bigint").alias("value"),
+        text.alias("answer"),
+    )
+
+
+def _table_answers(df: DataFrame, key: str, catalog: dict, kind: str, extra=()) -> DataFrame:
+    """All most/least answers of one table (and ``extra`` one-row answers)
+    from a single global aggregate, i.e. one scan of the table."""
     metrics = sorted({m for m, _, _ in catalog.values()})
-    typed = df.select(key, *[stored_counter(m).alias(m) for m in metrics])
-    one = extremes.extremes_in_one_pass(typed, key, metrics)
+    others = [c for c in df.columns if c != key and c not in metrics]
+    typed = df.select(key, *[stored_counter(m).alias(m) for m in metrics], *others)
+    one = typed.agg(*extremes.extreme_aggs(key, metrics), *[a for _, a, _ in extra])
     parts = []
     for question, (metric, direction, noun) in catalog.items():
         s = F.col(f"{direction}_{metric}")
         text = _extreme_text(kind, direction, noun)(s.getField("k"), s.getField("v"))
-        parts.append(
-            F.struct(
-                F.lit(question).alias("question"),
-                s.getField("k").alias("subject"),
-                s.getField("v").alias("value"),
-                text.alias("answer"),
-            )
-        )
+        parts.append(_row(question, s.getField("k"), s.getField("v"), text))
+    for question, agg, text in extra:
+        v = F.col(question)
+        parts.append(_row(question, F.lit(None), v, text(v)))
     rows = one.select(F.inline(F.array(*parts)))
-    return rows.where(F.col("subject").isNotNull())
+    return rows.where(F.col("subject").isNotNull() | F.col("value").isNotNull())
 
 
-def _wiki_answers(repos: DataFrame) -> DataFrame:
+def _wiki_aggs() -> list:
     flag = F.col("has_wiki")
-    counts = repos.agg(
-        F.count(F.when(flag, F.lit(1))).alias("yes"),
-        F.count(F.when(~flag, F.lit(1))).alias("no"),
-    )
-    with_ = _answers(counts, "repos_with_wiki", F.lit(None), F.col("yes"),
-                     sentence(F.col("yes"), " repositories have a wiki."))
-    without = _answers(counts, "repos_without_wiki", F.lit(None), F.col("no"),
-                       sentence(F.col("no"), " repositories have no wiki."))
-    return with_.unionByName(without)
+    return [
+        ("repos_with_wiki", F.count(F.when(flag, F.lit(1))).alias("repos_with_wiki"),
+         lambda v: sentence(v, " repositories have a wiki.")),
+        ("repos_without_wiki", F.count(F.when(~flag, F.lit(1))).alias("repos_without_wiki"),
+         lambda v: sentence(v, " repositories have no wiki.")),
+    ]
 
 
 def _common_answers(stored: DataFrame) -> DataFrame:
-    most = counting.top_by_frequency(stored, "type", "most", 1)
-    least = counting.top_by_frequency(stored, "type", "least", 1)
-    return common_rows(most, "event_most_common").unionByName(common_rows(least, "event_least_common"))
+    """Most and least common type from one grouped count and one aggregate."""
+    counts = counting.frequencies(stored, "type")
+    n, t = F.col("n"), F.col("type")
+    one = counts.agg(
+        F.min(F.struct((-n).alias("o"), t.alias("type"), n.alias("n"))).alias("most"),
+        F.min(F.struct(n.alias("o"), t.alias("type"), n.alias("n"))).alias("least"),
+    )
+    parts = []
+    for question, col in (("event_most_common", "most"), ("event_least_common", "least")):
+        s = F.col(col)
+        text = sentence("The ", col, " common event type is ", s.getField("type"), ", with ", s.getField("n"), " events.")
+        parts.append(_row(question, s.getField("type"), s.getField("n"), text))
+    return one.select(F.inline(F.array(*parts))).where(F.col("subject").isNotNull())
+
+
+def _first_last_answers(stored: DataFrame) -> DataFrame:
+    """First and last event in one aggregate over the candidates."""
+    c = events.timed_candidates(stored, need_type=True)
+    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(event_order("id", "created_at"))],
+                   F.col("type").alias("type"), F.col("id").alias("id"))
+    one = c.agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    parts = []
+    for question, col in (("event_first", "first"), ("event_last", "last")):
+        s = F.col(col)
+        text = sentence(f"The {col} event is of type ", s.getField("type"), " (id ", s.getField("id"), ").")
+        parts.append(_row(question, s.getField("type"), F.lit(None), text))
+    return one.select(F.inline(F.array(*parts))).where(F.col("subject").isNotNull())
 
 
 def common_rows(df: DataFrame, question: str) -> DataFrame:
@@ -105,12 +136,11 @@ def answer_report(spark: SparkSession, root: str) -> DataFrame:
     stored = tables.stored_events(spark, root)
     typed = events.typed_events(stored)
     parts = [
-        _extreme_answers(users, "username", q.USER_QUESTIONS, "user"),
-        _extreme_answers(repos, "name", q.REPO_QUESTIONS, "repository"),
-        _wiki_answers(repos),
+        _table_answers(users.select("username", *USER_METRICS), "username", q.USER_QUESTIONS, "user"),
+        _table_answers(repos.select("name", *REPO_METRICS, "has_wiki"), "name", q.REPO_QUESTIONS, "repository",
+                       _wiki_aggs()),
         _common_answers(stored),
-        first_last_rows(events.first_event(stored), "event_first"),
-        first_last_rows(events.last_event(stored), "event_last"),
+        _first_last_answers(stored),
         histogram_rows(events.latest_event_types(typed, 100), "latest_event_types"),
     ]
     out = parts[0]

@@ -13,41 +13,36 @@ from pyspark.sql import types as T
 
 from forgepulse.functions.parsing import utc_time
 
-S = T.StringType()
-
-# One feed element; ``size`` is a variant so that only a JSON integer counts.
-FEED_EVENT = T.StructType(
-    [
-        T.StructField("id", S),
-        T.StructField("type", S),
-        T.StructField("actor", T.StructType([T.StructField("login", S)])),
-        T.StructField("repo", T.StructType([T.StructField("name", S)])),
-        T.StructField("payload", T.StructType([T.StructField("size", T.VariantType())])),
-        T.StructField("created_at", S),
-    ]
-)
-
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def _text(e, path: str):
+    """A field as text: a JSON string's content, a number's literal; NULL
+    when absent, null, or not convertible."""
+    return F.try_variant_get(e, path, "string")
+
+
 def feed_events(pages: DataFrame, body: str = "body") -> DataFrame:
     """Every event element of every valid page, copies included.
 
     Bodies that are not one valid JSON array (``json_array_length`` is NULL)
-    give no rows, whatever the HTTP status says; elements that are not JSON
-    objects or have no id are dropped.
+    give no rows, whatever the HTTP status says. Each element is parsed as a
+    variant, so one element that is not an object (a number, null) drops only
+    itself; elements that are not JSON objects or have no id are dropped.
     """
     valid = pages.where(F.json_array_length(F.col(body)).isNotNull())
-    items = valid.select(F.explode(F.from_json(F.col(body), T.ArrayType(FEED_EVENT))).alias("e"))
-    size = F.col("e.payload.size")
-    return items.where(F.col("e.id").isNotNull()).select(
-        F.col("e.id").alias("id"),
-        F.col("e.type").alias("type"),
-        F.col("e.actor.login").alias("username"),
-        F.col("e.repo.name").alias("repo"),
-        F.when(F.schema_of_variant(size).isin(*_INTEGER_KINDS), F.variant_get(size, "$", "bigint")).alias("size"),
-        utc_time(F.col("e.created_at")).alias("created_at"),
+    items = valid.select(F.explode(F.from_json(F.col(body), T.ArrayType(T.VariantType()))).alias("e"))
+    e = F.col("e")
+    size = F.try_variant_get(e, "$.payload.size", "variant")
+    events = items.where(F.schema_of_variant(e).startswith("OBJECT")).select(
+        _text(e, "$.id").alias("id"),
+        _text(e, "$.type").alias("type"),
+        _text(e, "$.actor.login").alias("username"),
+        _text(e, "$.repo.name").alias("repo"),
+        F.when(F.schema_of_variant(size).isin(*_INTEGER_KINDS), F.try_variant_get(size, "$", "bigint")).alias("size"),
+        utc_time(_text(e, "$.created_at")).alias("created_at"),
     )
+    return events.where(F.col("id").isNotNull())
 
 
 def scan_event_pages(pages: DataFrame, body: str = "body") -> DataFrame:

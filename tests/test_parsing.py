@@ -118,3 +118,11 @@ def test_flatten_fields_keeps_only_text(spark):
     rows = parse.flatten_fields(messages(spark, values), parse.EVENT_FIELDS).collect()
     assert tuple(rows[0]) == ("alder", None, "alder/kiln", "refs/heads/main", None)
     assert all(v is None for v in rows[1])
+
+
+def test_wrong_nested_type_nulls_only_that_field(spark):
+    values = ['{"id":"5","type":"PushEvent","actor":"alder","repo":{"name":"a/b"},"payload":[1],'
+              '"created_at":"2026-03-01T10:00:00Z"}']
+    r = parse.normalize_events(messages(spark, values)).collect()[0]
+    assert (r["id"], r["type"], r["username"], r["repo"], r["size"]) == ("5", "PushEvent", None, "a/b", None)
+    assert r["created_at"] == dt.datetime(2026, 3, 1, 10)
