@@ -21,7 +21,8 @@ LEAST_WORDS = r"\b(least|fewest|lowest|smallest|min(imum)?|bottom)\b"
 # Subject patterns, checked in this order; the first match decides.
 SUBJECTS = [
     ("recentevents", r"\b(recent|latest|newest|last \d+) (public )?events?\b"),
-    ("commonevent", r"\bevents?( types?)?\b.*\b(common|frequent|rare|often)\b|\b(common|frequent|rare)\b.*\bevents?\b"),
+    ("commonevent", r"\bevents?( types?)?\b.*\b(common|frequent|rare|rarest|often|popular)\b"
+                    r"|\b(common|frequent|rare|rarest|popular)\b.*\bevents?\b"),
     ("repowithwiki", r"\bwikis?\b"),
     ("following", r"\b(following|follows|follow)\b"),
     ("followers", r"\bfollowers?\b"),

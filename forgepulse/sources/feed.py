@@ -46,5 +46,10 @@ def feed_events(pages: DataFrame, body: str = "body") -> DataFrame:
 
 
 def scan_event_pages(pages: DataFrame, body: str = "body") -> DataFrame:
-    """Typed event rows from saved feed pages, one per distinct event id."""
-    return feed_events(pages, body).dropDuplicates(["id"])
+    """Typed event rows from saved feed pages, one per distinct event id.
+
+    An event carries the same content on every page it appears on, so a hash
+    ``distinct`` over its columns keeps one row per id, combining copies
+    map-side before the shuffle.
+    """
+    return feed_events(pages, body).distinct()
