@@ -19,14 +19,14 @@ from forgepulse.operators import counting, events, extremes
 from forgepulse.sources import tables
 from forgepulse.sources.feed import feed_events
 
-# question name -> (stored counter, direction, noun used in sentences)
+# question name -> (stored counter, direction, metric named in sentences)
 USER_QUESTIONS = {
     "user_most_repos": ("repositories", "most", "repositories"),
     "user_least_repos": ("repositories", "least", "repositories"),
     "user_most_followers": ("followers", "most", "followers"),
     "user_least_followers": ("followers", "least", "followers"),
-    "user_most_following": ("following", "most", "accounts followed"),
-    "user_least_following": ("following", "least", "accounts followed"),
+    "user_most_following": ("following", "most", "following"),
+    "user_least_following": ("following", "least", "following"),
 }
 REPO_QUESTIONS = {
     "repo_most_stars": ("stars", "most", "stars"),

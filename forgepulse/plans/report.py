@@ -40,7 +40,9 @@ def _answers(df: DataFrame, question: str, subject: Column, value: Column, text:
 
 def _extreme_text(kind: str, direction: str, noun: str) -> Callable[[Column, Column], Column]:
     word = "most" if direction == "most" else "fewest"
-    return lambda s, v: sentence(s, f" is the {kind} with the {word} {noun}: ", v, ".")
+    if noun == "following":
+        return lambda s, v: sentence(s, f" is the {kind} following the {word} accounts: ", v, " following.")
+    return lambda s, v: sentence(s, f" is the {kind} with the {word} {noun}: ", v, " ", noun, ".")
 
 
 def _row(question: str, subject: Column, value: Column, text: Column) -> Column:

@@ -107,3 +107,14 @@ TOPIC_KEYS = {"users": "login", "events": "id", "repos": "full_name"}
 # Stored counters per entity.
 USER_COUNTERS = ("repositories", "followers", "following")
 REPO_COUNTERS = ("size", "stars", "watchers", "forks")
+
+# Key names of the JSON-lines tables written by the original ingest jobs,
+# per entity: stored key -> our column. Counters are text there too.
+INGEST_LAYOUT = {
+    "events": {"ID": "id", "Type": "type", "User": "username", "Repo": "repo", "Size": "size",
+               "created_at": "created_at"},
+    "users": {"Username": "username", "Repositories": "repositories", "Followers": "followers",
+              "Following": "following", "created_at": "created_at"},
+    "repos": {"Name": "name", "Size": "size", "Stars": "stars", "Watchers": "watchers", "Forks": "forks",
+              "has_wiki": "has_wiki"},
+}

@@ -82,6 +82,22 @@ def scan_table(
     return typed_stored(raw, entity)
 
 
+def read_ingest_layout(spark: SparkSession, path: str, entity: str) -> DataFrame:
+    """Read JSON-lines tables in the original ingest jobs' key layout
+    (``ID``, ``Type``, ``User`` ... for events) as our stored columns.
+
+    Keys are matched exactly as written; counters stay text, as in the
+    stored tables, so ``typed_stored`` applies unchanged.
+    """
+    layout = schemas.INGEST_LAYOUT[entity]
+    target = schemas.STORED[entity]
+    wire = T.StructType(
+        [T.StructField(k, target[v].dataType) for k, v in layout.items()]
+    )
+    raw = spark.read.schema(wire).json(path)
+    return raw.select(*[F.col(k).alias(v) for k, v in layout.items()]).select(*target.names)
+
+
 def typed_stored(raw: DataFrame, entity: str) -> DataFrame:
     """Type the text columns of a stored table, keeping its column order."""
     if entity == "events":
@@ -116,14 +132,3 @@ def sql_views(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) ->
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
 
-
-def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small fixed dimension (e.g. the list of topics), never data."""
-    return spark.createDataFrame(rows, schema)
-
-
-def non_null(df: DataFrame, *cols: str) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)

@@ -16,15 +16,24 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from forgepulse.operators.parse import NORMALIZERS
+from forgepulse.functions.parsing import decode_payload
+from forgepulse.operators.parse import NORMALIZERS, payload_text
+from forgepulse.operators.quality import reject_reason, strip_one_newline
 from forgepulse.sources import schemas
 from forgepulse.sources.topics import Transport
 from forgepulse.streaming.runtime import run_until_drained
 
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's rows, replacing an earlier attempt of it."""
+    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+
 TABLE_SCHEMAS = {"events": schemas.EVENTS, "repos": schemas.REPOS, "users": schemas.USERS}
 POSITION = ("msg_partition", "msg_offset")
 
@@ -82,3 +91,55 @@ def ingested_schema(entity: str, keep_position: bool = False) -> T.StructType:
             T.StructField("msg_offset", T.LongType()),
         ] + fields
     return T.StructType(fields)
+
+
+QUARANTINE = T.StructType(
+    [
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def start_validated_ingest(
+    spark: SparkSession,
+    transport: Transport,
+    topic: str,
+    entity: str,
+    table: str,
+    quarantine: str,
+    checkpoint: str,
+    trigger: Mapping[str, object] | None = None,
+) -> StreamingQuery:
+    """Ingest only usable messages; set the rest aside with a reason.
+
+    Each micro-batch is persisted once and split: malformed or keyless
+    messages go to ``quarantine`` (partition ``topic=<topic>``) with their
+    reason and decoded text, accepted ones are typed into ``table``. Both
+    writes go to the partition ``batch_id=<n>`` of their table and replace an
+    earlier attempt of the same batch, so a replayed batch writes the same
+    rows again rather than adding to them.
+    """
+    stream = transport.read_stream(spark)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        marked = batch.withColumn("_reason", reject_reason(strip_one_newline(payload_text(batch)), topic)).persist()
+        try:
+            bad = marked.where(F.col("_reason").isNotNull()).select(
+                "msg_partition", "msg_offset", F.col("_reason").alias("reason"),
+                decode_payload("value").alias("value"),
+            )
+            write_batch(bad, f"{quarantine}/topic={topic}", batch_id)
+            good = marked.where(F.col("_reason").isNull()).drop("_reason")
+            write_batch(NORMALIZERS[entity](good), table, batch_id)
+        finally:
+            marked.unpersist()
+
+    w = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    if trigger is None:
+        return run_until_drained(w)
+    return w.trigger(**trigger).start()

@@ -13,15 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from forgepulse.functions.parsing import decode_payload
-from forgepulse.operators.quality import quarantined
 from forgepulse.sources import schemas, tables
+from forgepulse.sources.shared import fresh_dir
 from forgepulse.sources.publish import publish_dumps as _publish_dumps
 from forgepulse.sources.publish import start_archive
 from forgepulse.sources.topics import FileTopic, table_topic
 from forgepulse.sources.topics import topic_stream as _topic_stream
 from forgepulse.streaming import stateful
-from forgepulse.streaming.ingest import ingested_schema, read_sink, start_ingest
-from forgepulse.sources.shared import fresh_dir
+from forgepulse.streaming.ingest import (
+    QUARANTINE,
+    ingested_schema,
+    read_sink,
+    start_ingest,
+    start_validated_ingest,
+)
+from forgepulse.streaming.stateful import read_changelog
 from forgepulse.streaming.runtime import run_until_drained
 
 MESSAGE_TABLES = {"users": "user_messages", "events": "event_messages", "repos": "repo_messages"}
@@ -139,17 +145,13 @@ def upsert_repo_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     """Malformed and keyless messages of the three topics, set aside in a
-    quarantine table with their reason."""
-    path = fresh_dir(spark, "quarantine")
-    bad = quarantined({t: tables.messages(spark, root, t) for t in MESSAGE_TABLES})
-    bad.write.parquet(path)
-    schema = T.StructType(
-        [
-            T.StructField("topic", T.StringType()),
-            T.StructField("msg_partition", T.IntegerType()),
-            T.StructField("msg_offset", T.LongType()),
-            T.StructField("reason", T.StringType()),
-            T.StructField("value", T.StringType()),
-        ]
-    )
-    return spark.read.schema(schema).parquet(path)
+    quarantine table with their reason while the accepted ones are ingested
+    into the typed tables."""
+    base = fresh_dir(spark, "validated")
+    for topic in MESSAGE_TABLES:
+        start_validated_ingest(
+            spark, _topic(spark, root, topic), topic, topic,
+            f"{base}/tables/{topic}", f"{base}/quarantine", f"{base}/checkpoints/{topic}",
+        )
+    q = read_changelog(spark, f"{base}/quarantine", QUARANTINE)
+    return q.select("topic", "msg_partition", "msg_offset", "reason", "value")

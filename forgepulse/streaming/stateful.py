@@ -28,16 +28,12 @@ from forgepulse.functions.parsing import utc_hour_start
 from forgepulse.operators.parse import NORMALIZERS, payload_text
 from forgepulse.operators.quality import reject_reason, strip_one_newline
 from forgepulse.sources.topics import Transport
+from forgepulse.streaming.ingest import write_batch
 from forgepulse.streaming.runtime import run_until_drained
 
 POSITION = ("msg_time", "msg_partition", "msg_offset")
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's partial result, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
-
 def read_changelog(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All partial results written so far (no folder yet means no rows)."""
     try:

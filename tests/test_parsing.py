@@ -126,3 +126,22 @@ def test_wrong_nested_type_nulls_only_that_field(spark):
     r = parse.normalize_events(messages(spark, values)).collect()[0]
     assert (r["id"], r["type"], r["username"], r["repo"], r["size"]) == ("5", "PushEvent", None, "a/b", None)
     assert r["created_at"] == dt.datetime(2026, 3, 1, 10)
+
+
+def test_reads_the_ingest_key_layout(spark, tmp_path):
+    from forgepulse.sources.tables import read_ingest_layout, typed_stored
+
+    # Made-up rows in the original ingest jobs' JSON key layout.
+    lines = [
+        '{"ID":"11","Type":"PushEvent","Repo":"alder/kiln","created_at":"2021-01-02T00:00:00Z","User":"alder","Size":"1"}',
+        '{"ID":"12","Type":"WatchEvent","Repo":"birch/loom","created_at":"2021-01-03T00:00:00Z","User":"birch"}',
+        "{}",
+    ]
+    (tmp_path / "part-0.json").write_text("\n".join(lines) + "\n")
+    df = typed_stored(read_ingest_layout(spark, str(tmp_path), "events"), "events")
+    rows = [tuple(r) for r in df.orderBy("id").collect()]
+    assert rows[1:] == [
+        ("11", "PushEvent", "alder", "alder/kiln", 1, dt.datetime(2021, 1, 2)),
+        ("12", "WatchEvent", "birch", "birch/loom", None, dt.datetime(2021, 1, 3)),
+    ]
+    assert all(v is None for v in rows[0])

@@ -168,3 +168,20 @@ def test_normalizer_equals_ingested_table(spark, data_dir):
     streamed = read_sink(spark, f"{base}/t", ingested_schema("events"))
     batch = parse.normalize_events(topic.read(spark))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_validated_ingest_splits_each_batch(spark):
+    from forgepulse.streaming.ingest import QUARANTINE, start_validated_ingest
+    from forgepulse.streaming.stateful import read_changelog
+
+    base = scratch()
+    topic = FileTopic(f"{base}/topic", recursive=True)
+    args = ("events", "events", f"{base}/t", f"{base}/q", f"{base}/cp")
+    messages(spark, [event(1), "{bad", '{"id":5}', event(2)]).write.parquet(f"{base}/topic/d1")
+    start_validated_ingest(spark, topic, *args)
+    messages(spark, ["null\n", event(3)], start=10).write.parquet(f"{base}/topic/d2")
+    start_validated_ingest(spark, topic, *args)
+    q = sorted((r.msg_offset, r.reason, r.value) for r in read_changelog(spark, f"{base}/q", QUARANTINE).collect())
+    assert q == [(1, "malformed", "{bad"), (2, "missing_key", '{"id":5}'), (10, "malformed", "null\n")]
+    ids = sorted(r.id for r in spark.read.parquet(f"{base}/t").collect())
+    assert ids == ["1", "2", "3"]
