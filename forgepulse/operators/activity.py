@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.parsing import utc_day, utc_month, utc_time
+from forgepulse.functions.parsing import utc_date, utc_day, utc_month, utc_time
 from forgepulse.operators.events import dedupe_events
 from forgepulse.operators.extremes import with_rank
 
@@ -141,11 +141,9 @@ def late_event_report(events: DataFrame) -> DataFrame:
     """
     micros = F.unix_micros("msg_time") - F.unix_micros("created_at")
     lateness = F.floor(micros / F.lit(1_000_000)).cast("bigint")
-    secs = F.unix_seconds("created_at")
-    day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
     return (
         events.where(F.col("created_at").isNotNull())
-        .select(day.alias("day"), lateness.alias("lateness"))
+        .select(utc_date("created_at").alias("day"), lateness.alias("lateness"))
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("messages"),

@@ -36,13 +36,13 @@ def heavy_hitters(
     threshold can never move a key across either bound.
 
     Counts come from a grouped count with map-side partial aggregation, so
-    the shuffle carries one row per key and task; the total is a scalar
-    subquery over the same scan, so nothing is collected to the driver. The
-    counts are exact, which satisfies any error bound on them.
+    the shuffle carries one row per key and task; the total is the sum of
+    those counts as a scalar subquery, which reuses the same shuffle, so the
+    table is scanned once and nothing is collected to the driver. The counts
+    are exact, which satisfies any error bound on them.
     """
-    rows = df.where(F.col(key).isNotNull())
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
     cut = F.lit((share + floor) / 2.0) * total
     return counts.where(F.col("_n") >= cut).select(
         key, F.col("_n").cast("double").alias(name)

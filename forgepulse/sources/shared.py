@@ -41,3 +41,22 @@ def hadoop_fs(spark: SparkSession, path: str):
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` completed: its job commit leaves a
+    ``_SUCCESS`` marker after all data files are in place."""
+    fs, p = hadoop_fs(spark, path)
+    return bool(fs.exists(p.suffix("/_SUCCESS")))
+
+
+def write_once(df, path: str) -> None:
+    """Write ``df`` to ``path`` unless an earlier write there committed.
+
+    A folder left by a failed attempt (no ``_SUCCESS``) holds no committed
+    rows and is replaced; a committed one is kept as it is, so retrying a
+    write never duplicates or deletes committed data.
+    """
+    if committed(df.sparkSession, path):
+        return
+    df.write.mode("overwrite").parquet(path)

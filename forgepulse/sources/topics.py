@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.sources import schemas
-from forgepulse.sources.shared import is_directory
+from forgepulse.sources.shared import is_directory, write_once
 
 MESSAGE_COLUMNS = ("msg_offset", "msg_partition", "msg_time", "value")
 
@@ -59,12 +59,12 @@ class FileTopic:
     def publish(self, df: DataFrame, delivery: str) -> None:
         """Write messages (at least ``value``) as the files of one delivery.
 
-        Each delivery has its own sub-folder, replaced when the same delivery
-        is written again, so a retried publish never duplicates messages.
-        Readers of such a topic set ``recursive``.
+        Each delivery has its own sub-folder; a delivery that already
+        committed is not written again, so a retried publish never duplicates
+        messages. Readers of such a topic set ``recursive``.
         """
         cols = [c for c in MESSAGE_COLUMNS if c in df.columns]
-        df.select(*cols).write.mode("overwrite").parquet(f"{self.folder}/{delivery}")
+        write_once(df.select(*cols), f"{self.folder}/{delivery}")
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from forgepulse.sources.shared import hadoop_fs
+from forgepulse.sources.shared import hadoop_fs, write_once
 
 DEFAULT_FILE_BYTES = 512 * 1024 * 1024
 
@@ -71,5 +71,7 @@ def compact(
     files = max(1, math.ceil(input_bytes(spark, source) / target_file_bytes))
     versions = committed_versions(spark, table)
     version = versions[-1] + 1 if versions else 0
-    source.coalesce(files).write.mode("overwrite").parquet(f"{table}/v={version}")
+    # The next version has no committed write yet; a failed earlier attempt
+    # at it left only uncommitted files, which this write replaces.
+    write_once(source.coalesce(files), f"{table}/v={version}")
     return version

@@ -25,13 +25,18 @@ from forgepulse.functions.parsing import decode_payload
 from forgepulse.operators.parse import NORMALIZERS, payload_text
 from forgepulse.operators.quality import reject_reason, strip_one_newline
 from forgepulse.sources import schemas
+from forgepulse.sources.shared import write_once
 from forgepulse.sources.topics import Transport
 from forgepulse.streaming.runtime import run_until_drained
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing an earlier attempt of it."""
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    """Write one micro-batch's rows into the partition ``batch_id=<n>``.
+
+    A replayed batch whose partition already committed writes nothing; one
+    table takes the output of one query (one checkpoint), as with any sink.
+    """
+    write_once(df, f"{table}/batch_id={batch_id}")
 
 
 TABLE_SCHEMAS = {"events": schemas.EVENTS, "repos": schemas.REPOS, "users": schemas.USERS}
@@ -120,9 +125,8 @@ def start_validated_ingest(
     Each micro-batch is persisted once and split: malformed or keyless
     messages go to ``quarantine`` (partition ``topic=<topic>``) with their
     reason and decoded text, accepted ones are typed into ``table``. Both
-    writes go to the partition ``batch_id=<n>`` of their table and replace an
-    earlier attempt of the same batch, so a replayed batch writes the same
-    rows again rather than adding to them.
+    writes go to the partition ``batch_id=<n>`` of their table, and a
+    replayed batch whose partitions committed writes nothing again.
     """
     stream = transport.read_stream(spark)
 

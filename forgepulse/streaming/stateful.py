@@ -2,10 +2,11 @@
 keyed upserts.
 
 Running counts and upserts use a *changelog table*: every micro-batch writes
-its own partial result into the partition ``batch_id=<n>`` of the table,
-replacing whatever an earlier attempt of the same batch left there. A
-replayed batch therefore changes nothing, and the current value per key is a
-fold over the changelog (a sum for counts, the latest message for upserts).
+its own partial result into the partition ``batch_id=<n>`` of the table; a
+replayed batch whose partition already committed writes nothing, and a
+failed attempt's uncommitted leftovers are replaced. The current value per
+key is a fold over the changelog (a sum for counts, the latest message for
+upserts).
 Both folds are associative, so the changelog can be compacted at any time
 without changing what readers see.
 

@@ -102,9 +102,13 @@ def test_upsert_latest_wins_and_replay_changes_nothing(spark):
     schema = ingested_schema("users")
     first = {r.username: r.followers for r in stateful.current_rows(spark, table, "username", schema).collect()}
     assert first == {"alder": 2, "birch": 6}
-    # Replaying the same messages through a new checkpoint into the same table.
-    stateful.start_upsert(spark, topic, "users", "users", "username", table, f"{base}/cp2")
-    again = {r.username: r.followers for r in stateful.current_rows(spark, table, "username", schema).collect()}
+    # The same messages delivered twice to a fresh table merge to the same rows.
+    twice = FileTopic(f"{base}/twice", recursive=True)
+    for copy in ("a", "b"):
+        for d in ("d1", "d2"):
+            spark.read.parquet(f"{base}/topic/{d}").write.parquet(f"{base}/twice/{copy}-{d}")
+    stateful.start_upsert(spark, twice, "users", "users", "username", f"{base}/t2", f"{base}/cp2")
+    again = {r.username: r.followers for r in stateful.current_rows(spark, f"{base}/t2", "username", schema).collect()}
     assert again == first
 
 
