@@ -4,20 +4,29 @@ Users are linked through the repositories they act on. The algorithm is
 min-label propagation with pointer jumping, written as DataFrame joins and
 grouped minimums:
 
-1. every user starts labelled with its own name;
+1. every user starts labelled with its own id;
 2. each repository takes the smallest label among its users;
 3. each user takes the smallest label among its repositories;
 4. each user then takes the label of its label (pointer jumping), which
    roughly halves the remaining path length per round.
 
-It stops when no label changes. A round is a handful of shuffles keyed by
-user or repository; hot keys are split by AQE's skew-join handling, and
-grouped minimums combine map-side. The edge list and each round's labels are
+It stops when no label changes.
+
+Users and repositories are first given ``bigint`` ids, written once as
+lookup tables. User ids follow username order (range partitioning by name,
+a sort within each partition, then ``monotonically_increasing_id``, whose
+value grows with the partition index and the position inside it), so the
+smallest id in a component is its smallest username. The rounds then join
+and aggregate longs: grouped minimums are hash aggregates with map-side
+combine, where a minimum over strings would need a sort-based aggregate.
+
+A round is a handful of shuffles keyed by user or repository; hot keys are
+split by AQE's skew-join handling. The edge list and each round's labels are
 written as Parquet tables under the session's shared checkpoint folder: the
 next round reads them back, so lineage stays one round long, a lost executor
 costs at most one round, and every table is computed exactly once. Each
 round's table also records which labels changed, so the convergence test is
-a scan of that small table rather than another join.
+a scan of that small table.
 """
 
 from __future__ import annotations
@@ -38,30 +47,50 @@ def connected_components(
     the smallest ``left`` value in its component (code-point order)."""
     spark = edges.sparkSession
     work = fresh_dir(spark, "components")
+    pairs = edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).select(
+        F.col(left).alias("u"), F.col(right).alias("r")
+    )
+
+    (
+        pairs.select("u").distinct()
+        .repartitionByRange("u").sortWithinPartitions("u")
+        .withColumn("uid", F.monotonically_increasing_id())
+        .write.parquet(f"{work}/users")
+    )
     (
-        edges.where(F.col(left).isNotNull() & F.col(right).isNotNull())
-        .select(F.col(left).alias("u"), F.col(right).alias("r"))
-        .distinct()
+        pairs.select("r").distinct()
+        .withColumn("rid", F.monotonically_increasing_id())
+        .write.parquet(f"{work}/repos")
+    )
+    users = spark.read.parquet(f"{work}/users")
+    repos = spark.read.parquet(f"{work}/repos")
+    (
+        pairs.join(users, "u").join(repos, "r").select("uid", "rid").distinct()
         .write.parquet(f"{work}/edges")
     )
     e = spark.read.parquet(f"{work}/edges")
-    labels = e.select("u").distinct().select("u", F.col("u").alias("c"))
+
+    labels = e.select("uid").distinct().select("uid", F.col("uid").alias("c"))
     for i in range(max_rounds):
-        repo_label = e.join(labels, "u").groupBy("r").agg(F.min("c").alias("rc"))
-        user_label = e.join(repo_label, "r").groupBy("u").agg(F.min("rc").alias("c"))
+        repo_label = e.join(labels, "uid").groupBy("rid").agg(F.min("c").alias("rc"))
+        user_label = e.join(repo_label, "rid").groupBy("uid").agg(F.min("rc").alias("c"))
         a, b = user_label.alias("a"), user_label.alias("b")
-        jumped = a.join(b, F.col("a.c") == F.col("b.u"), "left").select(
-            F.col("a.u").alias("u"),
+        jumped = a.join(b, F.col("a.c") == F.col("b.uid"), "left").select(
+            F.col("a.uid").alias("uid"),
             F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c"))).alias("c"),
         )
-        old = labels.select("u", F.col("c").alias("old"))
-        step = jumped.join(old, "u").select("u", "c", (F.col("c") != F.col("old")).alias("changed"))
+        old = labels.select("uid", F.col("c").alias("old"))
+        step = jumped.join(old, "uid").select("uid", "c", (F.col("c") != F.col("old")).alias("changed"))
         path = f"{work}/labels-{i:03d}"
         step.write.parquet(path)
         written = spark.read.parquet(path)
-        labels = written.select("u", "c")
+        labels = written.select("uid", "c")
         if not written.where(F.col("changed")).take(1):
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("u").alias(left), F.col("c").alias("component"))
+
+    names = users.select(F.col("uid").alias("c"), F.col("u").alias("component"))
+    return labels.join(users, "uid").join(names, "c").select(
+        F.col("u").alias(left), F.col("component")
+    )
