@@ -100,7 +100,7 @@ USERS = T.StructType(
 
 STORED = {"events": STORED_EVENTS, "users": STORED_USERS, "repos": STORED_REPOS}
 
-# The key field of each topic's records, used to judge whether a message is
+# The key field of each topic's records, used to decide whether a message is
 # usable: users by login, events by id, repositories by full name.
 TOPIC_KEYS = {"users": "login", "events": "id", "repos": "full_name"}
 
@@ -108,8 +108,8 @@ TOPIC_KEYS = {"users": "login", "events": "id", "repos": "full_name"}
 USER_COUNTERS = ("repositories", "followers", "following")
 REPO_COUNTERS = ("size", "stars", "watchers", "forks")
 
-# Key names of the JSON-lines tables written by the original ingest jobs,
-# per entity: stored key -> our column. Counters are text there too.
+# The capitalised key layout of stored JSON-lines tables written by earlier
+# ingest versions, per entity: stored key -> column. Counters are text there.
 INGEST_LAYOUT = {
     "events": {"ID": "id", "Type": "type", "User": "username", "Repo": "repo", "Size": "size",
                "created_at": "created_at"},

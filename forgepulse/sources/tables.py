@@ -83,8 +83,8 @@ def scan_table(
 
 
 def read_ingest_layout(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """Read JSON-lines tables in the original ingest jobs' key layout
-    (``ID``, ``Type``, ``User`` ... for events) as our stored columns.
+    """Read JSON-lines tables in the capitalised key layout (``ID``,
+    ``Type``, ``User`` ... for events) as the stored columns.
 
     Keys are matched exactly as written; counters stay text, as in the
     stored tables, so ``typed_stored`` applies unchanged.

@@ -1,6 +1,6 @@
-"""Every job that has reference SQL beside its code returns what the SQL
-returns, on the regular tables and on the odd copy (NULLs, repeated rows,
-repeated keys)."""
+"""Every job that has expected-result SQL beside its code returns what that
+SQL returns in DuckDB, on the regular tables and on the odd copy (NULLs,
+repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def job(name: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda p: p.stem)
-def test_job_matches_reference_sql(spark, data_dir, folder, sql_file):
+def test_job_matches_expected_sql(spark, data_dir, folder, sql_file):
     root = f"{data_dir}/{folder}"
     got = spark_rows(job(sql_file.stem)(spark, root))
     want = sql_rows(duck(root), sql_file.read_text())

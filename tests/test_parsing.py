@@ -131,7 +131,7 @@ def test_wrong_nested_type_nulls_only_that_field(spark):
 def test_reads_the_ingest_key_layout(spark, tmp_path):
     from forgepulse.sources.tables import read_ingest_layout, typed_stored
 
-    # Made-up rows in the original ingest jobs' JSON key layout.
+    # Made-up rows in the capitalised JSON key layout.
     lines = [
         '{"ID":"11","Type":"PushEvent","Repo":"alder/kiln","created_at":"2021-01-02T00:00:00Z","User":"alder","Size":"1"}',
         '{"ID":"12","Type":"WatchEvent","Repo":"birch/loom","created_at":"2021-01-03T00:00:00Z","User":"birch"}',
