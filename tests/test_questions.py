@@ -96,8 +96,9 @@ def test_render_answer_sentence(spark, root):
     assert "alder" in answer and "40" in answer and "followers" in answer and "null" not in answer
 
 
-def test_report_agrees_with_single_questions(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_agrees_with_single_questions(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     rep = {}
     for question, subject, value, answer in rows(report.answer_report(spark, root)):
         rep.setdefault(question, []).append((subject, value))
@@ -109,6 +110,9 @@ def test_report_agrees_with_single_questions(spark, data_dir):
     assert rep["repos_with_wiki"] == [(None, rows(q.repos_with_wiki(spark, root))[0][0])]
     assert rep["event_most_common"] == rows(q.event_most_common(spark, root))
     assert rep["event_first"] == [(rows(q.event_first(spark, root))[0][1], None)]
+    assert rep["event_last"] == [(rows(q.event_last(spark, root))[0][1], None)]
+    assert rep["event_least_common"] == rows(q.event_least_common(spark, root))
+    assert rep["repos_without_wiki"] == [(None, rows(q.repos_without_wiki(spark, root))[0][0])]
     assert sorted(rep["latest_event_types"], key=str) == sorted(rows(q.latest_event_types(spark, root)), key=str)
 
 
@@ -131,3 +135,12 @@ def test_empty_tables(spark):
     assert rows(stored.metric_max(spark, root)) == [(None, None, None)]
     got = {r[0]: r[2] for r in rows(report.answer_report(spark, root))}
     assert got == {"repos_with_wiki": 0, "repos_without_wiki": 0}
+
+
+def test_every_intent_token_answers_in_report_shape(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    for token, question in report.INTENTS.items():
+        df = report.answer_intent(spark, root, token)
+        assert df.columns == ["question", "subject", "value", "answer"]
+        got = rows(df)
+        assert got and all(r[0] == question for r in got)
