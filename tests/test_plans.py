@@ -68,3 +68,13 @@ def test_no_python_udf_in_any_plan(spark, data_dir, module, name):
     p = plan(getattr(module, name)(spark, f"{data_dir}/sf0.001"), "extended")
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in p
+
+
+@pytest.mark.parametrize("module,name", BATCH_JOBS, ids=[n for _, n in BATCH_JOBS])
+def test_every_shuffle_is_pre_aggregated(spark, data_dir, module, name):
+    """A hot key (one login in a large share of rows) costs one partial row
+    per task in any shuffle: every hash exchange reads a partial aggregate."""
+    lines = plan(getattr(module, name)(spark, f"{data_dir}/sf0.01")).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            assert "Aggregate" in lines[i + 1], f"{line.strip()} <- {lines[i + 1].strip()}"
