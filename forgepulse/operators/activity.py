@@ -151,3 +151,40 @@ def late_event_report(events: DataFrame) -> DataFrame:
             F.max("lateness").alias("max_lateness_seconds"),
         )
     )
+
+
+def _utc_week(day):
+    """Monday of the UTC week of a date (``dayofweek`` is 1 for Sunday)."""
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def repo_daily_stars(stored: DataFrame) -> DataFrame:
+    """New stars (distinct watch events) per repository and UTC day."""
+    return (
+        _dated(stored)
+        .where((F.col("type") == "WatchEvent") & F.col("repo").isNotNull())
+        .groupBy("repo", "day")
+        .agg(F.count_distinct("id").alias("stars"))
+    )
+
+
+def weekly_retention(stored: DataFrame) -> DataFrame:
+    """Users by the UTC week of their first event (``cohort_week``) and how
+    many of them are active ``week_offset`` weeks later.
+
+    The user-week pairs are de-duplicated map-side first, so a user with many
+    events (a bot) is one row per week before any shuffle or join.
+    """
+    user_weeks = (
+        _dated(stored)
+        .where(F.col("username").isNotNull())
+        .select("username", _utc_week(F.col("day")).alias("week"))
+        .distinct()
+    )
+    cohorts = user_weeks.groupBy("username").agg(F.min("week").alias("cohort_week"))
+    offset = (F.datediff(F.col("week"), F.col("cohort_week")) / 7).cast("int")
+    return (
+        user_weeks.join(cohorts, "username")
+        .groupBy("cohort_week", offset.alias("week_offset"))
+        .agg(F.count(F.lit(1)).alias("users"))
+    )

@@ -71,3 +71,13 @@ def approx_push_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def actor_repo_components(spark: SparkSession, root: str) -> DataFrame:
     """Communities of users linked through the repositories they act on."""
     return components.connected_components(tables.stored_events(spark, root), "username", "repo")
+
+
+def repo_daily_stars(spark: SparkSession, root: str) -> DataFrame:
+    """New stars per repository and UTC day."""
+    return activity.repo_daily_stars(tables.stored_events(spark, root))
+
+
+def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohorts of active users and their activity in later weeks."""
+    return activity.weekly_retention(tables.stored_events(spark, root))
