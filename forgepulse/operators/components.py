@@ -22,14 +22,16 @@ combine, where a minimum over strings would need a sort-based aggregate.
 
 A round is a handful of shuffles keyed by user, repository or label. Two
 keys can be hot: a repository many users act on, and, as labels converge, a
-label most users share (the pointer-jumping join is keyed by label). Both
-are joins on shuffled inputs, whose oversized partitions AQE's skew-join
-handling splits across tasks; the grouped minimums combine map-side. The edge list and each round's labels are
-written as Parquet tables under the session's shared checkpoint folder: the
-next round reads them back, so lineage stays one round long, a lost executor
-costs at most one round, and every table is computed exactly once. Each
-round's table also records which labels changed, so the convergence test is
-a scan of that small table.
+label most users share (the pointer-jumping join and the final name lookup
+are keyed by label). Both are joins of shuffled inputs, whose oversized
+partitions AQE's skew-join handling splits across tasks; the grouped
+minimums combine map-side.
+
+The edge list and each round's labels are written as Parquet tables under
+the session's shared checkpoint folder: the next round reads them back, so
+lineage stays one round long, a lost executor costs at most one round, and
+every table is computed exactly once. Each round's table also records which
+labels changed, so the convergence test is a scan of that small table.
 """
 
 from __future__ import annotations
