@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.parsing import event_order, event_order_desc, stored_counter, utc_time
+from forgepulse.functions.parsing import event_order, event_order_desc, id_number, stored_counter, utc_time
 
 
 def typed_events(stored: DataFrame) -> DataFrame:
@@ -67,21 +67,63 @@ def last_event(stored: DataFrame, cols=("id", "type", "created_at"), need_type:
     return c.orderBy(*event_order_desc("id", "created_at")).limit(1).select(*cols)
 
 
+def _latest_distinct_in_task(order: list[str], key: str, k: int):
+    """Arrow batches of one task -> its ``k`` latest rows with distinct ``key``.
+
+    Sorts each batch together with the running best rows (all ``order``
+    columns descending, NULLs last, as Spark sorts them), drops a row whose
+    key equals the row before it (copies share every sort column, so they
+    are adjacent), and keeps the first ``k``. Memory is one batch plus ``k``
+    rows.
+    """
+
+    def run(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        best = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            t = pa.Table.from_batches([batch])
+            if best is not None:
+                t = pa.concat_tables([best, t])
+            t = t.take(pc.sort_indices(t, sort_keys=[(c, "descending") for c in order], null_placement="at_end"))
+            ids = t.column(key).combine_chunks()
+            first = pa.concat_arrays([pa.array([True]), pc.not_equal(ids.slice(1), ids.slice(0, len(ids) - 1))])
+            best = t.filter(first).slice(0, k)
+        if best is not None:
+            yield from best.to_batches()
+
+    return run
+
+
+def latest_per_task(events: DataFrame, k: int) -> DataFrame:
+    """Each task's ``k`` latest distinct events, with the sort columns
+    ``_nonint`` and ``_n`` (the id as an integer) added; no shuffle."""
+    n = id_number(F.col("id"))
+    c = events.where(F.col("id").isNotNull() & F.col("created_at").isNotNull()).select(
+        *events.columns, n.isNull().alias("_nonint"), n.alias("_n")
+    )
+    return c.mapInArrow(_latest_distinct_in_task(["created_at", "_nonint", "_n", "id"], "id", k), c.schema)
+
+
 def latest_events(events: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` distinct events that come last in the event order.
 
     ``events`` has typed ``id`` and ``created_at``; rows without them are
-    ignored. Copies of one id share every sort key, so ``dense_rank`` over
-    the descending order gives them one rank and ``rank <= k`` selects
-    exactly the top ``k`` distinct events with their copies. Spark plans this
-    as a per-task partial group limit before a single-partition exchange, so
-    at most ``k`` distinct keys per task move; the final de-duplication runs
-    on that bounded set.
+    ignored. Each task first reduces its rows to its own ``k`` latest
+    distinct events (a vectorised Arrow step: sort, drop adjacent copies,
+    keep ``k``), so however many copies one event has, at most ``k`` rows per
+    task leave it and nothing is shuffled before that. Every global top-``k``
+    event is among its task's top ``k``, so the final ``dense_rank() <= k``
+    over the event order, on that bounded set, is exact; copies from
+    different tasks share a rank and are dropped last.
     """
-    c = events.where(F.col("id").isNotNull() & F.col("created_at").isNotNull())
-    w = Window.orderBy(*event_order_desc("id", "created_at"))
-    top = c.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= k)
-    return top.drop("_rank").dropDuplicates(["id"])
+    per_task = latest_per_task(events, k)
+    order = [F.col(x).desc() for x in ("created_at", "_nonint", "_n", "id")]
+    top = per_task.withColumn("_rank", F.dense_rank().over(Window.orderBy(*order))).where(F.col("_rank") <= k)
+    return top.drop("_rank", "_nonint", "_n").dropDuplicates(["id"])
 
 
 def latest_event_types(events: DataFrame, k: int = 100) -> DataFrame:

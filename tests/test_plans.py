@@ -63,11 +63,17 @@ BATCH_JOBS = [
 ]
 
 
+# Jobs that take the latest events use one vectorised Arrow step per task.
+LATEST_EVENT_JOBS = {"latest_event_types", "feed_latest_event_types", "render_histogram"}
+
+
 @pytest.mark.parametrize("module,name", BATCH_JOBS, ids=[n for _, n in BATCH_JOBS])
 def test_no_python_udf_in_any_plan(spark, data_dir, module, name):
     p = plan(getattr(module, name)(spark, f"{data_dir}/sf0.001"), "extended")
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in p
+    if name not in LATEST_EVENT_JOBS:
+        assert "MapInArrow" not in p
 
 
 @pytest.mark.parametrize("module,name", BATCH_JOBS, ids=[n for _, n in BATCH_JOBS])

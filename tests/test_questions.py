@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from forgepulse.plans import questions as q
 from forgepulse.plans import report, stored
@@ -144,3 +145,20 @@ def test_every_intent_token_answers_in_report_shape(spark, data_dir):
         assert df.columns == ["question", "subject", "value", "answer"]
         got = rows(df)
         assert got and all(r[0] == question for r in got)
+
+
+def test_latest_events_bounded_per_task_under_many_copies(spark):
+    from forgepulse.operators.events import latest_events, latest_per_task, typed_events
+
+    # Made-up events: one latest event copied 3000 times, plus 250 others.
+    rows = [("9999", "ForkEvent", "bot", "a/b", None, "2026-03-31T23:59:59Z")] * 3000
+    rows += [(str(i), "PushEvent", f"u{i}", "a/b", "1", f"2026-03-{1 + i % 28:02d}T10:{i % 60:02d}:00Z")
+             for i in range(250)]
+    ev = typed_events(stored_events(spark, rows)).repartition(6)
+    per_task = latest_per_task(ev, 100)
+    sizes = per_task.groupBy(F.spark_partition_id()).count().collect()
+    assert all(r[1] <= 100 for r in sizes)
+    got = latest_events(ev, 100)
+    assert got.count() == 100 and got.select("id").distinct().count() == 100
+    want = sorted(set(rows), key=lambda r: (r[5], int(r[0])), reverse=True)[:100]
+    assert sorted(r.id for r in got.collect()) == sorted(r[0] for r in want)
