@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions import parsing as fn
 from forgepulse.operators import activity, parse, quality
 from forgepulse.sources import schemas, tables
+from forgepulse.sources.feed import page_health
 from forgepulse.sources.feed import scan_event_pages as _scan_pages
 
 TOPICS = ("users", "events", "repos")
@@ -73,3 +74,8 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     m = tables.messages(spark, root, "events")
     ev = parse.normalize_events(m, keep=("msg_time",)).select("msg_time", "created_at")
     return activity.late_event_report(ev)
+
+
+def feed_page_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved feed page: parsed or not, events held, events first seen."""
+    return page_health(tables.feed_pages(spark, root))

@@ -53,3 +53,36 @@ def scan_event_pages(pages: DataFrame, body: str = "body") -> DataFrame:
     map-side before the shuffle.
     """
     return feed_events(pages, body).distinct()
+
+
+def page_health(pages: DataFrame, body: str = "body") -> DataFrame:
+    """Per saved page: whether its body is one valid JSON array, how many
+    events (objects with an id) it holds, and how many of them no earlier page
+    showed (pages ordered by ``fetched_at``, then ``page_id``).
+
+    Each event's first page is a grouped minimum keyed by id, with map-side
+    combine, so an event repeated on many pages costs one row per task in the
+    shuffle; the per-page counts are then joined back by page id.
+    """
+    ok = F.json_array_length(F.col(body)).isNotNull()
+    items = pages.where(ok).select(
+        "page_id", "fetched_at",
+        F.explode(F.from_json(F.col(body), T.ArrayType(T.VariantType()))).alias("e"),
+    )
+    e = F.col("e")
+    seen = items.where(F.schema_of_variant(e).startswith("OBJECT")).select(
+        "page_id", "fetched_at", _text(e, "$.id").alias("id")
+    ).where(F.col("id").isNotNull())
+    per_page = seen.groupBy("page_id").agg(F.count(F.lit(1)).alias("events"))
+    first = seen.groupBy("id").agg(F.min(F.struct("fetched_at", "page_id")).alias("first"))
+    new = first.groupBy(F.col("first.page_id").alias("page_id")).agg(F.count(F.lit(1)).alias("new_events"))
+    return (
+        pages.select("page_id", "fetched_at", "http_status", ok.alias("valid"))
+        .join(per_page, "page_id", "left")
+        .join(new, "page_id", "left")
+        .select(
+            "page_id", "fetched_at", "http_status", "valid",
+            F.coalesce("events", F.lit(0)).alias("events"),
+            F.coalesce("new_events", F.lit(0)).alias("new_events"),
+        )
+    )
