@@ -112,7 +112,7 @@ def stream_dedupe_events(spark: SparkSession, root: str) -> DataFrame:
     """Each event id from the topic written once."""
     table, cp = fresh_dir(spark, "dedupe"), fresh_dir(spark, "dedupe_cp")
     stateful.start_dedupe_events(spark, _topic(spark, root, "events"), table, cp)
-    return read_sink(spark, table, schemas.EVENTS)
+    return stateful.deduped_events(spark, table)
 
 
 def stream_hourly_type_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -10,9 +10,16 @@ upserts).
 Both folds are associative, so the changelog can be compacted at any time
 without changing what readers see.
 
-De-duplication by event id keeps the ids seen so far in Spark's state store
-(checkpointed with the query), so copies arriving in any later batch, or
-after a restart, are dropped.
+De-duplication by event id is a streaming aggregation keyed by id that keeps,
+in Spark's state store (checkpointed with the query), the earliest copy by
+(msg_time, msg_partition, msg_offset) together with the micro-batch time it
+arrived in. Each batch writes the ids whose earliest copy arrived in that
+batch: new ids, and, rarely, ids for which a copy earlier than the one
+already written arrived late. Readers take the earliest written copy per id,
+so the table holds one event per id, decided by its earliest copy however
+late or often copies arrive. Being an aggregation, it combines copies
+map-side before the stateful shuffle, so an event copied many times costs
+one row per task.
 """
 
 from __future__ import annotations
@@ -54,29 +61,97 @@ def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None) -> Streamin
 
 # --- exactly-once de-duplication -------------------------------------------
 
+EVENT_FIELDS = ("type", "username", "repo", "size", "created_at")
 
-def start_dedupe_events(
-    spark: SparkSession, transport: Transport, table: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Write each event id from the topic to ``table`` once.
 
-    Messages without an id are ignored. Within a micro-batch the copy kept is
-    the first Spark meets; copies of one id are identical in practice, and a
-    later copy never replaces an earlier one.
+def earliest_copies(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Streaming aggregate per non-NULL id: ``_w``, the earliest copy's
+    position, arrival batch time and ``fields``, and ``_last_batch``, the
+    latest batch time that saw the id.
+
+    ``current_timestamp()`` is the micro-batch time in a stream, fixed for a
+    batch and kept in the offset log, so a replayed batch sees the same time.
     """
-    rows = NORMALIZERS["events"](transport.read_stream(spark))
-    uniq = rows.where(F.col("id").isNotNull()).dropDuplicates(["id"])
-    w = (
-        uniq.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
+    return (
+        rows.where(F.col("id").isNotNull())
+        .withColumn("_batch_time", F.current_timestamp())
+        .groupBy("id")
+        .agg(
+            F.min(F.struct(*[F.col(c) for c in (*POSITION, "_batch_time", *fields)])).alias("_w"),
+            F.max("_batch_time").alias("_last_batch"),
+        )
+    )
+
+
+def changed_now(updates: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """From an update-mode micro-batch of ``earliest_copies``: the ids whose
+    earliest copy arrived in this batch, as ``id``, position and ``fields``."""
+    w = F.col("_w")
+    return updates.where(w.getField("_batch_time") == F.col("_last_batch")).select(
+        "id", *[w.getField(c).alias(c) for c in (*POSITION, *fields)]
     )
+
+
+def _winners_schema(fields: Sequence[T.StructField]) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("id", T.StringType()),
+            T.StructField("msg_time", T.TimestampType()),
+            T.StructField("msg_partition", T.IntegerType()),
+            T.StructField("msg_offset", T.LongType()),
+            *fields,
+            T.StructField("batch_id", T.LongType()),
+        ]
+    )
+
+
+def earliest_per_id(spark: SparkSession, table: str, fields: Sequence[T.StructField]) -> DataFrame:
+    """Fold a winners changelog: the earliest written copy of each id."""
+    names = [f.name for f in fields]
+    log = read_changelog(spark, table, _winners_schema(fields))
+    best = log.groupBy("id").agg(F.min(F.struct(*[F.col(c) for c in (*POSITION, *names)])).alias("_w"))
+    return best.select("id", *[F.col("_w").getField(c).alias(c) for c in names])
+
+
+def _start_update(df: DataFrame, fn, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    w = df.writeStream.outputMode("update").foreachBatch(fn).option("checkpointLocation", checkpoint)
     if trigger is None:
         return run_until_drained(w)
     return w.trigger(**trigger).start()
 
 
+def _start_winners(spark: SparkSession, transport: Transport, fields: Sequence[str], table: str,
+                   checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    rows = NORMALIZERS["events"](transport.read_stream(spark), keep=POSITION)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(changed_now(batch, fields), table, batch_id)
+
+    return _start_update(earliest_copies(rows, fields), per_batch, checkpoint, trigger)
+
+
+EVENT_SCHEMA_FIELDS = [
+    T.StructField("type", T.StringType()),
+    T.StructField("username", T.StringType()),
+    T.StructField("repo", T.StringType()),
+    T.StructField("size", T.LongType()),
+    T.StructField("created_at", T.TimestampType()),
+]
+
+
+def start_dedupe_events(
+    spark: SparkSession, transport: Transport, table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Write each event id from the topic to ``table`` (messages without an
+    id are ignored); read it with ``deduped_events``."""
+    return _start_winners(spark, transport, EVENT_FIELDS, table, checkpoint, trigger)
+
+
+def deduped_events(spark: SparkSession, table: str) -> DataFrame:
+    """The de-duplicated events: one row per id, its earliest copy."""
+    return earliest_per_id(spark, table, EVENT_SCHEMA_FIELDS)
+
+
 # --- running counts ----------------------------------------------------------
 
 HOURLY_SCHEMA = T.StructType(
@@ -116,36 +191,20 @@ def hourly_type_counts(spark: SparkSession, table: str) -> DataFrame:
     return log.groupBy("window_start", "type").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-REPO_COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("repo", T.StringType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
 def start_repo_activity_counts(
     spark: SparkSession, transport: Transport, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running count of distinct event ids per repository.
-
-    Ids already seen (in any earlier batch or run) are dropped by the
-    streaming de-duplication before the per-batch counts.
-    """
-    rows = NORMALIZERS["events"](transport.read_stream(spark)).select("id", "repo")
-    uniq = rows.where(F.col("id").isNotNull()).dropDuplicates(["id"])
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.where(F.col("repo").isNotNull()).groupBy("repo").agg(F.count(F.lit(1)).alias("events"))
-        write_batch(counts, table, batch_id)
-
-    return _start(uniq, per_batch, checkpoint, trigger)
+    """Distinct event ids per repository, kept as a winners table of
+    (id, repository of its earliest copy); read with ``repo_activity_counts``."""
+    return _start_winners(spark, transport, ("repo",), table, checkpoint, trigger)
 
 
 def repo_activity_counts(spark: SparkSession, table: str) -> DataFrame:
-    log = read_changelog(spark, table, REPO_COUNT_SCHEMA)
-    return log.groupBy("repo").agg(F.sum("events").cast("bigint").alias("events"))
+    """Current counts: each id once, for the repository of its earliest copy.
+
+    Both steps are grouped aggregations with map-side combine."""
+    ids = earliest_per_id(spark, table, [T.StructField("repo", T.StringType())])
+    return ids.where(F.col("repo").isNotNull()).groupBy("repo").agg(F.count(F.lit(1)).alias("events"))
 
 
 # --- keyed upserts -----------------------------------------------------------

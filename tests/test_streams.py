@@ -56,10 +56,27 @@ def test_dedupe_keeps_each_id_once_across_restarts(spark):
     stateful.start_dedupe_events(spark, topic, f"{base}/t", f"{base}/cp")
     messages(spark, [event(2), event(3), "null"], start=10).write.parquet(f"{base}/topic/d2")
     stateful.start_dedupe_events(spark, topic, f"{base}/t", f"{base}/cp")
-    ids = sorted(r.id for r in read_sink(spark, f"{base}/t", ingested_schema("events")).collect())
+    ids = sorted(r.id for r in stateful.deduped_events(spark, f"{base}/t").collect())
     assert ids == ["1", "2", "3"]
 
 
+def test_dedupe_keeps_the_earliest_copy(spark):
+    base = scratch()
+    topic = FileTopic(f"{base}/topic", recursive=True)
+    # Made-up copies of id 7 that differ: the one published first decides,
+    # whatever order they are read in, even when it arrives in a later batch.
+    later = messages(spark, [event(7, typ="WatchEvent")], partition=3, start=50)
+    first = messages(spark, [event(7, typ="ForkEvent"), event(8)], partition=1, start=5)
+    later.unionByName(first).repartition(3).write.parquet(f"{base}/topic/d1")
+    stateful.start_dedupe_events(spark, topic, f"{base}/t", f"{base}/cp")
+    messages(spark, [event(7, typ="PushEvent")], start=0).write.parquet(f"{base}/topic/d2")
+    stateful.start_dedupe_events(spark, topic, f"{base}/t", f"{base}/cp")
+    got = {r.id: r.type for r in stateful.deduped_events(spark, f"{base}/t").collect()}
+    assert got == {"7": "PushEvent", "8": "PushEvent"}
+    written = spark.read.parquet(f"{base}/t")
+    assert written.where("id = '8'").count() == 1
+
+
 def test_hourly_counts_survive_restart_and_count_late_messages(spark):
     base = scratch()
     topic = FileTopic(f"{base}/topic", recursive=True)
@@ -189,3 +206,16 @@ def test_validated_ingest_splits_each_batch(spark):
     assert q == [(1, "malformed", "{bad"), (2, "missing_key", '{"id":5}'), (10, "malformed", "null\n")]
     ids = sorted(r.id for r in spark.read.parquet(f"{base}/t").collect())
     assert ids == ["1", "2", "3"]
+
+
+def test_repo_count_follows_the_earliest_copy(spark):
+    base = scratch()
+    topic = FileTopic(f"{base}/topic", recursive=True)
+    # Made-up copies of id 9 naming different repositories; the copy published
+    # first arrives in the second batch and moves the count.
+    messages(spark, [event(9, repo="a/x"), event(10, repo="a/x")], start=20).write.parquet(f"{base}/topic/d1")
+    stateful.start_repo_activity_counts(spark, topic, f"{base}/t", f"{base}/cp")
+    messages(spark, [event(9, repo="b/y")], start=0).write.parquet(f"{base}/topic/d2")
+    stateful.start_repo_activity_counts(spark, topic, f"{base}/t", f"{base}/cp")
+    got = {r.repo: r.events for r in stateful.repo_activity_counts(spark, f"{base}/t").collect()}
+    assert got == {"a/x": 1, "b/y": 1}
