@@ -36,6 +36,7 @@ def test_compaction_keeps_rows_and_hides_unfinished_versions(spark, data_dir):
 
 def test_write_once_keeps_a_committed_folder(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/batch_id=0"
+    # Made-up rows.
     first = stored_events(spark, [("1", "PushEvent", "alder", "a/b", "1", "2026-03-01T00:00:00Z")])
     second = stored_events(spark, [("2", "PushEvent", "birch", "a/b", "1", "2026-03-01T00:00:00Z")])
     write_once(first, path)
