@@ -84,6 +84,11 @@ def start_archive(
     topic (the ``topic=<name>`` folders of ``archive``), creating an archive
     when absent. The topics are read as one stream; topics not named in
     ``names`` are ignored.
+
+    The archive is Parquet rather than text: a text sink would split a
+    payload at its newlines, while a Parquet value keeps it byte for byte,
+    trailing newline included. The file sink's commit log makes the archive
+    exactly-once across restarts.
     """
     names = dict(names or {t: t for t in sources})
     streams = [
@@ -97,13 +102,6 @@ def start_archive(
     rows = u.where(F.col("_topic").isin(list(names))).select(
         payload_text(u).alias("value"), F.element_at(mapping, F.col("_topic")).alias("topic")
     )
-    w = (
-        rows.writeStream.format("parquet")
-        .partitionBy("topic")
-        .outputMode("append")
-        .option("path", archive)
-        .option("checkpointLocation", checkpoint)
-    )
-    if trigger is None:
-        return run_until_drained(w)
-    return w.trigger(**trigger).start()
+    from forgepulse.streaming.ingest import append_sink
+
+    return append_sink(rows, archive, checkpoint, "parquet", trigger, partition_by=("topic",))

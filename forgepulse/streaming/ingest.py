@@ -43,6 +43,30 @@ TABLE_SCHEMAS = {"events": schemas.EVENTS, "repos": schemas.REPOS, "users": sche
 POSITION = ("msg_partition", "msg_offset")
 
 
+def append_sink(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    trigger: Mapping[str, object] | None = None,
+    partition_by: tuple[str, ...] = (),
+) -> StreamingQuery:
+    """Append a stream to a file table under a checkpoint, exactly once.
+
+    The file sink commits each micro-batch's files in the table's
+    ``_spark_metadata`` log, and readers of the folder see only committed
+    files. With no ``trigger`` the stream drains what its source holds and
+    stops (``availableNow``).
+    """
+    w = stream.writeStream.format(fmt).outputMode("append").option("path", path)
+    w = w.option("checkpointLocation", checkpoint)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    if trigger is None:
+        return run_until_drained(w)
+    return w.trigger(**trigger).start()
+
+
 def ingest_stream(spark: SparkSession, transport: Transport, entity: str, keep_position: bool = False) -> DataFrame:
     """The typed rows of a topic as a streaming DataFrame."""
     keep = POSITION if keep_position else ()
@@ -66,16 +90,7 @@ def start_ingest(
     continuously.
     """
     rows = ingest_stream(spark, transport, entity, keep_position)
-    w = (
-        rows.writeStream.format(fmt)
-        .outputMode("append")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .queryName(f"ingest_{entity}_{abs(hash(table)) % 10**8}")
-    )
-    if trigger is None:
-        return run_until_drained(w)
-    return w.trigger(**trigger).start()
+    return append_sink(rows, table, checkpoint, fmt, trigger)
 
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

@@ -20,6 +20,7 @@ from forgepulse.sources.publish import start_archive
 from forgepulse.sources.topics import FileTopic, table_topic
 from forgepulse.sources.topics import topic_stream as _topic_stream
 from forgepulse.streaming import stateful
+from forgepulse.streaming.ingest import append_sink as append_to_table
 from forgepulse.streaming.ingest import (
     QUARANTINE,
     ingested_schema,
@@ -28,7 +29,6 @@ from forgepulse.streaming.ingest import (
     start_validated_ingest,
 )
 from forgepulse.streaming.stateful import read_changelog
-from forgepulse.streaming.runtime import run_until_drained
 
 MESSAGE_TABLES = {"users": "user_messages", "events": "event_messages", "repos": "repo_messages"}
 
@@ -40,8 +40,7 @@ def _topic(spark: SparkSession, root: str, topic: str) -> FileTopic:
 def topic_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every message of the events topic from the earliest offset, unchanged."""
     out, cp = fresh_dir(spark, "topic_stream"), fresh_dir(spark, "topic_stream_cp")
-    s = _topic_stream(spark, _topic(spark, root, "events"), "events")
-    run_until_drained(s.writeStream.format("parquet").option("path", out).option("checkpointLocation", cp))
+    append_to_table(_topic_stream(spark, _topic(spark, root, "events"), "events"), out, cp)
     schema = T.StructType(
         [
             T.StructField("topic", T.StringType()),
@@ -58,8 +57,7 @@ def append_sink(spark: SparkSession, root: str) -> DataFrame:
     out, cp = fresh_dir(spark, "append_sink"), fresh_dir(spark, "append_sink_cp")
     s = _topic(spark, root, "events").read_stream(spark)
     rows = s.select("msg_partition", "msg_offset", decode_payload("value").alias("value"))
-    w = rows.writeStream.format("parquet").outputMode("append").option("path", out).option("checkpointLocation", cp)
-    run_until_drained(w)
+    append_to_table(rows, out, cp)
     schema = T.StructType(
         [
             T.StructField("msg_partition", T.IntegerType()),
