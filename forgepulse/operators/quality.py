@@ -19,6 +19,7 @@ from forgepulse.sources.schemas import TOPIC_KEYS
 
 
 def strip_one_newline(text: Column) -> Column:
+    """The text without one trailing newline, if it ends in one."""
     return F.regexp_replace(text, r"\n\z", "")
 
 
