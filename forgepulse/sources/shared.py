@@ -7,6 +7,7 @@ which must be shared storage that every executor and the driver can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,12 +16,16 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    Raises when none is configured: a machine-local fallback would break on
-    a cluster.
+    A session in local mode (one machine, no cluster) without one gets a new
+    scratch folder, since every task runs on that machine. Any other session
+    must name shared storage in ``spark.checkpoint.dir``: a machine-local
+    folder would break when executors on other hosts write to it.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return d.rstrip("/")
