@@ -51,6 +51,8 @@ def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataF
 def input_bytes(spark: SparkSession, df: DataFrame) -> int:
     """Bytes of the files a DataFrame scans, from one summary per folder."""
     folders = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
+    if not folders:
+        return 0
     total = 0
     for folder in folders:
         fs, p = _fs(spark, folder)

@@ -131,14 +131,14 @@ def upsert_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Current profile per login, merged from the users topic."""
     table, cp = fresh_dir(spark, "profiles"), fresh_dir(spark, "profiles_cp")
     stateful.start_upsert(spark, _topic(spark, root, "users"), "users", "users", "username", table, cp)
-    return stateful.current_rows(spark, table, "username", schemas.USERS)
+    return stateful.snapshot_current_rows(spark, table, "username", schemas.USERS, f"{table}_current")
 
 
 def upsert_repo_stats(spark: SparkSession, root: str) -> DataFrame:
     """Current statistics per repository, merged from the repos topic."""
     table, cp = fresh_dir(spark, "repo_stats"), fresh_dir(spark, "repo_stats_cp")
     stateful.start_upsert(spark, _topic(spark, root, "repos"), "repos", "repos", "name", table, cp)
-    return stateful.current_rows(spark, table, "name", schemas.REPOS)
+    return stateful.snapshot_current_rows(spark, table, "name", schemas.REPOS, f"{table}_current")
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:

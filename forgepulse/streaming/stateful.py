@@ -36,6 +36,7 @@ from forgepulse.functions.parsing import utc_hour_start
 from forgepulse.operators.parse import NORMALIZERS, payload_text
 from forgepulse.operators.quality import reject_reason, strip_one_newline
 from forgepulse.sources.topics import Transport
+from forgepulse.sources.versions import compact, read_current
 from forgepulse.streaming.ingest import write_batch
 from forgepulse.streaming.runtime import run_until_drained
 
@@ -264,3 +265,18 @@ def current_rows(spark: SparkSession, table: str, key: str, schema: T.StructType
         *[F.col("_w").getField(c).alias(c) for c in cols],
         F.col("_w").getField("msg_time").alias("last_seen"),
     )
+
+
+def snapshot_current_rows(
+    spark: SparkSession, table: str, key: str, schema: T.StructType, snapshot: str
+) -> DataFrame:
+    """Fold the upsert changelog into the next version of a versioned
+    snapshot table (one row per key) and return that version's rows.
+
+    Readers of the snapshot switch from one complete version to the next,
+    never seeing a partial one; the changelog keeps taking batches meanwhile.
+    """
+    current = current_rows(spark, table, key, schema)
+    out_schema = current.schema
+    compact(spark, current, snapshot)
+    return read_current(spark, snapshot, out_schema)
