@@ -128,3 +128,59 @@ def test_stored_counters(spark, root):
     users = table(root, "stored_users")
     got = [tuple(r) for r in stored.to_count(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(((u["followers"], counter(u["followers"])) for u in users), key=repr)
+
+
+def wire(v):
+    """A wire counter by the rules: wrapped text, a JSON integer, or a JSON
+    string holding one."""
+    if isinstance(v, dict):
+        inner = v.get("$numberInt", v.get("$numberLong"))
+        if isinstance(inner, bool):
+            return None
+        v = str(inner) if isinstance(inner, int) else inner
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, int):
+        return v if -(2**63) <= v < 2**63 else None
+    return counter(v) if isinstance(v, str) else None
+
+
+def parsed(root, name):
+    out = []
+    for m in table(root, name):
+        try:
+            obj = json.loads(bytes(m["value"]).decode("utf-8", "replace"))
+        except ValueError:
+            obj = None
+        out.append(obj if isinstance(obj, dict) else {})
+    return out
+
+
+def text_or_none(v):
+    return v if isinstance(v, str) else None
+
+
+def test_normalizers(spark, root):
+    users = [(text_or_none(o.get("login")), wire(o.get("public_repos")), wire(o.get("followers")),
+              wire(o.get("following")), utc(text_or_none(o.get("created_at"))))
+             for o in parsed(root, "user_messages")]
+    got = [tuple(r) for r in messages.normalize_users(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(users, key=repr)
+
+    repos = [(text_or_none(o.get("full_name")), wire(o.get("size")), wire(o.get("stargazers_count")),
+              wire(o.get("watchers_count")), wire(o.get("forks_count")),
+              o.get("has_wiki") if isinstance(o.get("has_wiki"), bool) else None)
+             for o in parsed(root, "repo_messages")]
+    got = [tuple(r) for r in messages.normalize_repos(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(repos, key=repr)
+
+    def sub(o, a, b):
+        x = o.get(a)
+        return x.get(b) if isinstance(x, dict) else None
+
+    events = [(text_or_none(o.get("id")), text_or_none(o.get("type")), text_or_none(sub(o, "actor", "login")),
+               text_or_none(sub(o, "repo", "name")), wire(sub(o, "payload", "size")),
+               utc(text_or_none(o.get("created_at"))))
+              for o in parsed(root, "event_messages")]
+    got = [tuple(r) for r in messages.normalize_events(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(events, key=repr)
