@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.operators import parse
@@ -219,3 +220,13 @@ def test_repo_count_follows_the_earliest_copy(spark):
     stateful.start_repo_activity_counts(spark, topic, f"{base}/t", f"{base}/cp")
     got = {r.repo: r.events for r in stateful.repo_activity_counts(spark, f"{base}/t").collect()}
     assert got == {"a/x": 1, "b/y": 1}
+
+
+def test_kafka_transport_needs_the_connector(spark):
+    from forgepulse.sources.topics import KafkaTopic
+
+    # A made-up broker address; no connection is attempted, because without
+    # the spark-sql-kafka package the source lookup fails first.
+    topic = KafkaTopic("broker.invalid:9092", "events", {"maxOffsetsPerTrigger": "1000"})
+    with pytest.raises(Exception, match="(?i)kafka"):
+        topic.read_stream(spark)
