@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.parsing import utc_date, utc_day, utc_month, utc_time
+from forgepulse.functions.parsing import utc_date, utc_day, utc_time
 from forgepulse.operators.events import dedupe_events
 from forgepulse.operators.extremes import with_rank
 
@@ -119,18 +119,18 @@ def owner_activity(stored: DataFrame) -> DataFrame:
 def user_signups_by_month(stored_users: DataFrame) -> DataFrame:
     """Users per UTC month of their earliest valid ``created_at``.
 
-    For valid texts (fixed-width UTC form) text order is time order, so the
-    earliest time is the smallest valid text and the month comes straight
-    from it, independent of the session time zone.
+    The earliest time per user is a minimum over timestamps, a hash
+    aggregate with map-side combine; its month is taken from its UTC date,
+    independent of the session time zone.
     """
-    valid = F.when(utc_time("created_at").isNotNull(), F.col("created_at"))
     first = (
         stored_users.where(F.col("username").isNotNull())
         .groupBy("username")
-        .agg(F.min(valid).alias("first_text"))
-        .where(F.col("first_text").isNotNull())
+        .agg(F.min(utc_time("created_at")).alias("first_at"))
+        .where(F.col("first_at").isNotNull())
     )
-    return first.groupBy(utc_month("first_text").alias("month")).agg(F.count(F.lit(1)).alias("users"))
+    month = F.trunc(utc_date("first_at"), "month")
+    return first.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("users"))
 
 
 def late_event_report(events: DataFrame) -> DataFrame:
