@@ -105,3 +105,35 @@ def test_push_size_quantile_ranks(spark, data_dir, folder):
         target = math.ceil(p / 100 * n)
         ranks = [i + 1 for i, s in enumerate(sizes) if s == v]
         assert any(abs(r - target) <= 0.01 * n for r in ranks)
+
+
+def test_activity_exact_with_a_hot_login_and_many_copies(spark):
+    from collections import defaultdict
+
+    from forgepulse.operators import activity as ops
+    from forgepulse.operators.events import dedupe_events
+
+    # Made-up rows: "bot" acts in a third of them, and one of its events is
+    # stored 500 times; everyone else has a few events.
+    rows = []
+    for i in range(600):
+        user = "bot" if i % 3 == 0 else f"u{i % 40}"
+        rows.append((str(i), "PushEvent" if i % 2 else "WatchEvent", user, f"o{i % 7}/r{i % 11}",
+                     str(i % 5), f"2026-03-{1 + i % 28:02d}T{i % 24:02d}:00:00Z"))
+    rows += [rows[0]] * 500
+    stored = stored_events(spark, rows).repartition(8)
+
+    distinct = {r[0]: r for r in rows}
+    per_user = defaultdict(list)
+    for r in distinct.values():
+        per_user[r[2]].append(r)
+    want = {}
+    for user, evs in per_user.items():
+        pushes = [e for e in evs if e[1] == "PushEvent"]
+        want[user] = (len(evs), len({e[3] for e in evs}), len(pushes), sum(int(e[4]) for e in pushes))
+    got = {r.username: (r.events, r.repos, r.pushes, r.commits)
+           for r in ops.user_activity_summary(stored).collect()}
+    assert got == want
+    assert dedupe_events(stored).count() == 600
+    top = [(r.username, r.events) for r in ops.top_active(stored, "username", 3).collect()]
+    assert top[0] == ("bot", 200)
