@@ -114,18 +114,21 @@ def _first_last_answers(stored: DataFrame) -> DataFrame:
 
 
 def common_rows(df: DataFrame, question: str) -> DataFrame:
+    """Answer rows of a most/least common type result."""
     word = "most" if "most" in question else "least"
     text = sentence("The ", word, " common event type is ", F.col("type"), ", with ", F.col("n"), " events.")
     return _answers(df, question, F.col("type"), F.col("n"), text)
 
 
 def first_last_rows(df: DataFrame, question: str) -> DataFrame:
+    """Answer rows of a first/last event result (value NULL)."""
     word = "first" if question == "event_first" else "last"
     text = sentence(f"The {word} event is of type ", F.col("type"), " (id ", F.col("id"), ").")
     return _answers(df, question, F.col("type"), F.lit(None), text)
 
 
 def histogram_rows(df: DataFrame, question: str) -> DataFrame:
+    """Answer rows of a type histogram, one per type."""
     subject = F.coalesce(F.col("type"), F.lit("no type"))
     text = sentence(F.col("n"), " of the latest events are of type ", subject, ".")
     return _answers(df, question, F.col("type"), F.col("n"), text)

@@ -44,6 +44,7 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
     fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 

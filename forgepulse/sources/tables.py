@@ -37,14 +37,17 @@ def read_table(
 
 
 def stored_events(spark: SparkSession, root: str) -> DataFrame:
+    """The stored events table of a table folder, all columns text."""
     return read_table(spark, root, "stored_events", schemas.STORED_EVENTS)
 
 
 def stored_users(spark: SparkSession, root: str) -> DataFrame:
+    """The stored users table of a table folder, all columns text."""
     return read_table(spark, root, "stored_users", schemas.STORED_USERS)
 
 
 def stored_repos(spark: SparkSession, root: str) -> DataFrame:
+    """The stored repositories table; counters text, ``has_wiki`` boolean."""
     return read_table(spark, root, "stored_repos", schemas.STORED_REPOS)
 
 
@@ -55,6 +58,7 @@ def messages(spark: SparkSession, root: str, topic: str) -> DataFrame:
 
 
 def feed_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The saved pages of the public event feed."""
     schema = T.StructType(
         [
             T.StructField("page_id", T.LongType()),

@@ -48,9 +48,12 @@ class FileTopic:
         return opts
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All messages of the topic as a batch."""
         return spark.read.schema(schemas.MESSAGE).options(**self._options()).parquet(self.folder)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The topic as a stream; files already taken are recorded in the
+        query's checkpoint."""
         opts = self._options()
         if self.max_files_per_trigger:
             opts["maxFilesPerTrigger"] = str(self.max_files_per_trigger)
@@ -91,9 +94,11 @@ class KafkaTopic:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All messages of the topic from the earliest offset, as a batch."""
         return self._messages(self._reader(spark.read).load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The topic as a stream from the earliest offset."""
         return self._messages(self._reader(spark.readStream).load())
 
     def publish(self, df: DataFrame, delivery: str | None = None) -> None:

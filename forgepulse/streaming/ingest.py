@@ -104,6 +104,7 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "
 
 
 def ingested_schema(entity: str, keep_position: bool = False) -> T.StructType:
+    """Schema of an ingested table, optionally with message positions first."""
     fields = list(TABLE_SCHEMAS[entity].fields)
     if keep_position:
         fields = [
