@@ -30,27 +30,100 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from forgepulse.functions.parsing import utc_hour_start
 from forgepulse.operators.parse import NORMALIZERS, payload_text
 from forgepulse.operators.quality import reject_reason, strip_one_newline
+from forgepulse.sources.shared import hadoop_fs, write_once
 from forgepulse.sources.topics import Transport
-from forgepulse.sources.versions import compact, read_current
+from forgepulse.sources.versions import committed_versions, compact, read_current
 from forgepulse.streaming.ingest import write_batch
 from forgepulse.streaming.runtime import run_until_drained
 
 POSITION = ("msg_time", "msg_partition", "msg_offset")
 
 
-def read_changelog(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """All partial results written so far (no folder yet means no rows)."""
-    try:
-        return spark.read.schema(schema).parquet(table)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
+def committed_batch_dirs(spark: SparkSession, table: str, after: int = -1) -> list[str]:
+    """Folders ``batch_id=<n>`` under ``table`` (at any partition depth) whose
+    write committed (``_SUCCESS`` present), with ``n > after``.
+
+    A batch being written, or left by a failed attempt, has no marker and is
+    not read, so readers never see part of a batch.
+    """
+    fs, root = hadoop_fs(spark, table)
+    if not fs.exists(root):
+        return []
+    found, todo = [], [root]
+    while todo:
+        for st in fs.listStatus(todo.pop()):
+            name = st.getPath().getName()
+            if not st.isDirectory() or name.startswith(("_", ".")) or "=" not in name:
+                continue
+            if name.startswith("batch_id="):
+                if int(name.split("=", 1)[1]) > after and fs.exists(st.getPath().suffix("/_SUCCESS")):
+                    found.append(st.getPath().toString())
+            else:
+                todo.append(st.getPath())
+    return sorted(found)
+
+
+def _batch_id(path: str) -> int:
+    return int(path.rstrip("/").rsplit("batch_id=", 1)[1].split("/", 1)[0])
+
+
+def read_changelog(spark: SparkSession, table: str, schema: T.StructType, after: int = -1) -> DataFrame:
+    """The committed partial results of batches after ``after``; partition
+    columns (``batch_id`` and any above it) come from the folder names."""
+    dirs = committed_batch_dirs(spark, table, after)
+    if not dirs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table).parquet(*dirs)
+
+
+def _without_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != "batch_id"])
+
+
+def _latest_snapshot(spark: SparkSession, snapshots: str | None, schema: T.StructType):
+    if snapshots is None:
+        return None, -1
+    versions = committed_versions(spark, snapshots)
+    if not versions:
+        return None, -1
+    return spark.read.schema(_without_batch(schema)).parquet(f"{snapshots}/v={versions[-1]}"), versions[-1]
+
+
+def changelog_rows(spark: SparkSession, table: str, schema: T.StructType, snapshots: str | None = None) -> DataFrame:
+    """Changelog rows to fold: the latest snapshot (if any) plus the committed
+    batches after the last one it covers (found by listing, so older batch
+    folders are not opened)."""
+    base, upto = _latest_snapshot(spark, snapshots, schema)
+    tail = read_changelog(spark, table, schema, upto).drop("batch_id")
+    return tail if base is None else base.unionByName(tail)
+
+
+def compact_changelog(
+    spark: SparkSession, table: str, schema: T.StructType, merge, snapshots: str
+) -> int:
+    """Fold the committed batches of a changelog into a snapshot version.
+
+    ``merge`` reduces changelog rows to one row per key in the same shape
+    (a sum, or the winning copy). The new version ``v=<n>`` covers batches up
+    to ``n`` and is built from the previous version plus the batches after
+    it, so each batch is folded once. Readers that pass ``snapshots`` then
+    read one snapshot and the batches after it. Nothing is deleted; removing
+    folded batch folders is a retention decision left to the operator.
+    Returns the last batch id covered (-1 when there is none).
+    """
+    base, upto = _latest_snapshot(spark, snapshots, schema)
+    dirs = committed_batch_dirs(spark, table, upto)
+    if not dirs:
+        return upto
+    last = max(_batch_id(d) for d in dirs)
+    tail = spark.read.schema(schema).option("basePath", table).parquet(*dirs).drop("batch_id")
+    rows = tail if base is None else base.unionByName(tail)
+    write_once(merge(rows), f"{snapshots}/v={last}")
+    return last
 
 
 def _start(df: DataFrame, fn, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -106,12 +179,23 @@ def _winners_schema(fields: Sequence[T.StructField]) -> T.StructType:
     )
 
 
-def earliest_per_id(spark: SparkSession, table: str, fields: Sequence[T.StructField]) -> DataFrame:
+def merge_winners(fields: Sequence[str]):
+    """Shape-keeping fold of winners rows: the earliest copy per id."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy("id").agg(F.min(F.struct(*[F.col(c) for c in (*POSITION, *fields)])).alias("_w"))
+        return best.select("id", *[F.col("_w").getField(c).alias(c) for c in (*POSITION, *fields)])
+
+    return merge
+
+
+def earliest_per_id(
+    spark: SparkSession, table: str, fields: Sequence[T.StructField], snapshots: str | None = None
+) -> DataFrame:
     """Fold a winners changelog: the earliest written copy of each id."""
     names = [f.name for f in fields]
-    log = read_changelog(spark, table, _winners_schema(fields))
-    best = log.groupBy("id").agg(F.min(F.struct(*[F.col(c) for c in (*POSITION, *names)])).alias("_w"))
-    return best.select("id", *[F.col("_w").getField(c).alias(c) for c in names])
+    rows = changelog_rows(spark, table, _winners_schema(fields), snapshots)
+    return merge_winners(names)(rows).select("id", *names)
 
 
 def _start_update(df: DataFrame, fn, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -148,9 +232,15 @@ def start_dedupe_events(
     return _start_winners(spark, transport, EVENT_FIELDS, table, checkpoint, trigger)
 
 
-def deduped_events(spark: SparkSession, table: str) -> DataFrame:
+def deduped_events(spark: SparkSession, table: str, snapshots: str | None = None) -> DataFrame:
     """The de-duplicated events: one row per id, its earliest copy."""
-    return earliest_per_id(spark, table, EVENT_SCHEMA_FIELDS)
+    return earliest_per_id(spark, table, EVENT_SCHEMA_FIELDS, snapshots)
+
+
+def compact_deduped_events(spark: SparkSession, table: str, snapshots: str) -> int:
+    """Fold the de-duplication changelog into a snapshot version."""
+    schema = _winners_schema(EVENT_SCHEMA_FIELDS)
+    return compact_changelog(spark, table, schema, merge_winners(EVENT_FIELDS), snapshots)
 
 
 # --- running counts ----------------------------------------------------------
@@ -186,10 +276,19 @@ def start_hourly_type_counts(
     return _start(rows, per_batch, checkpoint, trigger)
 
 
-def hourly_type_counts(spark: SparkSession, table: str) -> DataFrame:
+def merge_hourly(rows: DataFrame) -> DataFrame:
+    """Shape-keeping fold of hourly counts: the sum per hour and type."""
+    return rows.groupBy("window_start", "type").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def hourly_type_counts(spark: SparkSession, table: str, snapshots: str | None = None) -> DataFrame:
     """Current running counts: the changelog summed per hour and type."""
-    log = read_changelog(spark, table, HOURLY_SCHEMA)
-    return log.groupBy("window_start", "type").agg(F.sum("n").cast("bigint").alias("n"))
+    return merge_hourly(changelog_rows(spark, table, HOURLY_SCHEMA, snapshots))
+
+
+def compact_hourly_type_counts(spark: SparkSession, table: str, snapshots: str) -> int:
+    """Fold the hourly-count changelog into a snapshot version."""
+    return compact_changelog(spark, table, HOURLY_SCHEMA, merge_hourly, snapshots)
 
 
 def start_repo_activity_counts(
@@ -200,11 +299,11 @@ def start_repo_activity_counts(
     return _start_winners(spark, transport, ("repo",), table, checkpoint, trigger)
 
 
-def repo_activity_counts(spark: SparkSession, table: str) -> DataFrame:
+def repo_activity_counts(spark: SparkSession, table: str, snapshots: str | None = None) -> DataFrame:
     """Current counts: each id once, for the repository of its earliest copy.
 
     Both steps are grouped aggregations with map-side combine."""
-    ids = earliest_per_id(spark, table, [T.StructField("repo", T.StringType())])
+    ids = earliest_per_id(spark, table, [T.StructField("repo", T.StringType())], snapshots)
     return ids.where(F.col("repo").isNotNull()).groupBy("repo").agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -244,27 +343,43 @@ def start_upsert(
     return _start(rows, per_batch, checkpoint, trigger)
 
 
-def current_rows(spark: SparkSession, table: str, key: str, schema: T.StructType) -> DataFrame:
-    """One row per key: the latest message's values and ``last_seen``."""
-    fields = [f for f in schema.fields]
-    log_schema = T.StructType(
+def _upsert_log_schema(key: str, schema: T.StructType) -> T.StructType:
+    return T.StructType(
         [T.StructField(key, T.StringType())]
         + [
             T.StructField("msg_time", T.TimestampType()),
             T.StructField("msg_partition", T.IntegerType()),
             T.StructField("msg_offset", T.LongType()),
         ]
-        + [f for f in fields if f.name != key]
+        + [f for f in schema.fields if f.name != key]
         + [T.StructField("batch_id", T.LongType())]
     )
-    log = read_changelog(spark, table, log_schema)
-    cols = [f.name for f in fields if f.name != key]
-    best = log.groupBy(key).agg(_winner(cols))
-    return best.select(
-        key,
-        *[F.col("_w").getField(c).alias(c) for c in cols],
-        F.col("_w").getField("msg_time").alias("last_seen"),
-    )
+
+
+def merge_upserts(key: str, cols: Sequence[str]):
+    """Shape-keeping fold of upsert rows: the latest message per key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy(key).agg(_winner(cols))
+        return best.select(key, *[F.col("_w").getField(c).alias(c) for c in (*POSITION, *cols)])
+
+    return merge
+
+
+def current_rows(
+    spark: SparkSession, table: str, key: str, schema: T.StructType, snapshots: str | None = None
+) -> DataFrame:
+    """One row per key: the latest message's values and ``last_seen``."""
+    cols = [f.name for f in schema.fields if f.name != key]
+    rows = changelog_rows(spark, table, _upsert_log_schema(key, schema), snapshots)
+    best = merge_upserts(key, cols)(rows)
+    return best.select(key, *cols, F.col("msg_time").alias("last_seen"))
+
+
+def compact_upserts(spark: SparkSession, table: str, key: str, schema: T.StructType, snapshots: str) -> int:
+    """Fold an upsert changelog into a snapshot version (latest per key)."""
+    cols = [f.name for f in schema.fields if f.name != key]
+    return compact_changelog(spark, table, _upsert_log_schema(key, schema), merge_upserts(key, cols), snapshots)
 
 
 def snapshot_current_rows(

@@ -6,6 +6,7 @@ Every message here is made up for the tests.
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 
 import pytest
@@ -230,3 +231,50 @@ def test_kafka_transport_needs_the_connector(spark):
     topic = KafkaTopic("broker.invalid:9092", "events", {"maxOffsetsPerTrigger": "1000"})
     with pytest.raises(Exception, match="(?i)kafka"):
         topic.read_stream(spark)
+
+
+def test_changelog_compaction_and_uncommitted_batches(spark):
+    base = scratch()
+    topic = FileTopic(f"{base}/topic", recursive=True)
+    table, cp, snaps = f"{base}/t", f"{base}/cp", f"{base}/snapshots"
+    messages(spark, [event(1, at="2026-03-01T10:15:00Z"), event(2, at="2026-03-01T11:00:00Z")]).write.parquet(
+        f"{base}/topic/d1")
+    stateful.start_hourly_type_counts(spark, topic, table, cp)
+    assert stateful.compact_hourly_type_counts(spark, table, snaps) == 0
+    messages(spark, [event(3, at="2026-03-01T10:30:00Z")], start=10).write.parquet(f"{base}/topic/d2")
+    stateful.start_hourly_type_counts(spark, topic, table, cp)
+    want = {(10, "PushEvent"): 2, (11, "PushEvent"): 1}
+    for snapshots in (None, snaps):
+        got = {(r.window_start.hour, r.type): r.n for r in stateful.hourly_type_counts(spark, table, snapshots).collect()}
+        assert got == want
+    # Rows of a batch that never committed (no _SUCCESS) are not read.
+    spark.read.parquet(f"{table}/batch_id=0").write.parquet(f"{table}/batch_id=7")
+    os.remove(f"{table}/batch_id=7/_SUCCESS")
+    got = {(r.window_start.hour, r.type): r.n for r in stateful.hourly_type_counts(spark, table, snaps).collect()}
+    assert got == want
+    assert stateful.compact_hourly_type_counts(spark, table, snaps) == 1
+    got = {(r.window_start.hour, r.type): r.n for r in stateful.hourly_type_counts(spark, table, snaps).collect()}
+    assert got == want
+
+
+def test_upsert_and_dedupe_snapshots_match_full_folds(spark):
+    base = scratch()
+    topic = FileTopic(f"{base}/topic", recursive=True)
+    messages(spark, [user("alder", 1), user("birch", 5)]).write.parquet(f"{base}/topic/d1")
+    stateful.start_upsert(spark, topic, "users", "users", "username", f"{base}/u", f"{base}/ucp")
+    schema = ingested_schema("users")
+    stateful.compact_upserts(spark, f"{base}/u", "username", schema, f"{base}/us")
+    messages(spark, [user("alder", 3)], start=10).write.parquet(f"{base}/topic/d2")
+    stateful.start_upsert(spark, topic, "users", "users", "username", f"{base}/u", f"{base}/ucp")
+    full = sorted(tuple(r) for r in stateful.current_rows(spark, f"{base}/u", "username", schema).collect())
+    snap = sorted(tuple(r) for r in stateful.current_rows(spark, f"{base}/u", "username", schema, f"{base}/us").collect())
+    assert full == snap and [r[:3] for r in full] == [("alder", None, 3), ("birch", None, 5)]
+
+    events = FileTopic(f"{base}/events", recursive=True)
+    messages(spark, [event(1), event(2), event(1)]).write.parquet(f"{base}/events/d1")
+    stateful.start_dedupe_events(spark, events, f"{base}/d", f"{base}/dcp")
+    stateful.compact_deduped_events(spark, f"{base}/d", f"{base}/ds")
+    messages(spark, [event(3), event(2)], start=10).write.parquet(f"{base}/events/d2")
+    stateful.start_dedupe_events(spark, events, f"{base}/d", f"{base}/dcp")
+    ids = sorted(r.id for r in stateful.deduped_events(spark, f"{base}/d", f"{base}/ds").collect())
+    assert ids == ["1", "2", "3"]
