@@ -1,14 +1,16 @@
 """Stateful stream jobs: exactly-once de-duplication, running counts and
 keyed upserts.
 
-Running counts and upserts use a *changelog table*: every micro-batch writes
-its own partial result into the partition ``batch_id=<n>`` of the table; a
-replayed batch whose partition already committed writes nothing, and a
-failed attempt's uncommitted leftovers are replaced. The current value per
-key is a fold over the changelog (a sum for counts, the latest message for
-upserts).
-Both folds are associative, so the changelog can be compacted at any time
-without changing what readers see.
+Running counts, upserts and de-duplication winners use a *changelog table*:
+every micro-batch writes its own partial result into the partition
+``batch_id=<n>`` of the table; a replayed batch whose partition already
+committed writes nothing, and a failed attempt's uncommitted leftovers are
+replaced. Readers take committed batch partitions only, so they never see
+part of a batch. The current value per key is a fold over the changelog (a
+sum for counts, the latest message for upserts, the earliest copy for
+de-duplication). The folds are associative, so ``compact_changelog`` can fold
+the committed batches into a snapshot version at any time, and readers given
+that snapshot read it plus the newer batches only.
 
 De-duplication by event id is a streaming aggregation keyed by id that keeps,
 in Spark's state store (checkpointed with the query), the earliest copy by
