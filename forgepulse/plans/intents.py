@@ -60,3 +60,33 @@ def detect_intent(spark: SparkSession, root: str) -> DataFrame:
     """Intent of every user turn of the stored chat conversations."""
     conv = tables.read_table(spark, root, "conversations").where(F.col("role") == "user")
     return detect_intents(conv.select("conv_id", "turn", "text"))
+
+
+# At most this many answer rows exist: one per most/least, wiki, common and
+# first/last question, and at most one per type among the latest 100 events
+# (the stored table's and the feed's).
+MAX_ANSWER_ROWS = 18 + 2 * 100
+
+
+def answer_turns(turns: DataFrame, answers: DataFrame, intents: dict, text: str = "text") -> DataFrame:
+    """Each chat turn with its intent and the answer rows of the question the
+    intent maps to (none when no intent is detected or it has no answer).
+
+    ``answers`` has ``question, subject, value, answer`` and is bounded by
+    ``MAX_ANSWER_ROWS``, so it is broadcast to the tasks holding the turns,
+    which are never shuffled.
+    """
+    spark = turns.sparkSession
+    mapping = spark.createDataFrame(list(intents.items()), "intent string, question string")
+    keyed = F.broadcast(answers.join(mapping, "question"))
+    return detect_intents(turns, text).join(keyed, "intent", "left")
+
+
+def answer_chat_turns(spark: SparkSession, root: str) -> DataFrame:
+    """User turns of the stored conversations answered as the chat service
+    would: intent, then the rows of the mapped question."""
+    from forgepulse.plans.report import INTENTS, answer_report, feed_answers
+
+    conv = tables.read_table(spark, root, "conversations").where(F.col("role") == "user")
+    answers = answer_report(spark, root).unionByName(feed_answers(spark, root))
+    return answer_turns(conv.select("conv_id", "turn", "text"), answers, INTENTS)

@@ -154,6 +154,12 @@ def answer_report(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def feed_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Answer rows of the latest-event histogram of the saved feed pages."""
+    pages = tables.feed_pages(spark, root)
+    return histogram_rows(events.latest_event_types(feed_events(pages), 100), "feed_latest_event_types")
+
+
 def _single(question: str) -> Callable[[SparkSession, str], DataFrame]:
     """Answer rows of one question, computed on its own."""
 
@@ -176,8 +182,7 @@ def _single(question: str) -> Callable[[SparkSession, str], DataFrame]:
         if question == "latest_event_types":
             return histogram_rows(q.latest_event_types(spark, root), question)
         if question == "feed_latest_event_types":
-            pages = tables.feed_pages(spark, root)
-            return histogram_rows(events.latest_event_types(feed_events(pages), 100), question)
+            return feed_answers(spark, root)
         raise KeyError(question)
 
     return run

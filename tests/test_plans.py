@@ -64,7 +64,7 @@ BATCH_JOBS = [
 
 
 # Jobs that take the latest events use one vectorised Arrow step per task.
-LATEST_EVENT_JOBS = {"latest_event_types", "feed_latest_event_types", "render_histogram"}
+LATEST_EVENT_JOBS = {"latest_event_types", "feed_latest_event_types", "render_histogram", "answer_chat_turns"}
 
 
 @pytest.mark.parametrize("module,name", BATCH_JOBS, ids=[n for _, n in BATCH_JOBS])
