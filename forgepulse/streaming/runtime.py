@@ -8,10 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from forgepulse.sources.shared import fresh_dir, shared_root
-
-__all__ = ["fresh_dir", "run_until_drained", "shared_root"]
-
 
 def run_until_drained(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Start a stream with ``availableNow``: it takes everything present at

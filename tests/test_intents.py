@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from forgepulse.plans.intents import detect_intents, detect_intent
 
 CASES = [
