@@ -4,11 +4,12 @@ answers computed in Python from the same rows."""
 from __future__ import annotations
 
 import math
+import random
 
 import duckdb
 import pytest
 
-from forgepulse.operators.components import connected_components
+from forgepulse.operators.components import connected_components, link_components
 from forgepulse.plans import activity
 from tests.builders import stored_events
 
@@ -49,6 +50,22 @@ def test_components_on_a_long_chain(spark):
     assert got["u40"] == "u00" and got["Zed"] == "Zed" and "zz" not in got
 
 
+def test_link_components_on_shuffled_chain_and_stars(spark):
+    order = list(range(400))
+    random.Random(7).shuffle(order)
+    links = [(order[i], order[i + 1]) for i in range(399)]
+    links += [(9000, 2000 + i) for i in range(300)] + [(5000, 5001 + i) for i in range(300)]
+    links += [(7000, 7000), (None, 1), (2, None)]
+    got = {r.id: r.component for r in link_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert {got[i] for i in order} == {0}
+    assert got[9000] == got[2299] == 2000 and got[5300] == 5000 and got[7000] == 7000
+    assert len(got) == 400 + 301 + 301 + 1
+
+
+def test_components_of_no_links(spark):
+    assert link_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_components_match_union_find(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
