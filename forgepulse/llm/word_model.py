@@ -156,37 +156,42 @@ def _by_feature(context: np.ndarray, values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _gradients(shared):
-    """One row per task: how often each feature and class were seen together in
-    its part of the counted sequences, less how often the model expects it to be,
-    and the sum of both."""
+def _sums(shared):
+    """One row per task: how often each feature and class come together in its part
+    of the counted sequences, or if there are weights, how often the model expects
+    them to."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        difference, scale = np.zeros((2, 1 << BITS, CLASSES))
+        total = np.zeros((1 << BITS, CLASSES))
         for rows in batches:
             context, at = np.unique(rows["context"], return_inverse=True)
             n = np.bincount(at * CLASSES + rows["class"].to_numpy(), rows["n"], len(context) * CLASSES).reshape(-1, CLASSES)
-            expected = np.exp(log_probabilities(shared.value, context)) * n.sum(1, keepdims=True)
-            difference += _by_feature(context, n - expected)
-            scale += _by_feature(context, n + expected)
-        yield pd.DataFrame({"difference": [difference.tobytes()], "scale": [scale.tobytes()]})
+            if shared.value is not None:
+                n = np.exp(log_probabilities(shared.value, context)) * n.sum(1, keepdims=True)
+            total += _by_feature(context, n)
+        yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
 
     return run
 
 
 def _train(sequences: DataFrame) -> np.ndarray:
-    """Weights by gradient ascent; each step is scaled by the feature's counts.
+    """Weights by gradient ascent: the gradient is what was seen less what the model
+    expects, and each step is scaled by the feature's counts.
 
     There are at most ``CLASSES`` ** 4 different sequences, so both their table and
-    the number of tasks that report a gradient are bounded.
+    the number of tasks that report sums are bounded.
     """
-    weights = np.zeros((1 << BITS, CLASSES))
-    for _ in range(UPDATES):
+
+    def summed(weights: np.ndarray | None) -> np.ndarray:
         shared = sequences.sparkSession.sparkContext.broadcast(weights)
-        sums = np.zeros((2, 1 << BITS, CLASSES))
-        for row in sequences.mapInPandas(_gradients(shared), "difference binary, scale binary").collect():
-            sums += [np.frombuffer(x).reshape(-1, CLASSES) for x in row]
-        weights = weights + 2 / len(TEMPLATES) * sums[0] / (sums[1] + 1)
+        rows = sequences.mapInPandas(_sums(shared), "total binary").collect()
+        shared.destroy()
+        return sum((np.frombuffer(r.total, np.float32).astype(float) for r in rows), np.zeros(CLASSES << BITS)).reshape(-1, CLASSES)
+
+    seen, weights = summed(None), np.zeros((1 << BITS, CLASSES), np.float32)
+    for _ in range(UPDATES):
+        expected = summed(weights)
+        weights = (weights + 2 / len(TEMPLATES) * (seen - expected) / (seen + expected + 1)).astype(np.float32)
     return weights
 
 
