@@ -31,8 +31,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NONE = np.int32(2**31 - 1)  # the rank of a pair that does not merge
 RANKS = "byte_bpe_50k.tiktoken"
 MATRIX_BYTES = 256  # longer pieces take the heap
-SLICE_TEXTS = 500  # encoded at once
-KNOWN_CHUNKS = 400_000  # a worker forgets its newest chunks beyond this number, down to a half
+SLICE_TEXTS = 200  # encoded at once
+KNOWN_CHUNKS = 240_000  # a worker forgets its newest chunks beyond this number, down to a half
 
 
 class Chunks(dict):
@@ -250,7 +250,7 @@ def read_tokenizer(path: str) -> dict[bytes, int]:
     return {bytes(map(byte.__getitem__, t)): i for t, i in vocabulary.items() if i not in special}
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def worker_coder(ranks) -> ByteBPE:
     """The encoder for broadcast ranks, built once in each worker."""
     return ByteBPE(ranks.value)

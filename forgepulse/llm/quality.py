@@ -23,6 +23,7 @@ from forgepulse.llm.words import SPACES, byte_table, text_buffer, word_hashes
 
 BITS = 15  # hashed words with a vector of their own: 32,768
 DIM = 48
+SLICE_TEXTS = 500  # scored at once
 GOOD = 0.7  # the least probability of a text that passes
 
 LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()), lower=False)
@@ -70,7 +71,8 @@ class QualityModel:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of good quality of each text."""
-        return 1 / (1 + np.exp(-np.clip(self.logits(self.features(texts)) / self.temperature, -30, 30)))
+        parts = [self.logits(self.features(texts.slice(k, SLICE_TEXTS))) for k in range(0, len(texts), SLICE_TEXTS)]
+        return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *parts]) / self.temperature, -30, 30)))
 
 
 def _word_vectors(texts: pa.Array, rng: np.random.Generator) -> np.ndarray:
