@@ -106,10 +106,17 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
 
 
-def id_number(id_text: Column | str) -> Column:
-    """An id as a base-10 integer, or NULL when it is not one."""
+def id_order(id_text: Column | str) -> list[Column]:
+    """Sort keys that order integer ids of any length by value: the number of
+    digits (negative for negative ids), then the digits (reversed in value for
+    negative ids). Both are NULL when the id is not an integer."""
     c = _col(id_text)
-    return F.when(c.rlike(INTEGER_TEXT), c.try_cast("decimal(38,0)"))
+    digits = F.regexp_replace(c, r"^-?0*", "")
+    negative = c.startswith("-")
+    size = F.when(negative, -F.length(digits)).otherwise(F.length(digits))
+    value = F.when(negative, F.translate(digits, "0123456789", "9876543210")).otherwise(digits)
+    integer = c.rlike(INTEGER_TEXT)
+    return [F.when(integer, size), F.when(integer, value)]
 
 
 def event_order(id_text: Column | str, created_at: Column | str) -> list[Column]:
@@ -119,8 +126,8 @@ def event_order(id_text: Column | str, created_at: Column | str) -> list[Column]
     all that are), then the id as text.
     """
     i = _col(id_text)
-    n = id_number(i)
-    return [_col(created_at), n.isNull(), n, i]
+    size, digits = id_order(i)
+    return [_col(created_at), size.isNull(), size, digits, i]
 
 
 def event_order_desc(id_text: Column | str, created_at: Column | str) -> list[Column]:

@@ -9,10 +9,10 @@ cannot change a set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.parsing import event_order, event_order_desc, id_number, stored_counter, utc_time
+from forgepulse.functions.parsing import event_order, event_order_desc, id_order, stored_counter, utc_time
 
 
 def typed_events(stored: DataFrame) -> DataFrame:
@@ -67,6 +67,10 @@ def last_event(stored: DataFrame, cols=("id", "type", "created_at"), need_type:
     return c.orderBy(*event_order_desc("id", "created_at")).limit(1).select(*cols)
 
 
+#: The columns that ``latest_per_task`` sorts by, all descending.
+LATEST_FIRST = ["created_at", "_nonint", "_size", "_digits", "id"]
+
+
 def _latest_distinct_in_task(order: list[str], key: str, k: int):
     """Arrow batches of one task -> its ``k`` latest rows with distinct ``key``.
 
@@ -99,13 +103,13 @@ def _latest_distinct_in_task(order: list[str], key: str, k: int):
 
 
 def latest_per_task(events: DataFrame, k: int) -> DataFrame:
-    """Each task's ``k`` latest distinct events, with the sort columns
-    ``_nonint`` and ``_n`` (the id as an integer) added; no shuffle."""
-    n = id_number(F.col("id"))
+    """Each task's ``k`` latest distinct events, with the sort columns of
+    the event order added; no shuffle."""
+    size, digits = id_order("id")
     c = events.where(F.col("id").isNotNull() & F.col("created_at").isNotNull()).select(
-        *events.columns, n.isNull().alias("_nonint"), n.alias("_n")
+        *events.columns, size.isNull().alias("_nonint"), size.alias("_size"), digits.alias("_digits")
     )
-    return c.mapInArrow(_latest_distinct_in_task(["created_at", "_nonint", "_n", "id"], "id", k), c.schema)
+    return c.mapInArrow(_latest_distinct_in_task(LATEST_FIRST, "id", k), c.schema)
 
 
 def latest_events(events: DataFrame, k: int = 100) -> DataFrame:
@@ -116,14 +120,12 @@ def latest_events(events: DataFrame, k: int = 100) -> DataFrame:
     distinct events (a vectorised Arrow step: sort, drop adjacent copies,
     keep ``k``), so however many copies one event has, at most ``k`` rows per
     task leave it and nothing is shuffled before that. Every global top-``k``
-    event is among its task's top ``k``, so the final ``dense_rank() <= k``
-    over the event order, on that bounded set, is exact; copies from
-    different tasks share a rank and are dropped last.
+    event is among its task's top ``k``. Copies from different tasks are then
+    dropped by a hash shuffle, so the last step merges ``k`` rows per shuffle
+    partition however many tasks read the table.
     """
-    per_task = latest_per_task(events, k)
-    order = [F.col(x).desc() for x in ("created_at", "_nonint", "_n", "id")]
-    top = per_task.withColumn("_rank", F.dense_rank().over(Window.orderBy(*order))).where(F.col("_rank") <= k)
-    return top.drop("_rank", "_nonint", "_n").dropDuplicates(["id"])
+    latest = latest_per_task(events, k).distinct().orderBy(*[F.col(c).desc() for c in LATEST_FIRST]).limit(k)
+    return latest.select(*events.columns)
 
 
 def latest_event_types(events: DataFrame, k: int = 100) -> DataFrame:

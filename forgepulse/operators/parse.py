@@ -18,6 +18,9 @@ from forgepulse.functions.parsing import decode_payload, utc_time, wire_counter
 from forgepulse.sources import schemas
 
 
+MARK = "_end_of_record"
+
+
 def payload_text(df: DataFrame, value: str = "value") -> Column:
     """The message payload as text, whatever its stored type."""
     if isinstance(df.schema[value].dataType, T.BinaryType):
@@ -25,10 +28,25 @@ def payload_text(df: DataFrame, value: str = "value") -> Column:
     return F.col(value)
 
 
+def one_record(text: Column, schema: T.StructType) -> Column:
+    """The record that ``text`` holds, or NULL if it is not exactly one valid JSON
+    object.
+
+    The JSON parser stops after the first value and does not see what follows it.
+    So the text is parsed as the first element of an array with a mark as its
+    second: anything but one value before the mark breaks the array or moves it.
+    """
+    marked = T.StructType([*schema.fields, T.StructField(MARK, T.BooleanType())])
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":true}}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(array, T.ArrayType(marked), strict)
+    return F.get(F.filter(F.array(parsed), lambda a: (F.size(a) == 2) & F.get(a, F.lit(1))[MARK]), F.lit(0))[0]
+
+
 def _parsed(df: DataFrame, schema: T.StructType, keep: Sequence[str], value: str) -> DataFrame:
     # Parse once into a struct column; later projections read its fields, so
     # the JSON text is scanned a single time per message.
-    return df.select(*keep, F.from_json(payload_text(df, value), schema).alias("_r"))
+    return df.select(*keep, one_record(payload_text(df, value), schema).alias("_r"))
 
 
 def normalize_events(df: DataFrame, keep: Sequence[str] = (), value: str = "value") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forgepulse.operators.parse import payload_text
+from forgepulse.operators.parse import one_record, payload_text
 from forgepulse.sources.schemas import TOPIC_KEYS
 
 
@@ -28,9 +28,8 @@ def classify(df: DataFrame, topic: str, keep: tuple[str, ...] = ("msg_partition"
     newline removed) and ``reason``: 'malformed', 'missing_key' or NULL for
     an accepted message.
 
-    ``json_object_keys`` is NULL exactly when the text is not a JSON object,
-    and the key is parsed as a variant so that its JSON type can be checked
-    without reading any other field.
+    The text is parsed as ingest parses it, with the key as a variant so that
+    its JSON type can be checked without reading any other field.
     """
     text = payload_text(df)
     base = df.select(*keep, text.alias("value")).withColumn("body", strip_one_newline(F.col("value")))
@@ -41,11 +40,13 @@ def reject_reason(body: Column, topic: str) -> Column:
     """'malformed', 'missing_key', or NULL when the message is usable."""
     key = TOPIC_KEYS[topic]
     schema = T.StructType([T.StructField(key, T.VariantType())])
-    is_object = F.json_object_keys(body).isNotNull()
-    key_kind = F.schema_of_variant(F.from_json(body, schema).getField(key))
-    return F.when(~is_object, F.lit("malformed")).when(
-        F.coalesce(key_kind, F.lit("")) != "STRING", F.lit("missing_key")
+    kind = F.transform(
+        F.array(one_record(body, schema)),
+        lambda r: F.when(r.isNull(), F.lit("malformed")).when(
+            F.coalesce(F.schema_of_variant(r[key]), F.lit("")) != "STRING", F.lit("missing_key")
+        ),
     )
+    return F.get(kind, F.lit(0))
 
 
 def validate_messages(topics: Mapping[str, DataFrame]) -> DataFrame:

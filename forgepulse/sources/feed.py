@@ -7,7 +7,7 @@ responses (rate-limit objects, HTML, truncated text) may carry status 200.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,13 @@ def _text(e, path: str):
     return F.try_variant_get(e, path, "string")
 
 
+def is_one_array(text: Column) -> Column:
+    """Whether the text is one JSON array and nothing else. As the first element
+    of another array, text after it breaks or shortens that array."""
+    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.json_array_length(text).isNotNull() & (F.coalesce(F.json_array_length(wrapped), F.lit(0)) == 2)
+
+
 def feed_events(pages: DataFrame, body: str = "body") -> DataFrame:
     """Every event element of every valid page, copies included.
 
@@ -30,7 +37,7 @@ def feed_events(pages: DataFrame, body: str = "body") -> DataFrame:
     variant, so one element that is not an object (a number, null) drops only
     itself; elements that are not JSON objects or have no id are dropped.
     """
-    valid = pages.where(F.json_array_length(F.col(body)).isNotNull())
+    valid = pages.where(is_one_array(F.col(body)))
     items = valid.select(F.explode(F.from_json(F.col(body), T.ArrayType(T.VariantType()))).alias("e"))
     e = F.col("e")
     size = F.try_variant_get(e, "$.payload.size", "variant")
@@ -64,7 +71,7 @@ def page_health(pages: DataFrame, body: str = "body") -> DataFrame:
     combine, so an event repeated on many pages costs one row per task in the
     shuffle; the per-page counts are then joined back by page id.
     """
-    ok = F.json_array_length(F.col(body)).isNotNull()
+    ok = is_one_array(F.col(body))
     items = pages.where(ok).select(
         "page_id", "fetched_at",
         F.explode(F.from_json(F.col(body), T.ArrayType(T.VariantType()))).alias("e"),

@@ -9,49 +9,84 @@ replaced on retry, so it is exactly-once.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse.operators.parse import payload_text
-from forgepulse.sources.topics import FileTopic, Transport
+from forgepulse.sources.topics import ANY_AGE, FileTopic, Transport
 from forgepulse.streaming.runtime import run_until_drained
 
 
+LINE = ["value", "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start"]
+
+
+def whole_lines(lines: DataFrame) -> DataFrame:
+    """Lines of text files, read with ``LINE`` columns, byte for byte as ``value``.
+
+    The text reader drops each line's newline. Every line gets it back but for the
+    last of a file that is one byte shorter than its lines with newlines are.
+    """
+    rows = lines.withColumn("row", F.struct("file_block_start", F.monotonically_increasing_id()))
+    files = rows.groupBy("file_path").agg(
+        F.max("row").alias("row"), (F.sum(F.octet_length("value") + 1) > F.max("file_size")).alias("open")
+    )
+    ends = files.where("open").select("file_path", "row", "open")
+    value, newline = F.col("value").cast("binary"), F.lit(b"\n")
+    return rows.join(ends, ["file_path", "row"], "left").select(
+        F.when(F.col("open"), value).otherwise(F.concat(value, newline)).alias("value")
+    )
+
+
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a JSON-lines dump as ``value``, each with its newline back."""
-    return spark.read.text(path).select(F.concat(F.col("value"), F.lit("\n")).cast("binary").alias("value"))
+    """The lines of JSON-lines text dumps as ``value``, their bytes unchanged."""
+    return whole_lines(spark.read.option("lineSep", "\n").text(path).select(*LINE))
+
 
+@dataclass(frozen=True)
+class TextDumps:
+    """A folder of JSON-lines text dumps, to be published as files arrive."""
 
-def _send(df: DataFrame, transport: Transport, delivery: str) -> None:
-    transport.publish(df.select("value"), delivery)
+    folder: str
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The lines of all files, with what ``whole_lines`` needs."""
+        options = {"lineSep": "\n", "maxFileAge": ANY_AGE, "recursiveFileLookup": "true"}
+        return spark.readStream.options(**options).text(self.folder).select(*LINE)
 
 
 def publish_dumps(
     spark: SparkSession,
     dumps: Mapping[str, DataFrame],
     transports: Mapping[str, Transport],
-    delivery: str = "dump",
+    delivery: str | None = None,
 ) -> DataFrame:
     """Publish each dump's lines to its topic; return ``(topic, n)`` lines sent.
 
+    Each call is a delivery of its own. To retry one that may have been sent, name
+    it: a file topic takes a named delivery once, and a repeated one counts 0.
+
     The counts are observed while the lines are written (one pass, no
     re-read); only the per-topic numbers reach the driver.
     """
     counts = []
+    delivery = delivery or f"dump-{uuid.uuid4().hex}"
     for topic, dump in dumps.items():
         obs = Observation(f"publish_{topic}")
         lines = dump.select(F.col("value").cast("binary").alias("value"))
-        _send(lines.observe(obs, F.count(F.lit(1)).alias("n")), transports[topic], delivery)
-        counts.append((topic, int(obs.get.get("n", 0))))
+        sent = transports[topic].publish(lines.observe(obs, F.count(F.lit(1)).alias("n")), delivery)
+        counts.append((topic, int(obs.get.get("n", 0)) if sent else 0))
     return spark.createDataFrame(counts, "topic string, n bigint")
 
 
 def start_publish_increment(
     spark: SparkSession,
-    dump_folder: FileTopic,
+    dump_folder: FileTopic | TextDumps,
     transport: Transport,
     checkpoint: str,
     trigger: dict | None = None,
@@ -60,11 +95,16 @@ def start_publish_increment(
 
     The dump folder is read as a file stream: the query's checkpoint records
     which files were taken, so each run sends only files that arrived since.
+    Deliveries are named after the checkpoint, so several publishers can share a
+    topic and a repeated batch is sent once.
     """
-    lines = dump_folder.read_stream(spark).select("value")
+    text = isinstance(dump_folder, TextDumps)
+    lines = dump_folder.read_stream(spark)
+    publisher = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _send(batch, transport, f"increment-{batch_id:08d}")
+        lines = whole_lines(batch) if text else batch.select("value")
+        transport.publish(lines, f"increment-{publisher}-{batch_id:08d}")
 
     w = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if trigger is None:

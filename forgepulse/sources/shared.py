@@ -56,13 +56,14 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p.suffix("/_SUCCESS")))
 
 
-def write_once(df, path: str) -> None:
+def write_once(df, path: str) -> bool:
     """Write ``df`` to ``path`` unless an earlier write there committed.
 
     A folder left by a failed attempt (no ``_SUCCESS``) holds no committed
     rows and is replaced; a committed one is kept as it is, so retrying a
-    write never duplicates or deletes committed data.
+    write never duplicates or deletes committed data. Returns whether it wrote.
     """
     if committed(df.sparkSession, path):
-        return
+        return False
     df.write.mode("overwrite").parquet(path)
+    return True

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgepulse.functions.parsing import stored_counter, utc_time
 from forgepulse.sources import schemas
+from forgepulse.sources.shared import is_directory
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -36,19 +37,51 @@ def read_table(
     return reader.format(fmt).load(table_path(root, name, fmt))
 
 
+def as_stored(df: DataFrame, entity: str) -> DataFrame:
+    """An ingested table, typed or as JSON text, in the columns of a stored one:
+    counters and times as text, times in UTC to the second."""
+
+    def text(field: T.StructField) -> Column:
+        c, kind = F.col(field.name), df.schema[field.name].dataType
+        if field.name == "created_at":
+            # JSON tables write times with fractions and the zone of the session that wrote them.
+            fraction = c.rlike(r"^[0-9-]{10}T[0-9:]{8}\.[0-9]+") if isinstance(kind, T.StringType) else F.lit(True)
+            utc = F.to_utc_timestamp(c.try_cast("timestamp"), F.current_timezone())
+            return F.when(fraction, F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'")).otherwise(c.cast("string"))
+        return c.cast(field.dataType)
+
+    return df.select(*[text(f).alias(f.name) for f in schemas.STORED[entity]])
+
+
+def stored_table(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """The table ``stored_<entity>`` of a table folder, whether it holds text or is
+    the output of an ingest, as Parquet or as JSON lines.
+
+    Ingests write folders, so only folders are asked for their types.
+    """
+    name, schema = f"stored_{entity}", schemas.STORED[entity]
+    if is_directory(spark, table_path(root, name)):
+        found = spark.read.parquet(table_path(root, name))
+        if any(found.schema[f.name].dataType != f.dataType for f in schema if f.name in found.columns):
+            return as_stored(found, entity)
+    elif is_directory(spark, table_path(root, name, "json")):
+        return as_stored(read_table(spark, root, name, schema, "json"), entity)
+    return read_table(spark, root, name, schema)
+
+
 def stored_events(spark: SparkSession, root: str) -> DataFrame:
     """The stored events table of a table folder, all columns text."""
-    return read_table(spark, root, "stored_events", schemas.STORED_EVENTS)
+    return stored_table(spark, root, "events")
 
 
 def stored_users(spark: SparkSession, root: str) -> DataFrame:
     """The stored users table of a table folder, all columns text."""
-    return read_table(spark, root, "stored_users", schemas.STORED_USERS)
+    return stored_table(spark, root, "users")
 
 
 def stored_repos(spark: SparkSession, root: str) -> DataFrame:
     """The stored repositories table; counters text, ``has_wiki`` boolean."""
-    return read_table(spark, root, "stored_repos", schemas.STORED_REPOS)
+    return stored_table(spark, root, "repos")
 
 
 def messages(spark: SparkSession, root: str, topic: str) -> DataFrame:
@@ -83,6 +116,7 @@ def scan_table(
     the JSON-lines layout an ingest sink writes.
     """
     raw = spark.read.schema(schemas.STORED[entity]).format(fmt).load(path)
+    raw = as_stored(raw, entity) if fmt == "json" else raw
     return typed_stored(raw, entity)
 
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from forgepulse.sources import schemas
 from forgepulse.sources.shared import is_directory, write_once
 
+#: Spark's file stream ignores files a week older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
 MESSAGE_COLUMNS = ("msg_offset", "msg_partition", "msg_time", "value")
 
 
@@ -53,21 +55,33 @@ class FileTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream; files already taken are recorded in the
-        query's checkpoint."""
-        opts = self._options()
+        query's checkpoint. Files count as new however old their dates are, so
+        the query remembers every file: move consumed files away in time."""
+        opts = self._options() | {"maxFileAge": ANY_AGE}
         if self.max_files_per_trigger:
             opts["maxFilesPerTrigger"] = str(self.max_files_per_trigger)
         return spark.readStream.schema(schemas.MESSAGE).options(**opts).parquet(self.folder)
 
-    def publish(self, df: DataFrame, delivery: str) -> None:
-        """Write messages (at least ``value``) as the files of one delivery.
+    def publish(self, df: DataFrame, delivery: str) -> bool:
+        """Write messages (at least ``value``) as the files of one delivery;
+        returns whether it was new.
+
+        Messages without a position get one: the time of publishing, the task as
+        partition, and an offset that rises with the seconds since 1970 and the
+        row, so later deliveries have later positions.
 
         Each delivery has its own sub-folder; a delivery that already
         committed is not written again, so a retried publish never duplicates
         messages. Readers of such a topic set ``recursive``.
         """
-        cols = [c for c in MESSAGE_COLUMNS if c in df.columns]
-        write_once(df.select(*cols), f"{self.folder}/{delivery}")
+        row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        position = {
+            "msg_offset": F.shiftleft(F.unix_seconds(F.current_timestamp()), 30) + row,
+            "msg_partition": F.spark_partition_id(),
+            "msg_time": F.current_timestamp(),
+        }
+        columns = [F.col(c) if c in df.columns else position[c].alias(c) for c in MESSAGE_COLUMNS]
+        return write_once(df.select(*columns), f"{self.folder}/{delivery}")
 
 
 @dataclass(frozen=True)
@@ -101,7 +115,7 @@ class KafkaTopic:
         """The topic as a stream from the earliest offset."""
         return self._messages(self._reader(spark.readStream).load())
 
-    def publish(self, df: DataFrame, delivery: str | None = None) -> None:
+    def publish(self, df: DataFrame, delivery: str | None = None) -> bool:
         """Send each ``value`` as a keyless message (at least once)."""
         (
             df.select("value")
@@ -111,6 +125,7 @@ class KafkaTopic:
             .options(**dict(self.options))
             .save()
         )
+        return True
 
 
 Transport = FileTopic | KafkaTopic
