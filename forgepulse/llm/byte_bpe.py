@@ -31,8 +31,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NONE = np.int32(2**31 - 1)  # the rank of a pair that does not merge
 RANKS = "byte_bpe_50k.tiktoken"
 MATRIX_BYTES = 256  # longer pieces take the heap
-SLICE_TEXTS = 200  # encoded at once
-KNOWN_CHUNKS = 240_000  # a worker forgets its newest chunks beyond this number, down to a half
+SLICE_TEXTS = 500  # encoded at once
+KNOWN_CHUNKS = 320_000  # a worker forgets its newest chunks beyond this number, down to a half
 
 
 class Chunks(dict):
@@ -284,7 +284,8 @@ def decoder(spark: SparkSession, ranks_path: str | None = None):
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         coder = worker_coder(ranks)
-        return pa.array([coder.decode(x.as_py()) if x.is_valid else None for x in ids], pa.binary())
+        flat, at, valid = ids.values.to_numpy(), ids.offsets.to_numpy(), ids.is_valid().to_pylist()
+        return pa.array([coder.decode(flat[a:b].tolist()) if v else None for a, b, v in zip(at[:-1], at[1:], valid, strict=True)], pa.binary())
 
     return decode
 
