@@ -31,7 +31,7 @@ from forgepulse.sources.shared import fresh_dir
 END = 0  # the id after each document
 TOKENIZER = "byte_bpe_50k.json"
 
-QUEUED = "doc_id bigint, queue string, part int, before bigint, n bigint, ids array<int>"
+QUEUED = "doc_id bigint, queue string, part int, before bigint, n bigint, ids binary"
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -48,7 +48,9 @@ def _queues(ranks):
                 for name, size in zip(names, n.tolist(), strict=True):
                     before.append(sent[name])
                     sent[name] += size
-                ids = pa.ListArray.from_arrays(pa.array(at_end.astype(np.int32)), pa.array(ids))
+                kind = np.dtype("<u2" if len(worker_coder(ranks).bytes_of) <= 1 << 16 else "<u4")
+                buffers = [None, pa.py_buffer((at_end * kind.itemsize).astype(np.int32)), pa.py_buffer(ids.astype(kind))]
+                ids = pa.Array.from_buffers(pa.binary(), len(n), buffers)
                 parts = pa.array(np.full(len(n), part, np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [doc, queue, parts, pa.array(before, pa.int64()), pa.array(n), ids],
@@ -62,7 +64,8 @@ def _cut(length: int, per_shard: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("window", "queue", "from", "doc_id")]).combine_chunks()
         n = table["n"].to_numpy()
-        ids = table["ids"].combine_chunks().flatten().to_numpy().astype("<u4")
+        raw = b"".join(table["ids"].to_pylist())
+        ids = np.frombuffer(raw, f"<u{len(raw) // n.sum()}").astype("<u4")
         begin = np.concatenate([[0], np.cumsum(n)])
         cuts = np.union1d(begin, np.arange(0, begin[-1], length))
         start, size = cuts[:-1], np.diff(cuts)
@@ -124,6 +127,9 @@ def pack(
         .join(whole.select("queue", (share * (length * window_sequences)).alias("quantum")), "queue")
         .select("queue", "part", "earlier", "quantum")
     )
+    # As a written table its size is known in advance, so the tokens are not shuffled in vain for the join.
+    offsets.write.parquet(f"{path}-offsets")
+    offsets = spark.read.parquet(f"{path}-offsets")
 
     start = F.col("earlier") + F.col("before")
     window = F.ceil((start + F.col("n")) / F.col("quantum")) - 1
