@@ -128,30 +128,56 @@ def shingles(text):
     return {(s, i) for s, n in counts.items() for i in range(n)}
 
 
+def similar_groups(texts):
+    """The smallest index each text is linked to, by comparing all with all."""
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+
+    def top(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            same = len(one & other) >= 0.8 * len(one | other) if one and other else (texts[a] or "") == (texts[b] or "")
+            if same:
+                low, high = sorted((top(a), top(b)))
+                group[high] = low
+    return [top(i) for i in range(len(texts))]
+
+
+def edited(text, changes, rng):
+    words = text.split()
+    for _ in range(changes):
+        words[rng.randrange(len(words))] = f"new{rng.random()}"
+    return " ".join(words)
+
+
 def test_near_copies_match_brute_force(spark):
     rng = random.Random(5)
     base = [prose(i, [f"w{k}" for k in range(500)], 120) for i in range(12)]
-    texts = list(base)
-    for b in base:
-        for changes in (0, 1, 2, 4, 8):
-            words = b.split()
-            for _ in range(changes):
-                words[rng.randrange(len(words))] = f"new{rng.random()}"
-            texts.append(" ".join(words))
+    texts = base + [edited(b, changes, rng) for b in base for changes in (0, 1, 2, 4, 8)]
     texts += [None, "", "...", "one two", "One  two!"]
-    sets = [shingles(t) for t in texts]
-    group = list(range(len(texts)))
-    for _ in texts:
-        for a in range(len(texts)):
-            for b in range(a):
-                same = len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) if sets[a] and sets[b] else (texts[a] or "") == (texts[b] or "")
-                if same:
-                    group[a] = group[b] = min(group[a], group[b])
     found = {r.doc_id: r for r in minhash.near_duplicates(docs(spark, texts)).collect()}
-    assert [found[i].group_id for i in range(len(texts))] == group
+    assert [found[i].group_id for i in range(len(texts))] == similar_groups(texts)
     assert all(r.kept == (r.doc_id == r.group_id) for r in found.values())
 
 
+def test_near_copies_that_only_link_to_few_of_a_large_group(spark):
+    rng = random.Random(6)
+    base = prose(1, [f"w{k}" for k in range(500)], 150)
+    texts = [edited(base, 5, rng) for _ in range(150)]
+    texts = [edited(texts[0], 8, rng), *texts, edited(texts[1], 8, rng)]  # seldom similar to the ends of a band
+    texts[1:1] = [edited(t, 3, rng) for t in texts[1:100:3]]
+    found = {r.doc_id: r.group_id for r in minhash.near_duplicates(docs(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == similar_groups(texts)
+
+
+def test_near_copies_of_no_documents(spark):
+    assert minhash.near_duplicates(docs(spark, [])).count() == 0
+
+
 def test_signatures_estimate_similarity():
     regions = np.random.default_rng(0).integers(0, 2**63, 600).astype(np.uint64)
     a, b = minhash.signature(regions[:400], 4000), minhash.signature(regions[100:], 4000)
