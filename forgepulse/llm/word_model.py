@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,15 +160,17 @@ def _sums(shared):
     of the counted sequences, or if there are weights, how often the model expects
     them to."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((1 << BITS, CLASSES))
         for rows in batches:
-            context, at = np.unique(rows["context"], return_inverse=True)
-            n = np.bincount(at * CLASSES + rows["class"].to_numpy(), rows["n"], len(context) * CLASSES).reshape(-1, CLASSES)
+            context = rows["context"].to_numpy()
+            at = np.repeat(np.arange(len(context)), np.diff(rows["classes"].offsets.to_numpy()))
+            cell = at * CLASSES + rows["classes"].flatten().to_numpy()
+            n = np.bincount(cell, rows["counts"].flatten().to_numpy(), len(context) * CLASSES).reshape(-1, CLASSES)
             if shared.value is not None:
                 n = np.exp(log_probabilities(shared.value, context)) * n.sum(1, keepdims=True)
             total += _by_feature(context, n)
-        yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
+        yield pa.RecordBatch.from_pydict({"total": [total.astype(np.float32).tobytes()]})
 
     return run
 
@@ -178,13 +179,14 @@ def _train(sequences: DataFrame) -> np.ndarray:
     """Weights by gradient ascent: the gradient is what was seen less what the model
     expects, and each step is scaled by the feature's counts.
 
-    There are at most ``CLASSES`` ** 4 different sequences, so both their table and
-    the number of tasks that report sums are bounded.
+    ``sequences`` has one row per context with the classes that follow it and their
+    counts. There are at most ``CLASSES`` ** 3 contexts, so both the table and the
+    number of tasks that report sums are bounded.
     """
 
     def summed(weights: np.ndarray | None) -> np.ndarray:
         shared = sequences.sparkSession.sparkContext.broadcast(weights)
-        rows = sequences.mapInPandas(_sums(shared), "total binary").collect()
+        rows = sequences.mapInArrow(_sums(shared), "total binary").collect()
         shared.destroy()
         return sum((np.frombuffer(r.total, np.float32).astype(float) for r in rows), np.zeros(CLASSES << BITS)).reshape(-1, CLASSES)
 
@@ -244,6 +246,7 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     shared = spark.sparkContext.broadcast(vocabulary)
     sequences = learn.mapInArrow(_sequences(shared), "context bigint, class bigint, n bigint")
     sequences = sequences.groupBy("context", "class").agg(F.sum("n").alias("n")).repartition(TASKS, "context")
+    sequences = sequences.groupBy("context").agg(F.collect_list("class").alias("classes"), F.collect_list("n").alias("counts"))
     weights = _train(written(sequences, "sequences"))
 
     shared = spark.sparkContext.broadcast((vocabulary, weights))
