@@ -37,6 +37,19 @@ INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd labe
 RAW = set("script style template noscript iframe textarea title svg math object".split())
 ASIDE = set("head nav footer aside form menu button select dialog".split())
 WHOLE = {"html", "body", "main"}
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+PLAIN = set("script style noscript iframe textarea title".split())  # hold no elements
+IN_HEAD = set("html head base link meta title noscript style script template".split())
+SCOPE = set("table td th caption object template button".split())
+TABLE, CELLS, PARTS = {"table", "template"}, {"td", "th"}, set("thead tbody tfoot caption colgroup".split())
+TABULAR = TABLE | CELLS | PARTS | {"tr"}
+HEADINGS, ENTRY = set("h1 h2 h3 h4 h5 h6".split()), {"dd", "dt"}
+BLOCKS = HEADINGS | ENTRY | set(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form header hgroup hr li main "
+    "menu nav ol p pre search section summary table ul".split()
+)
+NESTING = INLINE | BLOCKS  # a slash at the end of their tags means nothing
+DEPTH = 512  # elements inside one another; deeper ones stand side by side
 #: Words in a class, id or role that name something other than the article.
 OTHER = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -55,19 +68,101 @@ class Lines:
     article: list[int]
 
 
-def _closing(tags: list[re.Match], i: int) -> int:
-    """The tag that closes element ``i``. An element left open ends at the next
-    border of an article, or with the page."""
-    name, depth, border = tags[i]["name"].lower(), 0, len(tags)
-    for j in range(i, len(tags)):
-        other = (tags[j]["name"] or "").lower()
-        if other == name:
-            depth += -1 if tags[j]["end"] else 1
-            if not depth:
-                return j
-        elif border == len(tags) and other in ("article", "main"):
-            border = j
-    return border - 1
+def _rules() -> dict[str, tuple[set[str], set[str]]]:
+    """For each start tag that ends open elements: which ones, and the elements
+    beyond which none is ended."""
+    rules = {name: ({"p"}, SCOPE) for name in BLOCKS}
+    around_items = (BLOCKS | SCOPE) - {"address", "div", "p", "li", "dd", "dt"}
+    rules |= {"li": ({"li", "p"}, around_items), "dd": (ENTRY | {"p"}, around_items), "dt": (ENTRY | {"p"}, around_items)}
+    rules |= {name: (HEADINGS | {"p"}, (BLOCKS | SCOPE) - HEADINGS - {"p"}) for name in HEADINGS}
+    rules |= {"td": (CELLS, TABLE), "th": (CELLS, TABLE), "tr": (CELLS | {"tr", "caption", "colgroup"}, TABLE)}
+    rules |= {name: (CELLS | PARTS | {"tr"}, TABLE) for name in PARTS}
+    rules |= {"option": ({"option"}, {"select", "datalist", "optgroup"}), "optgroup": ({"option", "optgroup"}, {"select"})}
+    return rules | {"a": ({"a"}, SCOPE), "button": ({"button"}, SCOPE - {"button"})}
+
+
+ENDS = _rules()
+
+
+def _ends(html: str, tags: list[re.Match]) -> dict[int, tuple[int, int]]:
+    """For each start tag, the first tag after its element and where the text goes
+    on. Elements end where HTML ends them: void ones at once, others at their end
+    tag, at a start tag that cannot stand inside, or with their parent. One that
+    only its parent ends does not reach into an article."""
+    out: dict[int, tuple[int, int]] = {}
+    open_: list[list] = []  # name, start tag, first article inside
+    endless: set[str] = set()
+
+    def close(k: int, at: tuple[int, int], own: bool = False) -> None:
+        """Ends the open elements from ``k`` on; ``own``: ``k`` by its end tag."""
+        inner = (at[0] - 1, tags[at[0] - 1].start()) if own else at
+        for n, (_, i, article) in enumerate(open_[k:]):
+            out[i] = at if own and not n else (article, tags[article].start()) if article else inner
+        del open_[k:]
+
+    j = 0
+    while j < len(tags):
+        tag = tags[j]
+        name = (tag["name"] or "").lower()
+        here = (j, tag.start())
+        if open_ and open_[-1][0] == "head":
+            before = tags[j - 1].end()
+            if html[before : tag.start()].strip():
+                close(len(open_) - 1, (j, before))
+        j += 1
+        if not name:
+            continue
+        if tag["end"]:
+            stop = set() if name in ("article", "main", "body", "html") else TABLE if name in TABULAR else SCOPE
+            for k in range(len(open_) - 1, -1, -1):
+                if open_[k][0] == name:
+                    if name in INLINE:  # blocks begun inside go on
+                        out[open_.pop(k)[1]] = (j, tag.end())
+                    else:
+                        close(k, (j, tag.end()), own=True)
+                    break
+                if open_[k][0] in stop:
+                    break
+            continue
+        if name not in IN_HEAD:
+            for k in range(min(2, len(open_))):
+                if open_[k][0] == "head":
+                    close(k, here)
+                    break
+        if name in ENDS:
+            ended, stop = ENDS[name]
+            first = None
+            for k in range(len(open_) - 1, -1, -1):
+                if open_[k][0] in ended:
+                    first = k
+                elif open_[k][0] in stop:
+                    break
+            if first is not None:
+                close(first, here)
+        alone = name in VOID or (tag["rest"].endswith("/") and name not in NESTING)
+        if alone or (name == "head" and any(x[0] != "html" for x in open_)):
+            out[j - 1] = (j, tag.end())
+            continue
+        if name in PLAIN:
+            k = None if name in endless else next((k for k in range(j, len(tags)) if tags[k]["end"] and tags[k]["name"].lower() == name), None)
+            if k is None:
+                endless.add(name)
+                k = next((k for k in range(j, len(tags)) if (tags[k]["name"] or "").lower() in ("head", "body", "article", "main")), len(tags))
+                out[j - 1] = (k, tags[k].start() if k < len(tags) else len(html))
+            else:
+                out[j - 1] = (k + 1, tags[k].end())
+            j = out[j - 1][0]
+            continue
+        if name in ("article", "main"):
+            for x in open_:
+                x[2] = x[2] or j - 1
+        if len(open_) == DEPTH:
+            close(DEPTH - 1, here)
+        open_.append([name, j - 1, 0])
+    if open_ and open_[-1][0] == "head" and html[tags[-1].end() :].strip():
+        close(len(open_) - 1, (len(tags), tags[-1].end()))
+    close(0, (len(tags), len(html)))
+    return out
 
 
 def _skipped(tag: re.Match, in_article: bool) -> bool:
@@ -84,6 +179,7 @@ def page_lines(html: str, everything: bool = False) -> Lines:
     """Strips markup. ``everything`` keeps menus, forms and the like as lines."""
     out = Lines([], [], [])
     tags = list(TAG.finditer(html))
+    ends = _ends(html, tags)
     parts, link, links, articles, inside = [], False, 0, 0, [0]
     at = i = 0
 
@@ -111,11 +207,11 @@ def page_lines(html: str, everything: bool = False) -> Lines:
             name in RAW if everything else _skipped(tag, len(inside) > 1)
         ):
             flush()
-            i = _closing(tags, i)
-            at = max(at, tags[i].end())
+            i, at = ends[i]
             out.text += [""] * WINDOW
             out.weight += [0] * WINDOW
             out.article += [inside[-1]] * WINDOW
+            continue
         elif name == "a":
             link = not tag["end"]
         elif name == "br":

@@ -90,6 +90,20 @@ def test_main_text_of_pages(page):
     assert html_text.main_text(page) == "\n".join(["Hi & ho", *(prose(i, EN, 30) for i in range(3)), "End."])
 
 
+@pytest.mark.parametrize("page", [
+    "<article>{0}<img class=social>{1}</article>",
+    "<article>{0}<p class=notice>Please <b>log</b> in{1}</article>",
+    "<html><head><title>x</title><meta name=a><body><div>{0}{1}</div>",
+    "<head><title>x</title>{0}{1}",
+    "<article>{0}<ul><li class=ad>Buy</ul>{1}</article>",
+    "<div><div>{0}<span class=ad>Buy</div>{1}</div>",
+    "<article>{0}<table><tr><td class=ad>Buy<tr class=ad><td>Buy</table>{1}</article>",
+])
+def test_skipped_elements_without_end_tag(page):
+    parts = ARTICLE, ARTICLE.replace("</p>", "")
+    assert html_text.main_text(page.format(*parts)).split("\n") == [prose(i, EN, 30) for i in (0, 1, 2) * 2]
+
+
 def test_pages_without_text(spark):
     pages = docs(spark, [None, "", "<p", "<nav>x</nav>", "plain"])
     assert [r[0] for r in pages.orderBy("doc_id").select(html_text.extract_main_text("text")).collect()] == ["", "", "", "", "plain"]
