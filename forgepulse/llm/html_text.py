@@ -13,7 +13,9 @@ paragraphs stay.
 from __future__ import annotations
 
 import re
+from bisect import bisect, bisect_left
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
 import numpy as np
@@ -56,6 +58,12 @@ OTHER = set(
     "footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
     "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary search".split()
 )
+#: Words that may stand beside them in one name.
+PLACE = set(
+    "top bottom left right main side site global primary secondary mobile wrapper wrap container area section list box bar block panel "
+    "inner outer link links button buttons icon icons form item items media posts articles stories".split()
+)
+OWNER, TOP = set("post article entry page blog story".split()), {"header", "masthead", "banner"}
 
 
 @dataclass
@@ -165,14 +173,54 @@ def _ends(html: str, tags: list[re.Match]) -> dict[int, tuple[int, int]]:
     return out
 
 
-def _skipped(tag: re.Match, in_article: bool) -> bool:
+def _named_aside(tag: re.Match, in_article: bool) -> bool:
     name = tag["name"].lower()
-    if name in RAW or name in ASIDE or (name == "header" and not in_article):
-        return True
-    if name in WHOLE or "=" not in tag["rest"]:
-        return False
-    words = " ".join(LABEL.findall(tag["rest"])).lower()
-    return not OTHER.isdisjoint(re.split(r"[^a-z]+", words))
+    return name in RAW or name in ASIDE or (name == "header" and not in_article)
+
+
+@lru_cache(maxsize=1 << 14)
+def _names_other(label: str) -> bool:
+    """Whether a class, id or role as a whole names something other than the
+    article: ``site-footer`` does, ``has-comments`` and ``entry-header`` do not."""
+    words = {w for w in re.split(r"[^a-z]+", label) if len(w) > 1}
+    other = words & OTHER
+    return bool(other) and words <= OTHER | PLACE | OWNER and not (other <= TOP and words & OWNER)
+
+
+def _labelled_asides(html: str, tags: list[re.Match], ends: dict[int, tuple[int, int]]) -> set[int]:
+    """The start tags of elements whose label says that they hold no article and
+    whose content agrees: neither most of the page's text outside links, nor an
+    article longer than all text outside such elements."""
+    before, labelled, articles = [0] * (len(tags) + 1), [], []
+    total, link, at, i = 0, False, 0, 0
+    while i < len(tags):
+        tag = tags[i]
+        total += 0 if link else len(html[at : tag.start()].strip())
+        before[i] = total
+        at, name = tag.end(), (tag["name"] or "").lower()
+        i += 1
+        if name == "a":
+            link = not tag["end"]
+        if not name or tag["end"] or tag["rest"].endswith("/"):
+            continue
+        if _named_aside(tag, True):
+            i, at = ends[i - 1]
+        elif name in WHOLE or name == "article":
+            articles.append(i - 1)
+        elif "=" in tag["rest"] and any(_names_other(x) for v in LABEL.findall(tag["rest"]) for x in v.strip("\"'").lower().split()):
+            labelled.append(i - 1)
+    before[-1] = total + len(html[at:].strip())
+
+    def text(i: int) -> int:
+        after, at = ends[i]
+        return before[after - (tags[after - 1].end() == at)] - before[i]
+
+    plain, last = before[-1], 0
+    for i in labelled:
+        if i >= last:
+            plain, last = plain - text(i), ends[i][0]
+    long = [i for i in articles if i in ends and text(i) > plain]
+    return {i for i in labelled if 2 * text(i) <= before[-1] and bisect(long, i) == bisect_left(long, ends[i][0])}
 
 
 def page_lines(html: str, everything: bool = False) -> Lines:
@@ -180,6 +228,7 @@ def page_lines(html: str, everything: bool = False) -> Lines:
     out = Lines([], [], [])
     tags = list(TAG.finditer(html))
     ends = _ends(html, tags)
+    labelled = set() if everything else _labelled_asides(html, tags, ends)
     parts, link, links, articles, inside = [], False, 0, 0, [0]
     at = i = 0
 
@@ -204,7 +253,7 @@ def page_lines(html: str, everything: bool = False) -> Lines:
         at = tag.end()
         name = (tag["name"] or "").lower()
         if name and not tag["end"] and not tag["rest"].endswith("/") and (
-            name in RAW if everything else _skipped(tag, len(inside) > 1)
+            name in RAW if everything else i in labelled or _named_aside(tag, len(inside) > 1)
         ):
             flush()
             i, at = ends[i]

@@ -104,6 +104,24 @@ def test_skipped_elements_without_end_tag(page):
     assert html_text.main_text(page.format(*parts)).split("\n") == [prose(i, EN, 30) for i in (0, 1, 2) * 2]
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='post has-comments'>{}</article>",
+    "<article class='comments'>{}</article>",
+    "<div class='content with-sidebar'>{}</div>",
+    "<div class=sidebar><div class=widget>{}</div></div>",
+    "<div class=sidebar><article>{}</article></div><div class=comments><p>" + prose(7, EN, 200) + "</div>",
+])
+def test_labels_alone_do_not_drop_the_article(page):
+    header = "<header class=entry-header><h1>Title</h1></header>" if "<article" in page else "<h1>Title</h1>"
+    assert html_text.main_text(page.format(header + ARTICLE)).split("\n") == ["Title", *(prose(i, EN, 30) for i in range(3))]
+
+
+@pytest.mark.parametrize("label", ["comments", "post-comments", "site-footer", "related-posts"])
+def test_labelled_asides_are_dropped(label):
+    page = f"<div>{ARTICLE}<div class='x {label}'><article><p>{prose(7, EN, 40)}</article></div></div>"
+    assert html_text.main_text(page).split("\n") == [prose(i, EN, 30) for i in range(3)]
+
+
 def test_pages_without_text(spark):
     pages = docs(spark, [None, "", "<p", "<nav>x</nav>", "plain"])
     assert [r[0] for r in pages.orderBy("doc_id").select(html_text.extract_main_text("text")).collect()] == ["", "", "", "", "plain"]
