@@ -6,7 +6,12 @@ own, all others are grouped by their first letters, so a class follows from the
 word alone. Classes are predicted by a maximum-entropy model whose features are
 hashed n-grams and skip-grams of the preceding classes.
 
-The corpus is counted once for words and once for class sequences. The model is
+Within a class the words are the leaves of a binary tree, frequent ones near its
+root. At each fork a maximum-entropy model chooses the side, from how often the
+words on each side occur and from hashed n-grams and skip-grams of the preceding
+words. So the probabilities of a class's words sum to one without a sum over all.
+
+The corpus is counted for words, class sequences and word sequences. The models are
 then trained on those counts: in each update every task sums the gradient over
 its part of them. Scores are computed in batches. Words outside the bounded table
 of frequent ones are looked up in the full counts by a join.
@@ -14,7 +19,9 @@ of frequent ones are looked up in the full counts by a join.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +39,11 @@ UPDATES = 20
 TASKS = 6  # that share each update
 SLICE_TEXTS = 1000
 END = np.uint64(1)
+ID_BITS = 18  # a word's number in a counted sequence
+LEAST_CELLS, MOST_CELLS = 16, 22  # bits of the weights of word features, which grow with the counted sequences
+FORK_UPDATES = 4
+PRIOR = 1.0  # pulls the weights of seldom seen features to 0
+BLOCK = 1 << 16  # weights summed together
 #: Which of the three preceding classes (nearest first) each feature looks at.
 TEMPLATES = ((), (0,), (1,), (2,), (0, 1), (0, 2))
 
@@ -55,6 +67,58 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(prefix[at]), pa.array(n)], names=["word", "prefix", "n"])
 
 
+@dataclass
+class Forks:
+    """The way to each leaf: the forks passed, the side taken (1 or -1) and how
+    much the words' counts alone speak for that side."""
+
+    at: np.ndarray
+    fork: np.ndarray
+    side: np.ndarray
+    prior: np.ndarray
+
+    def cells(self, grams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """For each fork on the way to the last word of each sequence: the sequence,
+        the place in this table, and the features' weights to use."""
+        leaf = grams & ((1 << ID_BITS) - 1)
+        steps = self.at[leaf + 1] - self.at[leaf]
+        row = np.repeat(np.arange(len(grams)), steps)
+        place = np.arange(len(row)) + np.repeat(self.at[leaf] - np.cumsum(steps) + steps, steps)
+        fork = self.fork[place].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        before = (grams >> ID_BITS).astype(np.uint64)
+        one, two = before & np.uint64((1 << ID_BITS) - 1), before >> np.uint64(ID_BITS)
+        features = one + np.uint64(1 << 40), two + np.uint64(2 << 40), before + np.uint64(3 << 40)
+        spread = np.uint64(0xD6E8FEB86659FD93)
+        return row, place, [(((mix(f)[row] ^ fork) * spread) >> np.uint64(64 - bits)).astype(np.int64) for f in features]
+
+
+def plant(mass: np.ndarray, classes: np.ndarray) -> Forks:
+    """A Huffman tree for each class over its leaves' masses."""
+    n = len(mass)
+    up, side, total = np.full(2 * n, -1), np.zeros(2 * n, np.int8), np.append(mass, np.zeros(n))
+    new = n
+    order = np.argsort(classes, kind="stable")
+    for leaves in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
+        heap = [(m, i) for m, i in zip(mass[leaves].tolist(), leaves.tolist(), strict=True)]
+        heapq.heapify(heap)
+        while len(heap) > 1:
+            (a, left), (b, right) = heapq.heappop(heap), heapq.heappop(heap)
+            up[left] = up[right] = new
+            side[left], side[right], total[new] = 1, -1, a + b
+            heapq.heappush(heap, (a + b, new))
+            new += 1
+    ways, node, leaf = [], np.arange(n), np.arange(n)
+    while len(node):
+        on = up[node] >= 0
+        node, leaf = node[on], leaf[on]
+        ways.append((leaf, up[node] - n, side[node], np.log(total[node] / (total[up[node]] - total[node]))))
+        node = up[node]
+    leaf, fork, taken, prior = (np.concatenate(x) for x in zip(*ways, strict=True))
+    order = np.argsort(leaf, kind="stable")
+    at = np.searchsorted(leaf[order], np.arange(n + 1))
+    return Forks(at, fork[order], taken[order], prior[order].astype(np.float32))
+
+
 @dataclass
 class Vocabulary:
     """Counts of frequent words, the classes, and what a word's share in its class
@@ -65,6 +129,7 @@ class Vocabulary:
     single: np.ndarray
     of_prefix: np.ndarray
     size: np.ndarray
+    forks: Forks | None = None
 
     def classes(self, words: np.ndarray, prefix: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.single, words), len(self.single) - 1)
@@ -75,6 +140,22 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[at] == words, self.counts[at], 0)
 
+    def grams(self, words: np.ndarray, classes: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Each word with the two before it as one number; before a text there are
+        ends. A word outside the table is hashed where it comes before others; as the
+        last word it is the leaf that such words of its class share."""
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        frequent = self.words[at] == words
+        rest = (1 << ID_BITS) - FREQUENT - 1
+        context = np.where(frequent, at, FREQUENT + 1 + (words % np.uint64(rest)).astype(np.int64))
+        code = np.where(frequent, at, len(self.words) + classes)
+        place = np.arange(len(words)) - np.repeat(begin[:-1], np.diff(begin))
+        for back in (1, 2):
+            before = np.full(len(words), np.searchsorted(self.words, END))
+            before[back:] = context[:-back]
+            code += np.where(place >= back, before, np.searchsorted(self.words, END)) << (ID_BITS * back)
+        return code
+
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     """Everything gathered here is bounded: prefixes by their two bytes, words by
@@ -99,7 +180,14 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     size = np.bincount(target, groups["n"] + 0.5 * groups["words"], CLASSES) + 0.5
     found = alone.set_index("word")["n"].reindex(single).fillna(0).to_numpy()
     size[: len(single)] = found + 0.5
-    return Vocabulary(top["word"].to_numpy(), top["n"].to_numpy(), single, of_prefix, size)
+    out = Vocabulary(top["word"].to_numpy(), top["n"].to_numpy(), single, of_prefix, size)
+    if not len(top):
+        return out
+    classes, mass = out.classes(out.words, top["prefix"].to_numpy()), out.counts + 0.5
+    others = np.maximum(size - np.bincount(classes, mass, CLASSES), 0.5)
+    alone = np.arange(CLASSES) < SINGLE  # one word has no fork
+    out.forks = plant(np.append(mass, others), np.append(classes, np.where(alone, CLASSES + np.arange(CLASSES), np.arange(CLASSES))))
+    return out
 
 
 def _contexts(classes: np.ndarray, begin: np.ndarray, end: int) -> np.ndarray:
@@ -197,9 +285,95 @@ def _train(sequences: DataFrame) -> np.ndarray:
     return weights
 
 
+def _word_sequences(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary: Vocabulary = shared.value
+        for batch in batches:
+            for words, prefix, begin in text_tokens(batch["text"]):
+                classes = vocabulary.classes(words, prefix)
+                gram, n = np.unique(vocabulary.grams(words, classes, begin)[classes >= SINGLE], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], names=["gram", "n"])
+
+    return run
+
+
+def gains(forks: Forks, weights: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """By how much the words before it raise the natural logarithm of the last
+    word's probability in its class, for each sequence."""
+    row, place, cells = forks.cells(grams, len(weights).bit_length() - 1)
+    prior = forks.prior[place]
+    now = prior + forks.side[place] * sum(weights[c] for c in cells)
+    return np.bincount(row, np.log1p(np.exp(-prior)) - np.log1p(np.exp(-now)), len(grams))
+
+
+def _fork_sums(shared):
+    """The gradient and curvature of every weight over a task's sequences."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forks, weights = shared.value
+        slope, bend = np.zeros(len(weights)), np.zeros(len(weights))
+        for batch in batches:
+            grams, n = (c.to_numpy() for c in batch.columns)
+            row, place, cells = forks.cells(grams, len(weights).bit_length() - 1)
+            side = forks.side[place]
+            miss = 1 / (1 + np.exp(forks.prior[place] + side * sum(weights[c] for c in cells)))
+            up, curve = n[row] * side * miss, n[row] * miss * (1 - miss)
+            for c in cells:
+                np.add.at(slope, c, up)
+                np.add.at(bend, c, curve)
+        for k in range(0, len(weights), BLOCK):
+            parts = [pa.array([x[k : k + BLOCK].astype(np.float32).tobytes()], pa.binary()) for x in (slope, bend)]
+            yield pa.RecordBatch.from_arrays([pa.array([k]), *parts], names=["block", "slope", "bend"])
+
+    return run
+
+
+def _step(shared):
+    """One damped Newton step for a block of weights."""
+
+    def run(table: pa.Table) -> pa.Table:
+        slope, bend = (sum(np.frombuffer(x.as_py(), np.float32).astype(float) for x in table[c]) for c in ("slope", "bend"))
+        k = table["block"][0].as_py()
+        old = shared.value[1][k : k + BLOCK]
+        new = old + (slope - PRIOR * old) / (bend + PRIOR) / 3  # three features share each step
+        return pa.table({"block": [k], "weights": pa.array([new.astype(np.float32).tobytes()], pa.binary())})
+
+    return run
+
+
+@contextmanager
+def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of queries begun inside are removed by Spark as each ends, so
+    repeated updates do not pile them up."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _train_forks(grams: DataFrame, forks: Forks | None) -> np.ndarray:
+    """Weights of the word features by damped Newton steps over all counted word
+    sequences."""
+    spark = grams.sparkSession
+    bits = min(MOST_CELLS, max(LEAST_CELLS, grams.count().bit_length()))
+    weights = np.zeros(1 << bits, np.float32)
+    grams = grams.coalesce(spark.sparkContext.defaultParallelism)
+    shape = "block bigint, slope binary, bend binary"
+    for _ in range(FORK_UPDATES if forks else 0):
+        shared = spark.sparkContext.broadcast((forks, weights))
+        sums = grams.mapInArrow(_fork_sums(shared), shape)
+        for r in sums.groupBy("block").applyInArrow(_step(shared), "block bigint, weights binary").collect():
+            weights[r.block : r.block + BLOCK] = np.frombuffer(r.weights, np.float32)
+        shared.destroy()
+    return weights
+
+
 def _scores(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, weights = shared.value
+        vocabulary, weights, fork_weights = shared.value
         end = int(np.searchsorted(vocabulary.single, END))
         for batch in batches:
             done = 0
@@ -208,6 +382,11 @@ def _scores(shared):
                 context, at = np.unique(_contexts(classes, begin, end), return_inverse=True)
                 model = np.concatenate([log_probabilities(weights, context[k : k + 8192]) for k in range(0, len(context), 8192)])
                 model = model[at, classes] / np.log(10) - np.log10(vocabulary.size)[classes]
+                if vocabulary.forks:
+                    inner = np.flatnonzero(classes >= SINGLE)
+                    grams = vocabulary.grams(words, classes, begin)[inner]
+                    for k in range(0, len(inner), 1 << 16):
+                        model[inner[k : k + (1 << 16)]] += gains(vocabulary.forks, fork_weights, grams[k : k + (1 << 16)]) / np.log(10)
                 n = vocabulary.known(words)
                 share = np.where(n > 0, np.log10(n + 0.5), 0)
                 rare = np.flatnonzero(n == 0)
@@ -248,8 +427,11 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     sequences = sequences.groupBy("context", "class").agg(F.sum("n").alias("n")).repartition(TASKS, "context")
     sequences = sequences.groupBy("context").agg(F.collect_list("class").alias("classes"), F.collect_list("n").alias("counts"))
     weights = _train(written(sequences, "sequences"))
+    with _brief_shuffles(spark):
+        grams = learn.mapInArrow(_word_sequences(shared), "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+        fork_weights = _train_forks(written(grams, "grams"), vocabulary.forks)
 
-    shared = spark.sparkContext.broadcast((vocabulary, weights))
+    shared = spark.sparkContext.broadcast((vocabulary, weights, fork_weights))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     scored = written(texts.mapInArrow(_scores(shared), f"id {kind}, n_tokens bigint, known bigint, share double, model double, rare array<bigint>"), "scored")

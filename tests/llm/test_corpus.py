@@ -237,6 +237,27 @@ def test_class_probabilities_sum_to_one():
     assert np.exp(word_model.log_probabilities(weights, np.arange(50))).sum(1) == pytest.approx(1)
 
 
+def test_word_probabilities_sum_to_one_in_each_class():
+    forks = word_model.plant(np.arange(1.0, 41), np.arange(40) % 3)
+    weights = np.random.default_rng(0).normal(size=1 << 16)
+    before = (5 << 2 * word_model.ID_BITS) + (7 << word_model.ID_BITS)
+    gained = np.exp(word_model.gains(forks, weights, before + np.arange(40)))
+    for c in range(3):
+        mass = np.arange(1.0, 41)[c::3]
+        assert (mass / mass.sum() * gained[c::3]).sum() == pytest.approx(1)
+
+
+def test_word_scores_depend_on_the_words_before(spark):
+    rng = random.Random(2)
+    nouns = [f"wa{k}" for k in range(60)]  # all of one class
+    learn = [" ".join(x for k in rng.choices(range(30), k=40) for x in (nouns[k], nouns[k + 30])) for _ in range(100)]
+    right = " ".join(f"{nouns[k]} {nouns[k + 30]}" for k in range(20, 30))
+    swapped = " ".join(f"{nouns[k]} {nouns[79 - k]}" for k in range(20, 30))
+    found = {r.doc_id: r for r in word_model.score_texts(docs(spark, [right, swapped]), docs(spark, learn)).collect()}
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    assert found[0].score > found[1].score + 5
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "LIST_SIZE", 20)
     monkeypatch.setattr(vectors, "BLOCK", 15)
