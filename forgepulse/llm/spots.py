@@ -5,16 +5,20 @@ text, but hardly in menus. Each anchor starts a chain of the content words up
 to the third next anchor, and the hashed chains of a text are its signature set.
 Two texts are as alike as the Jaccard similarity of their sets, which cannot
 exceed the ratio of the sets' sizes, so sets of too different sizes are never
-compared. Everything is a built-in column expression.
+compared. All similar pairs of a corpus are found through their rare chains.
+Everything is a built-in column expression.
 """
 
 from __future__ import annotations
 
 from itertools import groupby
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forgepulse.sources.shared import fresh_dir
+
 #: Frequent function words of English, German, French and Spanish.
 COMMON = (
     "a al all an and are as at au aux avec be but by con dans das de del dem den der des die du ein eine el en er es est et for from "
@@ -24,6 +28,7 @@ COMMON = (
 CHAIN = 3  # stretches between anchors in a chain
 NEIGHBOURHOOD = 2000  # documents per group when each is paired with the next
 MOST_GROUPS = 100_000
+HOT = 1000  # sets that share a chain and are compared in one place
 
 
 def _anchors() -> str:
@@ -50,7 +55,53 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     them below ``least`` are not compared and give 0."""
     small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     common = F.size(F.array_intersect(a, b))
-    return F.when(small < least * large, 0.0).otherwise(common / (F.size(a) + F.size(b) - common))
+    return F.when(small / large < least, 0.0).otherwise(common / (F.size(a) + F.size(b) - common))
+
+
+def similar_pairs(docs: DataFrame, key: str, signature: str, least: float = 0.8) -> DataFrame:
+    """All pairs of documents whose signature sets are at least ``least`` alike
+    (above 0, at most 1): ``a``, ``b`` and ``likeness``.
+
+    Documents with equal sets are merged first: each is paired with the one of the
+    smallest key, which alone is paired with others. Keys must not repeat.
+
+    Two sets that are alike share one of their rarest chains, so only these are
+    joined, and only between neighbouring ranges of set sizes. Sets that share a
+    frequent chain are spread over several places.
+    """
+    path = fresh_dir(docs.sparkSession, "spots")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return docs.sparkSession.read.parquet(f"{path}/{name}")
+
+    every = docs.select(F.col(key).alias("id"), F.col(signature).alias("chains"))
+    sets = written(every.groupBy("chains").agg(F.min("id").alias("id")), "sets")
+    copies = every.withColumnRenamed("id", "b").join(sets.withColumnRenamed("id", "a"), "chains").where("a != b").select("a", "b", F.lit(1.0).alias("likeness"))
+
+    places = sets.select("id", F.size("chains").alias("n"), F.explode("chains").alias("chain"))
+    often = places.groupBy("chain").agg(F.count("*").alias("often"))
+    ranked = places.join(often, "chain").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("often", "chain"))).alias("order"))
+    needed = F.col("n") - F.ceil(F.col("n") * least - 1e-9).cast("int") + 1
+    sizes = F.floor(F.log(F.col("n").cast("double")) / (1e-6 - log(least))).alias("sizes")
+    rare = ranked.select("id", "n", sizes, F.explode(F.slice("order", F.lit(1), needed)).alias("place")).where("place.often > 1")
+    rare = written(rare.select("id", "n", "sizes", "place.chain"), "rare")
+
+    hot = rare.groupBy("chain", "sizes").agg(F.ceil(F.count("*") / HOT).alias("spread")).where("spread > 1")
+
+    def spread(df: DataFrame) -> DataFrame:
+        return df.join(hot, ["chain", "sizes"], "left").withColumn("spread", F.coalesce("spread", F.lit(1)))
+
+    larger = spread(rare).select("chain", "sizes", F.pmod(F.xxhash64("id"), "spread").alias("part"), F.col("id").alias("b"), F.col("n").alias("n_b"))
+    smaller = spread(rare.withColumn("sizes", F.explode(F.array("sizes", F.col("sizes") + 1))))
+    smaller = smaller.select("chain", "sizes", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("spread") - 1)).alias("part"), F.col("id").alias("a"), F.col("n").alias("n_a"))
+    ordered = (F.struct("n_a", "a") < F.struct("n_b", "b")) & (F.col("n_a") / F.col("n_b") >= least)
+    met = larger.join(smaller, ["chain", "sizes", "part"]).where(ordered).select("a", "b").distinct()
+
+    one, other = (sets.select(F.col("id").alias(c), F.col("chains").alias(f"chains_{c}")) for c in "ab")
+    found = met.join(one, "a").join(other, "b").withColumn("likeness", likeness(F.col("chains_a"), F.col("chains_b"), least))
+    pairs = found.where(F.col("likeness") >= least).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "likeness")
+    return pairs.unionByName(copies)
 
 
 def fingerprint(signature: Column) -> Column:

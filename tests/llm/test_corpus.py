@@ -290,6 +290,27 @@ def test_fingerprints_follow_the_text(spark):
     assert len(set(found[1].s) & set(found[9].s)) > 0.8 * len(found[1].s)
 
 
+@pytest.mark.parametrize("least", [0.3, 0.8, 1.0])
+def test_similar_pairs_match_brute_force(spark, monkeypatch, least):
+    monkeypatch.setattr(spots, "HOT", 7)
+    rng = random.Random(4)
+    sets = [sorted(rng.sample(range(60), rng.randrange(1, 25))) for _ in range(60)]
+    sets += [sorted({*s, *rng.sample(range(60, 90), k)} - {*s[:k]}) for s in sets for k in (0, 1, 2)]
+    sets += [list(range(k, 15 + k)) for k in range(5)] + [list(range(12)), list(range(15))]  # exactly 0.8 alike
+    rows = spark.createDataFrame(list(enumerate(sets)), "id int, chains array<int>")
+    first = {}
+    for i, s in enumerate(sets):
+        first.setdefault(tuple(s), i)
+    want = {(first[tuple(s)], i): 1.0 for i, s in enumerate(sets) if first[tuple(s)] != i}
+    for s, a in first.items():
+        for t, b in first.items():
+            like = len({*s} & {*t}) / len({*s} | {*t})
+            if a < b and like >= least:
+                want[a, b] = like
+    found = spots.similar_pairs(rows, "id", "chains", least).collect()
+    assert len(found) == len(want) and {(r.a, r.b): r.likeness for r in found} == pytest.approx(want)
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = "<title>A &amp; b</title><body><a href='/x?a=1&amp;b=2'>go</a><p>Text \xe9</p>"
     rows = [("urn:1", "http://a/", "2026-03-01T00:00:00Z", "HTTP/1.1 200 OK", page, "sha1:X"), ("urn:2", None, None, None, None, None)]
