@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # the true end of input; ``$`` would also accept a trailing newline.
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
+# How the type of a variant that holds a JSON integer is named.
+INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
 # Exactly YYYY-MM-DDTHH:MM:SSZ.
 UTC_SECOND_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
@@ -39,28 +42,33 @@ def stored_counter(text: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
 
 
-def unwrap_number(raw: Column | str) -> Column:
+def unwrap_number(value: Column | str, literal: Column | None = None) -> Column:
     """The plain text a wire counter carries, without validating it.
 
-    ``raw`` is the counter's JSON as captured by ``from_json`` into a string
-    field: an object keeps its JSON text, a number or boolean its literal, a
-    string its content. The wrapped forms ``{"$numberInt": s}`` and
-    ``{"$numberLong": s}`` give ``s``.
+    ``value`` is the counter as a variant, so its JSON type is known: the wrapped
+    forms ``{"$numberInt": s}`` and ``{"$numberLong": s}`` give ``s``, a string its
+    content, whatever that looks like. A variant does not keep how a number was
+    written (``7.0``); give the counter's JSON text as ``literal`` where
+    that matters.
     """
-    c = _col(raw)
+    v = _col(value)
     wrapped = F.coalesce(
-        F.get_json_object(c, "$['$numberInt']"),
-        F.get_json_object(c, "$['$numberLong']"),
+        F.try_variant_get(v, "$['$numberInt']", "string"),
+        F.try_variant_get(v, "$['$numberLong']", "string"),
     )
-    return F.when(c.startswith("{"), wrapped).otherwise(c)
+    plain = F.try_variant_get(v, "$", "string") if literal is None else literal
+    return F.when(F.schema_of_variant(v).startswith("OBJECT"), wrapped).when(F.schema_of_variant(v) != "VOID", plain)
 
 
-def wire_counter(raw: Column | str) -> Column:
-    """Wire counter to ``bigint``: unwrap, then read as a stored counter.
+def wire_counter(value: Column | str) -> Column:
+    """Wire counter, given as a variant, to ``bigint``: unwrap, then read as a
+    stored counter.
 
     Junk, fractions, booleans, null and absent values give NULL.
     """
-    return stored_counter(unwrap_number(raw))
+    kind = F.schema_of_variant(_col(value))
+    counts = kind.startswith("OBJECT") | kind.isin("STRING", *INTEGER_KINDS)
+    return stored_counter(F.when(counts, unwrap_number(value)))
 
 
 def utc_time(text: Column | str) -> Column:
@@ -85,15 +93,6 @@ def utc_day(text: Column | str) -> Column:
     return F.when(utc_time(c).isNotNull(), F.to_date(F.substring(c, 1, 10)))
 
 
-def utc_month(text: Column | str) -> Column:
-    """First day of the UTC month of a valid time text."""
-    c = _col(text)
-    return F.when(
-        utc_time(c).isNotNull(),
-        F.to_date(F.concat(F.substring(c, 1, 7), F.lit("-01"))),
-    )
-
-
 def utc_hour_start(ts: Column | str) -> Column:
     """A timestamp truncated to its UTC hour, independent of the session zone."""
     secs = F.unix_seconds(_col(ts))

@@ -82,25 +82,3 @@ def validate_messages(topics: Mapping[str, DataFrame]) -> DataFrame:
         "topic",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("messages", "malformed", "missing_key", "repeated")],
     )
-
-
-def quarantined(topics: Mapping[str, DataFrame]) -> DataFrame:
-    """Messages that ingest should not take, with topic and reason."""
-    parts = []
-    for topic, df in topics.items():
-        c = classify(df, topic)
-        parts.append(
-            c.where(F.col("reason").isNotNull()).select(
-                F.lit(topic).alias("topic"), "msg_partition", "msg_offset", "reason", "value"
-            )
-        )
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u
-
-
-def accepted(df: DataFrame, topic: str) -> DataFrame:
-    """The messages of one topic that pass validation, columns unchanged."""
-    body = strip_one_newline(payload_text(df))
-    return df.where(reject_reason(body, topic).isNull())

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forgepulse.functions import parsing as fn
 from forgepulse.operators import activity, parse, quality
-from forgepulse.sources import schemas, tables
+from forgepulse.sources import tables
 from forgepulse.sources.feed import page_health
 from forgepulse.sources.feed import scan_event_pages as _scan_pages
 
@@ -23,11 +24,12 @@ def decode_payload(spark: SparkSession, root: str) -> DataFrame:
 def unwrap_number(spark: SparkSession, root: str) -> DataFrame:
     """The star counter of each repository message, as the text it carries."""
     m = tables.messages(spark, root, "repos")
-    r = m.select(
-        "msg_partition", "msg_offset",
-        F.from_json(parse.payload_text(m), schemas.REPO_WIRE).alias("_r"),
-    )
-    return r.select("msg_partition", "msg_offset", fn.unwrap_number(F.col("_r.stargazers_count")).alias("stars_text"))
+    text = parse.payload_text(m)
+    # Read twice: as text for the way a number is written, as a variant for its type.
+    read = {k: parse.one_record(text, T.StructType([T.StructField("stargazers_count", t)])) for k, t in
+            (("_raw", T.StringType()), ("_typed", T.VariantType()))}
+    r = m.select("msg_partition", "msg_offset", *[c["stargazers_count"].alias(k) for k, c in read.items()])
+    return r.select("msg_partition", "msg_offset", fn.unwrap_number("_typed", F.col("_raw")).alias("stars_text"))
 
 
 def parse_records(spark: SparkSession, root: str) -> DataFrame:

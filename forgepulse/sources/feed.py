@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forgepulse.functions.parsing import utc_time
-
-_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+from forgepulse.functions.parsing import INTEGER_KINDS, utc_time
 
 
 def _text(e, path: str):
@@ -46,7 +44,7 @@ def feed_events(pages: DataFrame, body: str = "body") -> DataFrame:
         _text(e, "$.type").alias("type"),
         _text(e, "$.actor.login").alias("username"),
         _text(e, "$.repo.name").alias("repo"),
-        F.when(F.schema_of_variant(size).isin(*_INTEGER_KINDS), F.try_variant_get(size, "$", "bigint")).alias("size"),
+        F.when(F.schema_of_variant(size).isin(*INTEGER_KINDS), F.try_variant_get(size, "$", "bigint")).alias("size"),
         utc_time(_text(e, "$.created_at")).alias("created_at"),
     )
     return events.where(F.col("id").isNotNull())

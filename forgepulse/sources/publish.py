@@ -9,37 +9,90 @@ replaced on retry, so it is exactly-once.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse.operators.parse import payload_text
+from forgepulse.sources.shared import hadoop_fs
 from forgepulse.sources.topics import ANY_AGE, FileTopic, Transport
 from forgepulse.streaming.runtime import run_until_drained
 
 
 LINE = ["value", "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start"]
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+#: Where Spark names the streaming query that a batch belongs to.
+QUERY_ID = "sql.streaming.queryId"
+#: Endings of the names of files that Spark's text reader decompresses.
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst|zstd)$"
+
+
+def _starts_with_mark(spark: SparkSession, path: str) -> bool:
+    """Whether a compressed file begins with a byte-order mark; reads its first bytes."""
+    fs, p = hadoop_fs(spark, unquote(path))
+    codecs = spark.sparkContext._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf())
+    stream = codecs.getCodec(p).createInputStream(fs.open(p))
+    try:
+        return all(stream.read() == b for b in BYTE_ORDER_MARK)
+    finally:
+        stream.close()
+
+
+def _compressed_files(files: DataFrame) -> DataFrame:
+    """For each compressed file ``marked`` and ``open``, as ``whole_lines`` needs them.
+
+    The size of a compressed file does not tell how much text it holds, so the text
+    is measured a second time, cut at another character. A cut at the very end of a
+    file leaves no line behind it, so the two sums differ by whether the text ends
+    in a newline. JSON lines hold that character often, so the pieces stay short.
+    """
+    spark = files.sparkSession
+    names = [r.file_path for r in files.where(F.col("file_path").rlike(COMPRESSED)).select("file_path").collect()]
+    marks = spark.createDataFrame([(n, _starts_with_mark(spark, n)) for n in names], "file_path string, marked boolean")
+    if not names:
+        return marks.withColumn("open", F.lit(False))
+    pieces = spark.read.option("lineSep", "}").text([unquote(n) for n in names]).select("value", "_metadata.file_path")
+    sizes = pieces.groupBy("file_path").agg(F.sum(F.octet_length("value") + 1).alias("other"))
+    return files.join(sizes, "file_path").join(marks, "file_path").select(
+        "file_path", "marked", (F.col("size") >= F.col("other")).alias("open")
+    )
 
 
 def whole_lines(lines: DataFrame) -> DataFrame:
     """Lines of text files, read with ``LINE`` columns, byte for byte as ``value``.
 
-    The text reader drops each line's newline. Every line gets it back but for the
-    last of a file that is one byte shorter than its lines with newlines are.
+    The text reader drops each line's newline and a byte-order mark at the start of
+    a file. Every line gets its newline back but for the last of a file that does
+    not end in one. How many bytes a file has more than its lines tells which of the
+    two it has. A file that holds nothing but a byte-order mark has no lines.
     """
     rows = lines.withColumn("row", F.struct("file_block_start", F.monotonically_increasing_id()))
     files = rows.groupBy("file_path").agg(
-        F.max("row").alias("row"), (F.sum(F.octet_length("value") + 1) > F.max("file_size")).alias("open")
+        F.min("row").alias("first"), F.max("row").alias("last"),
+        F.sum(F.octet_length("value") + 1).alias("size"), F.max("file_size").alias("file_size"),
+    )
+    over = F.col("size") - F.col("file_size")
+    plain = files.where(~F.col("file_path").rlike(COMPRESSED)).select(
+        "file_path", over.isin(-3, -2).alias("marked"), over.isin(-2, 1).alias("open")
     )
-    ends = files.where("open").select("file_path", "row", "open")
-    value, newline = F.col("value").cast("binary"), F.lit(b"\n")
-    return rows.join(ends, ["file_path", "row"], "left").select(
-        F.when(F.col("open"), value).otherwise(F.concat(value, newline)).alias("value")
+    known = files.select("file_path", "first", "last").join(plain.unionByName(_compressed_files(files)), "file_path")
+    no = F.lit(False)
+    start = F.struct(F.col("first").alias("row"), "marked", no.alias("open"))
+    end = F.struct(F.col("last").alias("row"), no.alias("marked"), "open")
+    odd = known.select("file_path", F.explode(F.array(start, end)).alias("e")).select("file_path", "e.*")
+    odd = odd.where("marked or open").groupBy("file_path", "row").agg(F.max("marked").alias("marked"), F.max("open").alias("open"))
+    empty = F.lit(b"")
+    return rows.join(odd, ["file_path", "row"], "left").select(
+        F.concat(
+            F.when(F.col("marked"), F.lit(BYTE_ORDER_MARK)).otherwise(empty),
+            F.col("value").cast("binary"),
+            F.when(F.col("open"), empty).otherwise(F.lit(b"\n")),
+        ).alias("value")
     )
 
 
@@ -95,15 +148,16 @@ def start_publish_increment(
 
     The dump folder is read as a file stream: the query's checkpoint records
     which files were taken, so each run sends only files that arrived since.
-    Deliveries are named after the checkpoint, so several publishers can share a
-    topic and a repeated batch is sent once.
+    Deliveries are named after the query, whose id Spark keeps in the checkpoint. So
+    several publishers can share a topic, a repeated batch is sent once, and a new
+    checkpoint starts a new publisher that sends every file, wherever it lies.
     """
     text = isinstance(dump_folder, TextDumps)
     lines = dump_folder.read_stream(spark)
-    publisher = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         lines = whole_lines(batch) if text else batch.select("value")
+        publisher = spark.sparkContext.getLocalProperty(QUERY_ID)
         transport.publish(lines, f"increment-{publisher}-{batch_id:08d}")
 
     w = lines.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

@@ -2,8 +2,8 @@
 
 Wire schemas are deliberately narrow: ``from_json`` then skips every field a
 job does not read (URLs, nested owner structs, commit lists, long bios).
-Counters are declared as ``string`` so that the parser captures their raw
-JSON (``{"$numberInt":"7"}``, ``7``, ``"7"``) for ``wire_counter``.
+Counters are declared as variants, which keep their JSON type
+(``{"$numberInt":"7"}``, ``7``, ``"7"``) for ``wire_counter``.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 S = T.StringType()
+COUNTER = T.VariantType()
 
 # Topic message as a broker hands it over.
 MESSAGE = T.StructType(
@@ -29,7 +30,7 @@ EVENT_WIRE = T.StructType(
         T.StructField("type", S),
         T.StructField("actor", T.StructType([T.StructField("login", S)])),
         T.StructField("repo", T.StructType([T.StructField("name", S)])),
-        T.StructField("payload", T.StructType([T.StructField("size", S)])),
+        T.StructField("payload", T.StructType([T.StructField("size", COUNTER)])),
         T.StructField("created_at", S),
     ]
 )
@@ -37,10 +38,10 @@ EVENT_WIRE = T.StructType(
 REPO_WIRE = T.StructType(
     [
         T.StructField("full_name", S),
-        T.StructField("size", S),
-        T.StructField("stargazers_count", S),
-        T.StructField("watchers_count", S),
-        T.StructField("forks_count", S),
+        T.StructField("size", COUNTER),
+        T.StructField("stargazers_count", COUNTER),
+        T.StructField("watchers_count", COUNTER),
+        T.StructField("forks_count", COUNTER),
         T.StructField("has_wiki", T.BooleanType()),
     ]
 )
@@ -48,9 +49,9 @@ REPO_WIRE = T.StructType(
 USER_WIRE = T.StructType(
     [
         T.StructField("login", S),
-        T.StructField("public_repos", S),
-        T.StructField("followers", S),
-        T.StructField("following", S),
+        T.StructField("public_repos", COUNTER),
+        T.StructField("followers", COUNTER),
+        T.StructField("following", COUNTER),
         T.StructField("created_at", S),
     ]
 )

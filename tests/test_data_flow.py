@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
 import os
+import re
 import time
 
 import pytest
@@ -37,6 +40,31 @@ def test_text_dumps_keep_their_bytes(spark, tmp_path):
     assert values(read_dump(spark, str(tmp_path / "d"))) == sorted([b'{"a":1}\r\n', b"\n", b'{"b":"\xff"}', b"x\n", b"y\n"])
 
 
+def test_compressed_dumps_and_byte_order_marks(spark, tmp_path):
+    mark = b"\xef\xbb\xbf"
+    texts = [b'{"a":1}\n{"b":2}\n', b'{"a":1}\n{"b":2}', b'x\n}', b"x\n}\n", b"open", b"\n", b"\n\n", b"}", b"", b'{"c":"}"}\r\n']
+    texts += [mark + t for t in texts if t] + [mark + b"a" + mark + b"\n" + mark]
+    want = []
+    for i, text in enumerate(texts):
+        dump(tmp_path / "d", f"{i} a.json", text)
+        dump(tmp_path / "d", f"{i} b.json.gz", gzip.compress(text))
+        dump(tmp_path / "d", f"{i} c.json.bz2", bz2.compress(text))
+        want += 3 * [line for line in re.findall(rb"[^\n]*\n|[^\n]+", text)]
+    assert values(read_dump(spark, str(tmp_path / "d"))) == sorted(want)
+
+
+def test_a_new_checkpoint_publishes_every_file(spark, tmp_path):
+    topic, cp = FileTopic(str(tmp_path / "topic"), recursive=True), tmp_path / "cp"
+    dump(tmp_path / "d", "one.json", b"1\n")
+    start_publish_increment(spark, TextDumps(str(tmp_path / "d")), topic, str(cp))
+    cp.rename(tmp_path / "old-cp")
+    dump(tmp_path / "d", "two.json", b"2\n")
+    start_publish_increment(spark, TextDumps(str(tmp_path / "d")), topic, str(cp))
+    assert values(topic.read(spark)) == [b"1\n", b"1\n", b"2\n"]
+    start_publish_increment(spark, TextDumps(str(tmp_path / "d")), topic, str(cp))
+    assert topic.read(spark).count() == 3
+
+
 def test_increments_take_old_files_from_several_folders(spark, tmp_path):
     topic = FileTopic(str(tmp_path / "topic"), recursive=True)
     dump(tmp_path / "one", "new.json", b"1\n2")

@@ -6,12 +6,14 @@ Every record here is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from forgepulse.functions.parsing import decode_payload, stored_counter, unwrap_number, utc_time, wire_counter
 from forgepulse.operators import parse
-from tests.builders import messages
+from forgepulse.plans import messages as plans
+from tests.builders import messages, table_folder
 
 
 def _column(spark, values, fn, typ="string"):
@@ -32,15 +34,31 @@ def test_numeric_order_not_text_order(spark):
     assert max(got) == 10
 
 
+def _counter(spark, raw, fn):
+    return _column(spark, raw, lambda c: fn(F.parse_json(c)))
+
+
 def test_wire_counter_forms(spark):
-    raw = ['{"$numberInt":"7"}', "7", '{"$numberLong":"3000000000"}', '{"$numberInt":"x"}',
-           "1.9", "true", None, '{"other":"5"}', '{"$numberInt":7}']
-    assert _column(spark, raw, wire_counter) == [7, 7, 3000000000, None, None, None, None, None, 7]
+    raw = ['{"$numberInt":"7"}', "7", '{"$numberLong":"3000000000"}', '{"$numberInt":"x"}', "1.9", "7.0", "1e3", "true",
+           "null", None, '{"other":"5"}', '{"$numberInt":7}', '"12"', '"x"', "[7]", "9223372036854775808"]
+    want = [7, 7, 3000000000, None, None, None, None, None, None, None, None, 7, 12, None, None, None]
+    assert _counter(spark, raw, wire_counter) == want
+
+
+def test_a_string_that_looks_wrapped_is_a_string(spark):
+    quoted = [json.dumps('{"$numberInt": "5"}'), json.dumps('{"$numberLong":"5"}')]
+    assert _counter(spark, quoted, wire_counter) == [None, None]
+    assert _counter(spark, quoted, unwrap_number) == ['{"$numberInt": "5"}', '{"$numberLong":"5"}']
+    rows = messages(spark, ['{"full_name":"a/b","stargazers_count":%s}' % q for q in [*quoted, "7.0", "7.9", "null"]] + ["{", "[1]"])
+    assert [r.stars for r in parse.normalize_repos(rows).collect()] == [None] * 7
+    root = table_folder(repo_messages=rows)
+    got = plans.unwrap_number(spark, root).orderBy("msg_offset").collect()
+    assert [r.stars_text for r in got] == ['{"$numberInt": "5"}', '{"$numberLong":"5"}', "7.0", "7.9", None, None, None]
 
 
 def test_unwrap_number_does_not_validate(spark):
     raw = ['{"$numberInt":"x"}', "7.9", "true", '{"$numberLong":"12"}', None]
-    assert _column(spark, raw, unwrap_number) == ["x", "7.9", "true", "12", None]
+    assert _counter(spark, raw, unwrap_number) == ["x", "7.9", "true", "12", None]
 
 
 def test_times_are_strict_and_zone_independent(spark):
