@@ -9,7 +9,7 @@ the per-group merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.parsing import utc_date, utc_day, utc_time
@@ -188,3 +188,59 @@ def weekly_retention(stored: DataFrame) -> DataFrame:
         .groupBy("cohort_week", offset.alias("week_offset"))
         .agg(F.count(F.lit(1)).alias("users"))
     )
+
+
+def trending_repos(stored: DataFrame, days: int = 7) -> DataFrame:
+    """Repositories by how many more new stars they got in the last ``days`` UTC days
+    than in as many days before: ``rank, repo, stars, stars_before, gain``.
+
+    The last day is that of the latest valid event of any type. Repositories without
+    a new star in either period are left out; those equal in gain and stars share a
+    rank. The rank comes from counts per gain and stars, so no task sorts all
+    repositories.
+    """
+    dated = _dated(stored)
+    last = dated.agg(F.max("day").alias("last"))
+    # One row, so Spark joins it as a scalar.
+    age = F.datediff(last.scalar(), F.col("day"))
+    stars = (
+        dated.where((F.col("type") == "WatchEvent") & F.col("repo").isNotNull())
+        .where(age < 2 * days)
+        .groupBy("repo")
+        .agg(
+            F.count_distinct(F.when(age < days, F.col("id"))).alias("stars"),
+            F.count_distinct(F.when(age >= days, F.col("id"))).alias("stars_before"),
+        )
+        .withColumn("gain", F.col("stars") - F.col("stars_before"))
+    )
+    return shared_ranks(stars, "gain", "stars").select("rank", "repo", "stars", "stars_before", "gain")
+
+
+def shared_ranks(rows: DataFrame, first: str, second: str) -> DataFrame:
+    """Add ``rank``: 1 plus the number of rows with a larger ``first``, or the same
+    ``first`` and a larger ``second``.
+
+    Rows are counted per pair of values, which are far fewer than rows; pairs are
+    ordered within each ``first``, and only the distinct values of ``first`` in one task.
+    """
+    pairs = rows.groupBy(first, second).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(first).orderBy(F.col(second).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = pairs.groupBy(first).agg(F.sum("n").alias("n"))
+    ahead = firsts.select(first, F.coalesce(F.sum("n").over(before.orderBy(F.col(first).desc())), F.lit(0)).alias("ahead"))
+    ranks = pairs.select(first, second, F.coalesce(F.sum("n").over(within), F.lit(0)).alias("same")).join(ahead, first)
+    return rows.join(ranks.select(first, second, (F.col("ahead") + F.col("same") + 1).alias("rank")), [first, second])
+
+
+def user_overview(profiles: DataFrame, activity: DataFrame) -> DataFrame:
+    """Current profiles (one row per ``username``) joined with the activity summary of
+    ``user_activity_summary``: one row per username in either.
+
+    Without a profile its columns are NULL; without activity its counts are 0 and its
+    times NULL. Names compare exactly.
+    """
+    counts = {"events": "events", "repos": "repos_touched", "pushes": "pushes", "commits": "commits"}
+    return profiles.join(activity, "username", "full").select(
+        "username", "repositories", "followers", "following", "created_at", "last_seen",
+        *[F.coalesce(F.col(c), F.lit(0)).alias(name) for c, name in counts.items()], "first_at", "last_at",
+    )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forgepulse.operators import activity, approx, components
+from forgepulse.operators import activity, approx, components, influence
 from forgepulse.sources import tables
 
 
@@ -81,3 +82,14 @@ def repo_daily_stars(spark: SparkSession, root: str) -> DataFrame:
 def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
     """Weekly cohorts of active users and their activity in later weeks."""
     return activity.weekly_retention(tables.stored_events(spark, root))
+
+
+def trending_repos(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories ranked by how many more new stars they got than a week before."""
+    return activity.trending_repos(tables.stored_events(spark, root))
+
+
+def influential_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users scored by who stars their repositories."""
+    scores = influence.influence(influence.star_links(tables.stored_events(spark, root)))
+    return scores.select(F.col("name").alias("username"), F.col("linked_by").alias("starred_by"), "score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgepulse.functions import parsing as fn
-from forgepulse.operators import activity, parse, quality
+from forgepulse.operators import activity, commits, history, parse, quality
 from forgepulse.sources import tables
 from forgepulse.sources.feed import page_health
 from forgepulse.sources.feed import scan_event_pages as _scan_pages
@@ -81,3 +81,16 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
 def feed_page_health(spark: SparkSession, root: str) -> DataFrame:
     """Per saved feed page: parsed or not, events held, events first seen."""
     return page_health(tables.feed_pages(spark, root))
+
+
+def commit_table(spark: SparkSession, root: str) -> DataFrame:
+    """The commits of all push events, credited to their authors."""
+    return commits.commit_table(tables.messages(spark, root, "events"))
+
+
+def profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which profile values each user had from when to when."""
+    m = tables.messages(spark, root, "users")
+    usable = m.where(quality.reject_reason(quality.strip_one_newline(parse.payload_text(m)), "users").isNull())
+    users = parse.normalize_users(usable, keep=("msg_time", "msg_partition", "msg_offset"))
+    return history.value_history(users, "username", ["repositories", "followers", "following", "created_at"])

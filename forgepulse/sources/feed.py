@@ -27,19 +27,22 @@ def is_one_array(text: Column) -> Column:
     return F.json_array_length(text).isNotNull() & (F.coalesce(F.json_array_length(wrapped), F.lit(0)) == 2)
 
 
-def feed_events(pages: DataFrame, body: str = "body") -> DataFrame:
+def feed_events(pages: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every event element of every valid page, copies included.
 
     Bodies that are not one valid JSON array (``json_array_length`` is NULL)
     give no rows, whatever the HTTP status says. Each element is parsed as a
     variant, so one element that is not an object (a number, null) drops only
-    itself; elements that are not JSON objects or have no id are dropped.
+    itself; elements that are not JSON objects or have no id are dropped. ``keep``
+    names columns of the pages to keep; with any, ``place`` tells where in its page's
+    array an event stands.
     """
     valid = pages.where(is_one_array(F.col(body)))
-    items = valid.select(F.explode(F.from_json(F.col(body), T.ArrayType(T.VariantType()))).alias("e"))
+    items = valid.select(*keep, F.posexplode(F.from_json(F.col(body), T.ArrayType(T.VariantType()))).alias("place", "e"))
     e = F.col("e")
     size = F.try_variant_get(e, "$.payload.size", "variant")
     events = items.where(F.schema_of_variant(e).startswith("OBJECT")).select(
+        *((*keep, "place") if keep else ()),
         _text(e, "$.id").alias("id"),
         _text(e, "$.type").alias("type"),
         _text(e, "$.actor.login").alias("username"),
@@ -60,6 +63,15 @@ def scan_event_pages(pages: DataFrame, body: str = "body") -> DataFrame:
     return feed_events(pages, body).distinct()
 
 
+def first_feed_events(pages: DataFrame) -> DataFrame:
+    """Typed event rows, one per id, also where the pages disagree about an event: its
+    first place on the page with the smallest ``page_id`` decides."""
+    events = feed_events(pages, keep=("page_id",))
+    values = [c for c in events.columns if c not in ("page_id", "place", "id")]
+    first = events.groupBy("id").agg(F.min(F.struct("page_id", "place", *values)).alias("row"))
+    return first.select("id", *[f"row.{c}" for c in values])
+
+
 def page_health(pages: DataFrame, body: str = "body") -> DataFrame:
     """Per saved page: whether its body is one valid JSON array, how many
     events (objects with an id) it holds, and how many of them no earlier page

@@ -13,6 +13,7 @@ Spark reads and writes through.
 from __future__ import annotations
 
 import math
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -49,17 +50,28 @@ def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataF
 
 
 def input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Bytes of the files a DataFrame scans, from one summary per folder."""
-    folders = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
-    if not folders:
-        return 0
+    """Bytes of the files a DataFrame scans, from one listing per folder."""
+    files = {unquote(urlparse(f).path) for f in df.inputFiles()}
     total = 0
-    for folder in folders:
-        fs, p = _fs(spark, folder)
-        total += fs.getContentSummary(p).getLength()
+    for folder in {f.rsplit("/", 1)[0] for f in df.inputFiles()}:
+        fs, p = _fs(spark, unquote(folder))
+        total += sum(st.getLen() for st in fs.listStatus(p) if st.getPath().toUri().getPath() in files)
     return total
 
 
+def write_version(spark: SparkSession, rows: DataFrame, table: str) -> int:
+    """Write ``rows`` as the next version of ``table``, in as many files as they
+    have partitions; returns the version number.
+
+    The next version has no committed write yet; a failed earlier attempt at it left
+    only uncommitted files, which this write replaces.
+    """
+    versions = committed_versions(spark, table)
+    version = versions[-1] + 1 if versions else 0
+    write_once(rows, f"{table}/v={version}")
+    return version
+
+
 def compact(
     spark: SparkSession, source: DataFrame, table: str, target_file_bytes: int = DEFAULT_FILE_BYTES
 ) -> int:
@@ -71,9 +83,4 @@ def compact(
     Rows and values are unchanged.
     """
     files = max(1, math.ceil(input_bytes(spark, source) / target_file_bytes))
-    versions = committed_versions(spark, table)
-    version = versions[-1] + 1 if versions else 0
-    # The next version has no committed write yet; a failed earlier attempt
-    # at it left only uncommitted files, which this write replaces.
-    write_once(source.coalesce(files), f"{table}/v={version}")
-    return version
+    return write_version(spark, source.coalesce(files), table)

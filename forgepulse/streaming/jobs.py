@@ -9,16 +9,25 @@ back through the sink's commit log.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from forgepulse.functions.parsing import decode_payload
+from forgepulse.operators.activity import user_activity_summary
+from forgepulse.operators.activity import user_overview as join_overview
+from forgepulse.operators.events import dedupe_events
+from forgepulse.operators.merge import merge_sources
+from forgepulse.plans.report import answer_report
 from forgepulse.sources import schemas, tables
 from forgepulse.sources.shared import fresh_dir
 from forgepulse.sources.publish import publish_dumps as _publish_dumps
 from forgepulse.sources.publish import start_archive
-from forgepulse.sources.topics import FileTopic, table_topic
+from forgepulse.sources.feed import first_feed_events
+from forgepulse.sources.topics import FileTopic, Transport, table_topic
 from forgepulse.sources.topics import topic_stream as _topic_stream
+from forgepulse.sources.versions import write_version
 from forgepulse.streaming import stateful
 from forgepulse.streaming.ingest import append_sink as append_to_table
 from forgepulse.streaming.ingest import (
@@ -153,3 +162,35 @@ def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
         )
     q = read_changelog(spark, f"{base}/quarantine", QUARANTINE)
     return q.select("topic", "msg_partition", "msg_offset", "reason", "value")
+
+
+def user_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's current profile beside a summary of their activity."""
+    activity = user_activity_summary(tables.stored_events(spark, root))
+    return join_overview(upsert_user_profiles(spark, root), activity)
+
+
+def merge_event_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Stored events, the events topic and the saved feed pages as one table."""
+    sources = {
+        "stored": dedupe_events(tables.stored_events(spark, root)),
+        "topic": stream_dedupe_events(spark, root),
+        "feed": first_feed_events(tables.feed_pages(spark, root)),
+    }
+    return merge_sources(spark, sources, "id", fresh_dir(spark, "merged_events"))
+
+
+def answers_after_ingest(
+    spark: SparkSession, topics: Mapping[str, Transport], root: str, fmt: str = "parquet"
+) -> DataFrame:
+    """Append what ``topics`` (by entity) brought since the last call to the tables
+    in ``root``, then answer all chat questions from these tables.
+
+    Tables, checkpoints and answers lie under ``root``; the answers of each call are
+    written to a version of their own, so later batches do not change them.
+    """
+    for entity, topic in topics.items():
+        start_ingest(spark, topic, entity, tables.table_path(root, f"stored_{entity}", fmt), f"{root}/checkpoints/{entity}", fmt=fmt)
+    answers = answer_report(spark, root)
+    version = write_version(spark, answers.coalesce(1), f"{root}/answers")
+    return spark.read.schema(answers.schema).parquet(f"{root}/answers/v={version}")

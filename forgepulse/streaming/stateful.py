@@ -38,7 +38,7 @@ from forgepulse.operators.parse import NORMALIZERS, payload_text
 from forgepulse.operators.quality import reject_reason, strip_one_newline
 from forgepulse.sources.shared import hadoop_fs, write_once
 from forgepulse.sources.topics import Transport
-from forgepulse.sources.versions import committed_versions, compact, read_current
+from forgepulse.sources.versions import committed_versions, read_current, write_version
 from forgepulse.streaming.ingest import write_batch
 from forgepulse.streaming.runtime import run_until_drained
 
@@ -387,13 +387,17 @@ def compact_upserts(spark: SparkSession, table: str, key: str, schema: T.StructT
 def snapshot_current_rows(
     spark: SparkSession, table: str, key: str, schema: T.StructType, snapshot: str
 ) -> DataFrame:
-    """Fold the upsert changelog into the next version of a versioned
-    snapshot table (one row per key) and return that version's rows.
+    """Bring the versioned one-row-per-key table ``snapshot`` up to date with the
+    upsert changelog and return its rows.
 
-    Readers of the snapshot switch from one complete version to the next,
-    never seeing a partial one; the changelog keeps taking batches meanwhile.
+    The changelog is folded into the last fold kept in ``<snapshot>_folded``, so each
+    call reads the batches since the last one, not the whole history. Readers of the
+    snapshot switch from one complete version to the next, never seeing a partial
+    one; the changelog keeps taking batches meanwhile.
     """
-    current = current_rows(spark, table, key, schema)
+    folded = f"{snapshot}_folded"
+    compact_upserts(spark, table, key, schema, folded)
+    current = current_rows(spark, table, key, schema, folded)
     out_schema = current.schema
-    compact(spark, current, snapshot)
+    write_version(spark, current, snapshot)
     return read_current(spark, snapshot, out_schema)

@@ -51,6 +51,9 @@ def test_one_json_parse_per_message(spark, data_dir):
     assert physical.count("from_json(") == 1
 
 
+# Jobs that write tables round by round before they return.
+RUNS_WHEN_CALLED = {"actor_repo_components", "influential_users"}
+
 BATCH_JOBS = [
     (m, name)
     for m in (questions, stored, activity, messages, intents)
@@ -58,7 +61,7 @@ BATCH_JOBS = [
     if not name.startswith("_") and callable(getattr(m, name))
     and getattr(getattr(m, name), "__module__", "") == m.__name__
     and getattr(m, name).__code__.co_varnames[:2] == ("spark", "root")
-    and name != "actor_repo_components"
+    and name not in RUNS_WHEN_CALLED
 ]
 
 
