@@ -22,14 +22,14 @@ def value_history(snapshots: DataFrame, key: str, values: Sequence[str]) -> Data
     its first and last values and its first two changes, so a key with very many
     snapshots is spread over tasks by hour, and only one row an hour meets in one.
     """
-    record = F.struct(*values)
-    states = snapshots.groupBy(key, "msg_time").agg(
+    record = F.struct(*values)  # never NULL itself
+    states = snapshots.groupBy(key, utc_hour_start("msg_time").alias("hour"), "msg_time").agg(
         F.max_by(record, F.struct("msg_partition", "msg_offset")).alias("record")
-    ).withColumn("hour", utc_hour_start("msg_time"))
+    )
     in_hour = Window.partitionBy(key, "hour").orderBy("msg_time")
-    states = states.select("*", F.lag(F.struct("record")).over(in_hour).alias("previous"))
+    states = states.select("*", F.lag("record").over(in_hour).alias("previous"))
     opens = F.col("previous").isNull()
-    changes = states.withColumn("opens", opens).where(opens | ~F.col("record").eqNullSafe(F.col("previous.record")))
+    changes = states.withColumn("opens", opens).where(opens | (F.col("record") != F.col("previous")))
     changes = changes.select(key, "hour", "msg_time", "record", "opens", F.lead("msg_time").over(in_hour).alias("next_in_hour"))
 
     hours = changes.groupBy(key, "hour").agg(
@@ -37,8 +37,8 @@ def value_history(snapshots: DataFrame, key: str, values: Sequence[str]) -> Data
         F.min("msg_time").alias("first_at"), F.min(F.when(~F.col("opens"), F.col("msg_time"))).alias("second_at"),
     )
     by_hour = Window.partitionBy(key).orderBy("hour")
-    before = F.lag(F.struct("last")).over(by_hour)
-    hours = hours.withColumn("begins", before.isNull() | ~F.col("first").eqNullSafe(before["last"]))
+    before = F.lag("last").over(by_hour)
+    hours = hours.withColumn("begins", before.isNull() | (F.col("first") != before))
     starts = F.when(F.col("begins"), F.col("first_at")).otherwise(F.col("second_at"))
     later = F.first(starts, ignorenulls=True).over(by_hour.rowsBetween(1, Window.unboundedFollowing))
     hours = hours.select(key, "hour", "begins", later.alias("next_later"))

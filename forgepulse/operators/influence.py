@@ -8,7 +8,8 @@ rounds leave it out, and the scores are scaled to a sum of 1 at the end.
 Each round passes on what the last one added, so it reads only nodes that gained
 something. The ratios between a node's gains in successive rounds bound all that
 is still to come, from below and above. The rounds stop when these bounds are
-close together for every node, and the rest is taken from their middle.
+close together for every node, and the rest is taken from their middle; or when the
+largest gain is small, which bounds the rest as well.
 """
 
 from __future__ import annotations
@@ -70,16 +71,16 @@ def influence(links: DataFrame, source: str = "source", target: str = "target",
         ratio = F.when(F.col("before") > 0, F.col("gain") / F.col("before")).when(F.col("gain") > 0, F.lit(math.inf))
         seen = state.agg(
             F.min(ratio).alias("least"), F.max(ratio).alias("most"),
-            F.max(F.col("gain") / F.col("score")).alias("share"), F.sum("gain").alias("all"),
+            F.max(F.col("gain") / F.col("score")).alias("share"), F.max("gain").alias("largest"),
         ).first()
-        if not seen["all"]:
+        if not seen["largest"]:
             break
         low, high = _rest(seen["least"]), _rest(seen["most"])
         if (high - low) / 2 * seen["share"] <= within:
             rest = (high + low) / 2
             break
-        # Whatever the ratios, all names together gain no more than this, and each has a score of 1 at least.
-        if seen["all"] * _rest(damping) <= within:
+        # Every name is given 1 at the start, so what is still to come is no larger a part of any score.
+        if seen["largest"] <= within:
             break
         if rounds == 1:
             inner = written(pairs.join(nodes.where("linked_by > 0").select("name"), "name", "left_semi"), "inner")
