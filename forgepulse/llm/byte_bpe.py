@@ -2,8 +2,10 @@
 
 Texts are cut into chunks at single spaces, which no token crosses except as
 its first character. Each worker keeps the ids of the chunks it has met, so a
-frequent word is encoded once. New chunks are split by the tokenizer's pattern
-and encoded together: pieces of similar length form the rows of a padded
+frequent word is encoded once. The chunks of many texts are hashed and looked up
+together in the buffer that holds the texts, and their bytes are compared with those
+of the chunks found, so no Python string is made of a known chunk. New chunks are
+split by the tokenizer's pattern and encoded together: pieces of similar length form the rows of a padded
 matrix, every row merges its leftmost pair of lowest rank in each round (the
 pairs' ranks come from a hash table), and rows without a mergeable pair leave.
 Pieces too long for a matrix follow the same merge order with a heap.
@@ -24,15 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forgepulse.llm.words import mix
+from forgepulse.llm.words import byte_table, find_words, mix, text_buffer
 
 #: How texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPACED = byte_table(b" ", lower=False)
+HEAD = np.uint64(0x632BE59BD9B4E019)
 NONE = np.int32(2**31 - 1)  # the rank of a pair that does not merge
 RANKS = "byte_bpe_50k.tiktoken"
 MATRIX_BYTES = 256  # longer pieces take the heap
 SLICE_TEXTS = 500  # encoded at once
-KNOWN_CHUNKS = 320_000  # a worker forgets its newest chunks beyond this number, down to a half
+KNOWN_CHUNKS = 1_000_000  # a worker forgets its newest chunks beyond this number, down to a half
 
 
 class Chunks(dict):
@@ -47,6 +51,68 @@ class Chunks(dict):
         return len(self) - 1
 
 
+class KnownWords:
+    """Numbers of words by their hashes, for whole arrays of words: an
+    open-addressing hash table with room for twice ``KNOWN_CHUNKS``."""
+
+    def __init__(self) -> None:
+        self.bits = (4 * KNOWN_CHUNKS).bit_length()
+        self.keys, self.numbers = np.zeros(1 << self.bits, np.uint64), np.full(1 << self.bits, -1, np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The words' numbers, -1 for unknown ones."""
+        slots = (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+        out = self.numbers[slots]
+        todo = np.flatnonzero((self.keys[slots] != hashes) & (out >= 0))
+        while len(todo):
+            slots[todo] = (slots[todo] + 1) & (len(self.keys) - 1)
+            out[todo] = self.numbers[slots[todo]]
+            todo = todo[(self.keys[slots[todo]] != hashes[todo]) & (out[todo] >= 0)]
+        return out
+
+    def add(self, hashes: np.ndarray, numbers: np.ndarray) -> None:
+        """Takes in words, none of which is known or occurs twice."""
+        slots, todo = (hashes >> np.uint64(64 - self.bits)).astype(np.int64), np.arange(len(hashes))
+        while len(todo):
+            free = todo[self.numbers[slots[todo]] < 0]
+            self.keys[slots[free]], self.numbers[slots[free]] = hashes[free], numbers[free]
+            todo = todo[self.numbers[slots[todo]] != numbers[todo]]
+            slots[todo] = (slots[todo] + 1) & (len(self.keys) - 1)
+
+
+class WordIds:
+    """The ids of known words and the bytes each word was made of. ``odd`` marks words
+    that cannot be encoded on their own, since white space stands beside the cut."""
+
+    def __init__(self) -> None:
+        self.table, self.hashes = KnownWords(), np.zeros(0, np.uint64)
+        self.ids, self.at = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.text, self.text_at = np.zeros(0, np.uint8), np.zeros(1, np.int64)
+        self.odd = np.zeros(0, bool)
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, at: np.ndarray, words: list[bytes], odd: list[bool]) -> None:
+        self.table.add(hashes, np.arange(len(self.hashes), len(self.hashes) + len(hashes), dtype=np.int32))
+        self.hashes = np.concatenate([self.hashes, hashes])
+        self.ids, self.at = np.concatenate([self.ids, ids]), np.concatenate([self.at, self.at[-1] + at[1:]])
+        self.text = np.concatenate([self.text, np.frombuffer(b"".join(words), np.uint8)])
+        self.text_at = np.concatenate([self.text_at, self.text_at[-1] + np.cumsum([len(w) for w in words], dtype=np.int64)])
+        self.odd = np.concatenate([self.odd, odd])
+
+    def first(self, n: int) -> WordIds:
+        """Only the first ``n`` words."""
+        kept = WordIds()
+        kept.table.add(self.hashes[:n], np.arange(n, dtype=np.int32))
+        kept.hashes, kept.odd, kept.at, kept.text_at = self.hashes[:n], self.odd[:n], self.at[: n + 1], self.text_at[: n + 1]
+        kept.ids, kept.text = self.ids[: kept.at[-1]], self.text[: kept.text_at[-1]]
+        return kept
+
+
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count, in a row."""
+    ends = np.cumsum(count)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + count, count)
+
+
 class PairRanks:
     """Which id two neighbouring ids merge into: an open-addressing hash table
     that answers for whole arrays of pairs."""
@@ -99,6 +165,7 @@ class ByteBPE:
             if t[:k] in ranks and t[k:] in ranks
         ]
         self.merge = PairRanks(*(np.array(x, np.int64) for x in zip(*pairs, strict=True)))
+        self.words = WordIds()
         self.known = Chunks()
         self.pool, self.at = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
@@ -218,6 +285,66 @@ class ByteBPE:
         ids = self.pool[np.repeat(start - ends[:-1], count) + np.arange(ends[-1])]
         return ids, ends[sizes]
 
+    def _meet(self, data: np.ndarray, hashes: np.ndarray, start: np.ndarray, end: np.ndarray, head: np.ndarray) -> None:
+        """Learns words; ``head`` marks those that no space precedes."""
+        if len(self.words.hashes) > KNOWN_CHUNKS:
+            self.words = self.words.first(KNOWN_CHUNKS // 2)
+        for k in range(0, len(hashes), KNOWN_CHUNKS):
+            part = slice(k, k + KNOWN_CHUNKS)
+            words = [data[a:b].tobytes() for a, b in zip(start[part].tolist(), end[part].tolist(), strict=True)]
+            texts, heads = [w.decode() for w in words], head[part].tolist()
+            odd = [t[-1].isspace() or (not h and t[0].isspace()) for t, h in zip(texts, heads, strict=True)]
+            pieces = [self.split(t if h else " " + t) for t, h in zip(texts, heads, strict=True)]
+            ids, at = self.encode_pieces([p.encode() for ps in pieces for p in ps])
+            self.words.add(hashes[part], ids, at[np.cumsum([0, *map(len, pieces)])], words, odd)
+
+    def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids begin (one more
+        entry than texts). A null text has none."""
+        data, at = text_buffer(texts)
+        hashes, start = find_words(data, at, SPACED)
+        first = np.searchsorted(start, at)
+        n = np.diff(first)
+        spaces = np.concatenate([[0], np.cumsum(data == 32)])
+        plain = n == np.diff(spaces[at]) + 1  # every space stands between two words
+        heads = first[:-1][n > 0]
+        hashes[heads] = mix(hashes[heads] ^ HEAD)
+        end = np.append(start[1:] - 1, len(data))
+        end[first[1:][n > 0] - 1] = at[1:][n > 0]
+        owner = np.repeat(np.arange(len(n)), n)
+        use = plain[owner]
+        hashes, start, end, owner = hashes[use], start[use], end[use], owner[use]
+
+        found = self.words.table.find(hashes)
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            _, at_first = np.unique(hashes[new], return_index=True)
+            new = np.sort(new[at_first])
+            self._meet(data, hashes[new], start[new], end[new], (start == at[owner])[new])
+            found = self.words.table.find(hashes)
+        known = self.words
+        length = end - start
+        good = (found >= 0) & (known.text_at[found + 1] - known.text_at[found] == length) & ~known.odd[found]
+        plain[owner[~good]] = False
+        use = plain[owner]
+        found, start, length, owner = found[use], start[use], length[use], owner[use]
+        differ = known.text[_ranges(known.text_at[found], length)] != data[_ranges(start, length)]
+        if differ.any():  # another word with the same hash
+            plain[np.unique(np.repeat(owner, length)[differ])] = False
+            found, owner = found[plain[owner]], owner[plain[owner]]
+
+        count = known.at[found + 1] - known.at[found]
+        ids = known.ids[_ranges(known.at[found], count)]
+        size = np.bincount(owner, count, len(n)).astype(np.int64)
+        others = np.flatnonzero(~plain & (np.diff(at) > 0))
+        if len(others):
+            # Texts with white space beside a cut are split by the pattern as a whole.
+            more, ends = self.encode(texts.take(pa.array(others)).to_pylist())
+            before = np.concatenate([[0], np.cumsum(size)])[others]
+            size[others] = np.diff(ends)
+            ids = np.insert(ids, np.repeat(before, np.diff(ends)), more)
+        return ids, np.concatenate([[0], np.cumsum(size)])
+
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that ``ids`` stand for."""
         return b"".join(map(self.bytes_of.__getitem__, ids))
@@ -271,7 +398,7 @@ def encoder(spark: SparkSession, ranks_path: str | None = None):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         parts = [texts.slice(k, SLICE_TEXTS) for k in range(0, max(1, len(texts)), SLICE_TEXTS)]
-        return pa.concat_arrays([_lists(*worker_coder(ranks).encode(part.to_pylist())) for part in parts])
+        return pa.concat_arrays([_lists(*worker_coder(ranks).encode_texts(part)) for part in parts])
 
     return encode
 

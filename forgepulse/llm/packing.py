@@ -1,13 +1,13 @@
 """Packing token streams into fixed-length sequences with a controlled mixture.
 
 Each source is a queue of documents. In every window a source may send its
-share of the window's tokens; what it cannot use, because its next document is
-longer, stays as a deficit for the next window (deficit round-robin). A
-document therefore leaves in the window in which its queue's total reaches
-its own end, so each document's window follows from a running sum, and no task
-has to walk through the windows in turn: sums within the parts of the token
-table, plus the small table of the parts' totals, carry deficits across all
-partitions.
+share of the window's tokens, and what a share leaves over of a whole token stays
+as a deficit for the next window (deficit round-robin). A document that reaches
+beyond its queue's turn is cut there and goes on in the next window, so a long one
+neither delays its source nor overfills a window. Where a document lies in its
+queue follows from a running sum, and no task has to walk through the windows in
+turn: sums within the parts of the token table, plus the small table of the parts'
+totals, carry deficits across all partitions.
 
 Some consecutive windows form a shard, which one task lays out back to back and
 cuts into sequences. A shard's size is bounded by its windows whatever the
@@ -41,7 +41,7 @@ def _queues(ranks):
         for batch in batches:
             for k in range(0, batch.num_rows, SLICE_TEXTS):
                 doc, text, queue = batch.slice(k, SLICE_TEXTS).columns
-                ids, at = worker_coder(ranks).encode(text.to_pylist())
+                ids, at = worker_coder(ranks).encode_texts(text)
                 at_end = at + np.arange(len(at))
                 ids = np.insert(ids, at[1:], END)
                 n, before, names = np.diff(at_end), [], queue.to_pylist()
@@ -70,9 +70,10 @@ def _cut(length: int, per_shard: int):
         cuts = np.union1d(begin, np.arange(0, begin[-1], length))
         start, size = cuts[:-1], np.diff(cuts)
         doc = np.searchsorted(begin, start, "right") - 1
+        skipped, doc_tokens = table["skipped"].to_numpy(), table["doc_tokens"].to_numpy()
         pieces = [ids[a : a + s].tobytes() for a, s in zip(start, size, strict=True)]
         columns = [
-            table["doc_id"].to_numpy()[doc], start - begin[doc], size, pa.array(pieces, pa.binary()), n[doc],
+            table["doc_id"].to_numpy()[doc], skipped[doc] + start - begin[doc], size, pa.array(pieces, pa.binary()), doc_tokens[doc],
             table["shard"][0].as_py() * per_shard + start // length, start % length,
         ]
         return pa.table(dict(zip((x.split()[0] for x in PIECES.split(", ")), columns, strict=True)))
@@ -131,17 +132,26 @@ def pack(
     offsets.write.parquet(f"{path}-offsets")
     offsets = spark.read.parquet(f"{path}-offsets")
 
-    start = F.col("earlier") + F.col("before")
-    window = F.ceil((start + F.col("n")) / F.col("quantum")) - 1
-    placed = tokens.join(offsets, ["queue", "part"]).select(
-        "doc_id", "queue", "n", "ids", start.alias("from"), window.alias("window"),
-        F.floor(window / shard_windows).alias("shard"),
+    placed = tokens.join(offsets, ["queue", "part"]).withColumn("start", F.col("earlier") + F.col("before"))
+    end, quantum = F.col("start") + F.col("n"), F.col("quantum")
+    # One row more than needed at either end, so that rounding loses no token.
+    windows = F.sequence(F.greatest(F.floor(F.col("start") / quantum) - 1, F.lit(0)), F.floor(end / quantum) + 1)
+    turn = F.col("window")
+    parts = placed.withColumn("window", F.explode(windows)).select(
+        "*", F.greatest("start", F.ceil(turn * quantum)).alias("from"), F.least(end, F.ceil((turn + 1) * quantum)).alias("to")
+    ).where(F.col("from") < F.col("to"))
+    width, skipped = F.floor(F.octet_length("ids") / F.col("n")), F.col("from") - F.col("start")
+    size = F.col("to") - F.col("from")
+    parts = parts.select(
+        "doc_id", "queue", "from", "window", size.alias("n"), skipped.alias("skipped"), F.col("n").alias("doc_tokens"),
+        F.substring("ids", (skipped * width + 1).cast("int"), (size * width).cast("int")).alias("ids"),
+        F.floor(turn / shard_windows).alias("shard"),
     )
-    # A shard's documents can overrun its windows by what they are longer; ids leave room for that.
-    return placed.groupBy("shard").applyInArrow(_cut(length, 1 << 24), PIECES)
+    return parts.groupBy("shard").applyInArrow(_cut(length, 1 << 24), PIECES)
 
 
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pieces of all documents with a checksum in place of their ids."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return pack(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = pack(docs).withColumn("ids", F.crc32("ids"))
+    return pieces.withColumnRenamed("ids", "ids_crc32")

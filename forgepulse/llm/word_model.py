@@ -408,7 +408,8 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     (from smoothed word counts alone) and ``score`` (from the model), both base-10
     logarithms of the text's probability. Tokens are separated by ASCII white
     space and compared without ASCII case. A null text is empty: its end alone.
-    Ids must not repeat.
+    Ids must not repeat. Without any training text all tokens are unknown and all
+    scores are 0.
     """
     spark = docs.sparkSession
     work = fresh_dir(spark, "scores")
@@ -421,6 +422,13 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     parts = learn.mapInArrow(_word_counts, "word bigint, prefix bigint, n bigint")
     counts = written(parts.groupBy("word", "prefix").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    if not total:
+        words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+        none, zero = F.lit(0).cast("bigint"), F.lit(0.0)
+        return docs.select(
+            F.col(doc_id).alias("doc_id"), (F.size(words) + 1).cast("bigint").alias("n_tokens"), none.alias("n_known"),
+            none.alias("train_tokens"), zero.alias("base_score"), zero.alias("score"),
+        )
     vocabulary = _vocabulary(counts)
     shared = spark.sparkContext.broadcast(vocabulary)
     sequences = learn.mapInArrow(_sequences(shared), "context bigint, class bigint, n bigint")
@@ -451,4 +459,5 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     marked as held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     apart = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    return score_texts(docs, docs.where(~apart)).withColumn("held_out", apart)
+    scored = score_texts(docs, docs.where(~apart))
+    return scored.select("doc_id", apart.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])

@@ -78,6 +78,21 @@ def test_packing_mixes_sources_in_their_shares(spark):
     assert 0.18 < part < 0.32
 
 
+def test_a_long_document_keeps_the_proportions(spark):
+    texts = [prose(i, EN, 50) for i in range(400)] + [prose(1, EN, 9000)]
+    source = ["small"] * 400 + ["long"]
+    rows = packing.pack(docs(spark, texts, source=source), length=128, window_sequences=16, shard_windows=1).collect()
+    total, long = defaultdict(int), defaultdict(int)
+    for r in rows:
+        window = r.sequence_id >> 24
+        total[window] += r.length
+        long[window] += r.length * (source[r.doc_id] == "long")
+    whole = sum(long.values()) / sum(total.values())
+    full = [w for w in total if total[w] > 1900]
+    assert len(full) >= len(total) - 1 > 5
+    assert all(abs(long[w] / total[w] - whole) < 0.01 for w in full)
+
+
 ARTICLE = "".join(f"<p>{prose(i, EN, 30)}</p>" for i in range(3))
 
 
@@ -232,6 +247,12 @@ def test_word_scores_match_counting(spark):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_word_scores_without_training_text(spark):
+    texts = docs(spark, ["a b", None, " A\n"])
+    rows = word_model.score_texts(texts, texts.where("false")).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in rows] == [(3, 0, 0, 0.0, 0.0), (1, 0, 0, 0.0, 0.0), (2, 0, 0, 0.0, 0.0)]
+
+
 def test_class_probabilities_sum_to_one():
     weights = np.random.default_rng(0).normal(size=(1 << word_model.BITS, word_model.CLASSES))
     assert np.exp(word_model.log_probabilities(weights, np.arange(50))).sum(1) == pytest.approx(1)
