@@ -14,8 +14,11 @@ from forgepulse.sources.shared import fresh_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier passes."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    """Documents that the quality classifier passes; all, if there is no label to
+    learn from."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality is not null")
+    if labels.isEmpty():
+        return docs
     model = quality.fit_quality(docs, labels)
     return docs.where(quality.quality(spark, model, F.col("text")) >= quality.GOOD)
 
