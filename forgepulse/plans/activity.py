@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.operators import activity, approx, components, influence
+from forgepulse.operators import activity, approx, components, influence, timelines
+from forgepulse.operators.events import dedupe_events
 from forgepulse.sources import tables
 
 
@@ -93,3 +94,9 @@ def influential_users(spark: SparkSession, root: str) -> DataFrame:
     """Users scored by who stars their repositories."""
     scores = influence.influence(influence.star_links(tables.stored_events(spark, root)))
     return scores.select(F.col("name").alias("username"), F.col("linked_by").alias("starred_by"), "score")
+
+
+def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """When, how long and on how many repositories users work at a stretch."""
+    stored = tables.stored_events(spark, root)
+    return timelines.activity_sessions(dedupe_events(stored, ("id", "username", "repo", "created_at")))

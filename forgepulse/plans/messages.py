@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgepulse.functions import parsing as fn
-from forgepulse.operators import activity, commits, history, parse, quality
+from forgepulse.operators import activity, commits, history, parse, quality, search
 from forgepulse.sources import tables
 from forgepulse.sources.feed import page_health
+from forgepulse.sources.shared import fresh_dir
 from forgepulse.sources.feed import scan_event_pages as _scan_pages
 
 TOPICS = ("users", "events", "repos")
@@ -94,3 +97,18 @@ def profile_history(spark: SparkSession, root: str) -> DataFrame:
     usable = m.where(quality.reject_reason(quality.strip_one_newline(parse.payload_text(m)), "users").isNull())
     users = parse.normalize_users(usable, keep=("msg_time", "msg_partition", "msg_offset"))
     return history.value_history(users, "username", ["repositories", "followers", "following", "created_at"])
+
+
+def search_repos(
+    spark: SparkSession, root: str, phrases: Sequence[str] = ("Memory leak", "flaky tests", "smörgåsbord 漢字")
+) -> DataFrame:
+    """The repositories whose current descriptions match search phrases best."""
+    m = tables.messages(spark, root, "repos")
+    usable = m.where(quality.reject_reason(quality.strip_one_newline(parse.payload_text(m)), "repos").isNull())
+    fields = {"name": "full_name", "description": "description"}
+    position = ("msg_time", "msg_partition", "msg_offset")
+    found = parse.flatten_fields(usable, fields, keep=position)
+    latest = found.groupBy("name").agg(F.max_by(F.struct("description"), F.struct(*position)).alias("row")).select("name", "row.*")
+    index = fresh_dir(spark, "description-index")
+    search.write_index(latest, index)
+    return search.search(spark, index, phrases)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgepulse.functions.parsing import decode_payload
@@ -19,6 +20,9 @@ from forgepulse.operators.activity import user_activity_summary
 from forgepulse.operators.activity import user_overview as join_overview
 from forgepulse.operators.events import dedupe_events
 from forgepulse.operators.merge import merge_sources
+from forgepulse.operators.parse import NORMALIZERS, payload_text
+from forgepulse.operators.quality import reject_reason, strip_one_newline
+from forgepulse.operators.timelines import latest_before
 from forgepulse.plans.report import answer_report
 from forgepulse.sources import schemas, tables
 from forgepulse.sources.shared import fresh_dir
@@ -194,3 +198,23 @@ def answers_after_ingest(
     answers = answer_report(spark, root)
     version = write_version(spark, answers.coalesce(1), f"{root}/answers")
     return spark.read.schema(answers.schema).parquet(f"{root}/answers/v={version}")
+
+
+def events_in_context(spark: SparkSession, root: str) -> DataFrame:
+    """Every event with the counters its actor and repository had at its time."""
+    out = stream_dedupe_events(spark, root).select("id", "type", "username", "repo", "created_at")
+    position = ("msg_time", "msg_partition", "msg_offset")
+    for topic, key, name in (("users", "username", "user"), ("repos", "name", "repository")):
+        m = tables.messages(spark, root, topic)
+        usable = m.where(reject_reason(strip_one_newline(payload_text(m)), topic).isNull())
+        values = schemas.USER_COUNTERS if topic == "users" else ("stars", "watchers", "forks")
+        snapshots = NORMALIZERS[topic](usable, keep=position).select(key, *position, *values)
+        if topic == "repos":
+            snapshots = snapshots.withColumnRenamed("name", "repo")
+        out = latest_before(out, snapshots, "username" if topic == "users" else "repo", name=name)
+    user, repository = F.col("user"), F.col("repository")
+    return out.select(
+        "id", "type", "username", "repo", "created_at", *[user[c].alias(c) for c in schemas.USER_COUNTERS],
+        user["msg_time"].alias("user_seen"), *[repository[c].alias(c) for c in ("stars", "watchers", "forks")],
+        repository["msg_time"].alias("repo_seen"),
+    )

@@ -15,6 +15,8 @@ from forgepulse.operators.commits import commit_table
 from forgepulse.operators.history import value_history
 from forgepulse.operators.influence import influence, star_links
 from forgepulse.operators.merge import merge_sources
+from forgepulse.operators.search import search, write_index
+from forgepulse.operators.timelines import activity_sessions, latest_before
 from forgepulse.sources.feed import first_feed_events
 from forgepulse.sources.versions import committed_versions
 from tests.builders import BASE_TIME, messages, stored_events
@@ -162,3 +164,50 @@ def test_overview_of_users_in_one_source_only(spark):
     assert (got["Ann"].repositories, got["Ann"].events, got["Ann"].first_at) == (1, 0, None)
     assert (got["ann"].last_seen, got["ann"].events, got["ann"].commits, got["ann"].repos_touched) == (None, 1, 3, 1)
     assert (got["bob"].followers, got["bob"].events, got["bob"].repos_touched) == (4, 1, 0)
+
+
+def test_sessions_equal_a_plain_scan(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(500):
+        at = BASE_TIME + dt.timedelta(minutes=rnd.choice([1, 7, 31]) * rnd.randrange(150), seconds=rnd.randrange(2))
+        rows.append((str(i), rnd.choice(["bot", "bot", "ann", None]), rnd.choice(["r", "s", None]), rnd.choice([at, at, at, None])))
+    got = activity_sessions(spark.createDataFrame(rows, "id string, username string, repo string, created_at timestamp"))
+    want = []
+    for name in ("ann", "bot"):
+        session = []
+        for _, _, repo, at in sorted((r for r in rows if r[1] == name and r[3]), key=lambda r: r[3]) + [(0, 0, 0, None)]:
+            if session and (at is None or at - session[-1][1] > dt.timedelta(minutes=30)):
+                times = [t.replace(tzinfo=None) for _, t in session]
+                want.append((name, times[0], times[-1], len(session), len({r for r, _ in session if r})))
+                session = []
+            session.append((repo, at))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_latest_before_equals_a_plain_search(spark):
+    rnd = random.Random(9)
+
+    def time():
+        return rnd.choice([None] + 9 * [BASE_TIME + dt.timedelta(minutes=20 * rnd.randrange(60))])
+
+    events = [(i, rnd.choice(["a", "b", "c", None]), time()) for i in range(300)]
+    snapshots = [(rnd.choice(["a", "b", "A", None]), time() or BASE_TIME, rnd.randrange(2), i, rnd.choice([None, i])) for i in range(80)]
+    got = latest_before(spark.createDataFrame(events, "id int, k string, created_at timestamp"),
+                        spark.createDataFrame(snapshots, "k string, msg_time timestamp, msg_partition int, msg_offset int, v int"), "k")
+    want = {}
+    for i, k, at in events:
+        older = [s for s in snapshots if k and at and s[0] == k and s[1] <= at]
+        last = max(older, key=lambda s: s[1:4], default=None)
+        want[i] = last and (last[1].replace(tzinfo=None), last[4])
+    rows = got.collect()
+    assert len(rows) == 300 and {r.id: r.snapshot and tuple(r.snapshot) for r in rows} == want
+
+
+def test_search_reads_the_written_index(spark, tmp_path):
+    texts = [("b/x", "Memory LEAK in the cache"), ("a/x", "memory leak, in the cache"), ("c", "leak leak leak"), ("d", "!?"), ("e", None), ("f", "Ünï 漢字")]
+    write_index(spark.createDataFrame(texts, "name string, description string"), str(tmp_path / "i"))
+    found = search(spark, str(tmp_path / "i"), ["leak memory", "漢字", "none", "", "漢字"], k=2).orderBy("phrase", "rank").collect()
+    assert [(r.phrase, r["rank"], r.name) for r in found] == [("leak memory", 1, "a/x"), ("leak memory", 2, "b/x"), ("漢字", 1, "f")]
+    write_index(spark.createDataFrame([], "name string, description string"), str(tmp_path / "empty"))
+    assert search(spark, str(tmp_path / "empty"), ["leak"]).collect() == []

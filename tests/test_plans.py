@@ -52,7 +52,7 @@ def test_one_json_parse_per_message(spark, data_dir):
 
 
 # Jobs that write tables round by round before they return.
-RUNS_WHEN_CALLED = {"actor_repo_components", "influential_users"}
+RUNS_WHEN_CALLED = {"actor_repo_components", "influential_users", "search_repos"}
 
 BATCH_JOBS = [
     (m, name)
