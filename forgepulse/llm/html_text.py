@@ -188,9 +188,13 @@ def _names_other(label: str) -> bool:
 
 
 def _labelled_asides(html: str, tags: list[re.Match], ends: dict[int, tuple[int, int]]) -> set[int]:
-    """The start tags of elements whose label says that they hold no article and
-    whose content agrees: neither most of the page's text outside links, nor an
-    article longer than all text outside such elements."""
+    """The start tags of elements whose label says that they hold no article, unless
+    the page would be left without one.
+
+    They go, however long they are, if an article element remains without them. Where
+    none does, they go if other running text remains or if they are less than half of
+    the page's text outside links, but for those that hold an article longer than all
+    text outside such elements."""
     before, labelled, articles = [0] * (len(tags) + 1), [], []
     total, link, at, i = 0, False, 0, 0
     while i < len(tags):
@@ -215,12 +219,26 @@ def _labelled_asides(html: str, tags: list[re.Match], ends: dict[int, tuple[int,
         after, at = ends[i]
         return before[after - (tags[after - 1].end() == at)] - before[i]
 
-    plain, last = before[-1], 0
+    apart, gone = [], [0]  # outermost labelled elements and their text up to each
     for i in labelled:
-        if i >= last:
-            plain, last = plain - text(i), ends[i][0]
-    long = [i for i in articles if i in ends and text(i) > plain]
-    return {i for i in labelled if 2 * text(i) <= before[-1] and bisect(long, i) == bisect_left(long, ends[i][0])}
+        if not apart or i >= ends[apart[-1]][0]:
+            apart.append(i)
+            gone.append(gone[-1] + text(i))
+
+    def remains(i: int) -> int:
+        """The text of an article element outside labelled ones."""
+        first, after = bisect(apart, i), bisect_left(apart, ends[i][0])
+        return 0 if first and ends[apart[first - 1]][0] > i else text(i) - gone[after] + gone[first]
+
+    articles = [i for i in articles if i in ends]
+    if any(tags[i]["name"].lower() == "article" and remains(i) >= SURGE for i in articles):
+        return set(labelled)
+    plain = before[-1] - gone[-1]
+    long = [i for i in articles if text(i) > plain]
+    return {
+        i for i in labelled
+        if (plain >= WINDOW * SURGE or 2 * text(i) <= before[-1]) and bisect(long, i) == bisect_left(long, ends[i][0])
+    }
 
 
 def page_lines(html: str, everything: bool = False) -> Lines:
@@ -269,7 +287,8 @@ def page_lines(html: str, everything: bool = False) -> Lines:
             flush()
             if name in ("article", "main"):
                 if not tag["end"]:
-                    articles += 1
+                    # What stands in an article belongs to it, other articles included.
+                    articles += len(inside) == 1
                     inside.append(articles)
                 elif len(inside) > 1:
                     inside.pop()

@@ -95,9 +95,9 @@ def _visits(shared, reach: float):
     two lists only the later one is visited, so each pair meets once."""
 
     def run(batches):
-        centres = shared.value.centres
-        square = (centres**2).sum(1)
-        for rows in batches:
+        for rows in (part for batch in batches for _, part in batch.groupby(batch["vector"].str.len())):
+            centres = shared.value[len(rows["vector"].iloc[0])].centres
+            square = (centres**2).sum(1)
             for k in range(0, len(rows), 2048):
                 part = rows.iloc[k : k + 2048]
                 x = _units(part["vector"])
@@ -128,7 +128,7 @@ def _compare(shared, similar: float, reach: float):
     """Partners between the residents and the guests of one block."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        model: Quantiser = shared.value
+        model: Quantiser = shared.value[len(rows["vector"].iloc[0])]
         rows = rows.sort_values(["guest", "id"], ignore_index=True)
         split = int((~rows["guest"]).sum())
         if split in (0, len(rows)):
@@ -163,9 +163,10 @@ def near_vectors(
     directly), ``component_id`` (the smallest id that links lead to, its own
     included) and ``kept`` (whether that is its own). Vectors that are null, zero
     or hold null or non-finite values link with nothing, nor do those without a
-    label or of another length than most. Ids must be integers and not repeat.
+    label. Vectors of different lengths never link. Ids must be integers and not repeat.
 
-    The quantiser is fitted on about ``SAMPLE`` vectors; every vector is indexed.
+    Each length has a quantiser of its own. All are fitted on about ``SAMPLE`` vectors
+    together, and every vector is indexed.
     """
     spark = vectors.sparkSession
     work = fresh_dir(spark, "vectors")
@@ -182,20 +183,24 @@ def near_vectors(
     sizes = usable.groupBy("label", F.size("vector").alias("size")).count().groupBy("size").agg(
         F.sum("count").alias("n"), F.max("count").alias("most")
     )
-    size = sizes.orderBy(F.desc("n"), "size").first()
-    if size is None:
+    sizes = {r["size"]: r for r in sizes.collect()}
+    if not sizes:
         return every.select(F.col("id").alias("vec_id"), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("vector") == size["size"])
     unique = written(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "unique")
 
-    sample = unique.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1e6 * SAMPLE / size["n"]).select("vector").toPandas()
-    sample = sample if len(sample) else unique.select("vector").limit(1).toPandas()
-    lists = min(MOST_LISTS, max(1, size["most"] // LIST_SIZE))
-    shared = spark.sparkContext.broadcast(fit_quantiser(_units(sample["vector"]), lists))
+    part = 1e6 * SAMPLE / sum(r["n"] for r in sizes.values())
+    some = unique.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < part).select("vector")
+    one_each = unique.groupBy(F.size("vector").alias("size")).agg(F.min_by("vector", "id").alias("vector")).select("vector")
+    sample = some.unionByName(one_each).toPandas()["vector"]
+    models = {}
+    for size, same in sample.groupby(sample.str.len()):
+        lists = min(MOST_LISTS, max(1, sizes[size]["most"] // LIST_SIZE))
+        models[size] = fit_quantiser(_units(same), lists)
+    shared = spark.sparkContext.broadcast(models)
     reach = float(np.sqrt(2 - 2 * similar))
 
     shape = "id bigint, label string, copies bigint, vector array<double>"
-    rows = unique.select("id", F.col("label").cast("string").alias("label"), "copies", "vector")
+    rows = unique.select("id", F.concat(F.size("vector"), F.lit(" "), F.col("label").cast("string")).alias("label"), "copies", "vector")
     visits = written(rows.mapInPandas(_visits(shared, reach), f"{shape}, list int, home boolean"), "visits")
     blocks = visits.groupBy("label", "list").agg(
         F.ceil(F.count_if("home") / BLOCK).alias("residents"), F.ceil(F.count("*") / BLOCK).alias("guests")

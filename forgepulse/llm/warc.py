@@ -1,9 +1,9 @@
 """Derived web-archive records: metadata and plain text of stored responses.
 
 Every HTML response gives two records that point back to it: a ``metadata``
-record with the page's title, links and text length, and a ``conversion`` record
-with all its visible text. Their headers keep the response's address, date,
-identifier, HTTP headers and payload digest. A record's ``header`` and ``block``
+record with the page's title, links, text length and the HTTP headers it was sent
+with, and a ``conversion`` record with all its visible text. Their headers keep the
+response's address, date, identifier and payload digest. A record's ``header`` and ``block``
 written one after the other, with an empty line after the block, are a valid
 archive in WARC 1.1 format.
 """
@@ -39,10 +39,11 @@ def _one_line(value: str | None) -> str:
     return " ".join((value or "").split())
 
 
-def _metadata(html: str, length: int) -> str:
+def _metadata(html: str, length: int, http_headers: str | None) -> str:
     title = TITLE.search(html)
     links = (LINK.search(t["rest"]) for t in TAG.finditer(html) if t["name"] and t["name"].lower() == "a" and not t["end"])
     fields = [("title", _one_line(unescape(title[1])) if title else ""), ("text-length", str(length))]
+    fields += [("http-header", _one_line(line)) for line in (http_headers or "").splitlines() if line.strip()]
     fields += [("outlink", _one_line(unescape(x[1].strip("\"'")))) for x in links if x]
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 
@@ -72,7 +73,7 @@ def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for source in batch.slice(k, 500).to_pylist():
                 html = source["payload"] or ""
                 text = "\n".join(t for t in page_lines(html, everything=True).text if t)
-                rows.append(_record("metadata", "application/warc-fields", source, _metadata(html, len(text))))
+                rows.append(_record("metadata", "application/warc-fields", source, _metadata(html, len(text), source["http_headers"])))
                 rows.append(_record("conversion", "text/plain; charset=utf-8", source, text))
             yield pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(names, types, strict=True))))
 

@@ -137,6 +137,20 @@ def test_labelled_asides_are_dropped(label):
     assert html_text.main_text(page).split("\n") == [prose(i, EN, 30) for i in range(3)]
 
 
+@pytest.mark.parametrize("label", ["comments", "sidebar", "related-posts"])
+@pytest.mark.parametrize("page", ["<article>{}</article>{}", "<div>{}</div>{}", "<article>{}{}</article>", "<main><div>{}</div>{}</main>"])
+def test_asides_longer_than_the_article(label, page):
+    aside = f"<div class={label}>" + "".join(f"<p>{prose(50 + i, EN, 60)}</p>" for i in range(9)) + "</div>"
+    assert html_text.main_text(page.format(ARTICLE, aside)).split("\n") == [prose(i, EN, 30) for i in range(3)]
+
+
+def test_articles_inside_one_another():
+    inner = f"<article><p>{prose(60, EN, 200)}</p></article>"
+    found = [prose(0, EN, 30), prose(1, EN, 30), prose(2, EN, 30), prose(60, EN, 200), "End."]
+    for outer in ("article", "main"):
+        assert html_text.main_text(f"<{outer}>{ARTICLE}{inner}<p>End.</p></{outer}>").split("\n") == found
+
+
 def test_pages_without_text(spark):
     pages = docs(spark, [None, "", "<p", "<nav>x</nav>", "plain"])
     assert [r[0] for r in pages.orderBy("doc_id").select(html_text.extract_main_text("text")).collect()] == ["", "", "", "", "plain"]
@@ -298,6 +312,13 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     assert vectors.near_vectors(table.where("false")).count() == 0
 
 
+def test_vectors_of_several_lengths(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [0.0, 1.0, 0.0]), (5, [0.0, 3.0, 0.1]), (6, [5.0]), (7, [])]
+    table = spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id bigint, embedding array<double>, label string")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vectors(table).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (0, 7)}
+
+
 def test_fingerprints_follow_the_text(spark):
     texts = [prose(i, EN + [f"w{k}" for k in range(90)], 400) for i in range(6)]
     texts += [texts[0], None, "", texts[1] + " the end"]
@@ -338,7 +359,7 @@ def test_archive_records_refer_to_their_response(spark):
     names = ["record_id", "target_uri", "date", "http_headers", "payload", "payload_digest"]
     found = warc.derived_records(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))).collect()
     metadata, text = (r for r in found if r.refers_to == "urn:1")
-    assert metadata.block == "title: A & b\r\ntext-length: 9\r\noutlink: /x?a=1&b=2\r\n"
+    assert metadata.block == "title: A & b\r\ntext-length: 9\r\nhttp-header: HTTP/1.1 200 OK\r\noutlink: /x?a=1&b=2\r\n"
     assert text.block == "go\nText \xe9"
     assert text.content_length == len(text.block.encode()) and text.block_digest == warc.digest(text.block.encode())
     assert "WARC-Refers-To: <urn:1>" in text.header and text.source_digest == "sha1:X"
