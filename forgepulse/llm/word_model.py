@@ -13,7 +13,9 @@ words. So the probabilities of a class's words sum to one without a sum over all
 
 The corpus is counted for words, class sequences and word sequences. The models are
 then trained on those counts: in each update every task sums the gradient over
-its part of them. Scores are computed in batches. Words outside the bounded table
+its part of them. Each class has weights of its own for its words, and the word
+sequences are kept by class, so a task sums and sends few classes' weights. Every
+word sequence is used in one of the updates. Scores are computed in batches. Words outside the bounded table
 of frequent ones are looked up in the full counts by a join.
 """
 
@@ -41,9 +43,10 @@ SLICE_TEXTS = 1000
 END = np.uint64(1)
 ID_BITS = 18  # a word's number in a counted sequence
 LEAST_CELLS, MOST_CELLS = 16, 22  # bits of the weights of word features, which grow with the counted sequences
-FORK_UPDATES = 4
+FORK_UPDATES = 4  # each with its own share of the word sequences
 PRIOR = 1.0  # pulls the weights of seldom seen features to 0
-BLOCK = 1 << 16  # weights summed together
+AREA_BITS = 5  # each class of several words has its own area of the weights
+PART = 1 << 22  # word sequences of one class that are kept together
 #: Which of the three preceding classes (nearest first) each feature looks at.
 TEMPLATES = ((), (0,), (1,), (2,), (0, 1), (0, 2))
 
@@ -70,12 +73,15 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @dataclass
 class Forks:
     """The way to each leaf: the forks passed, the side taken (1 or -1) and how
-    much the words' counts alone speak for that side."""
+    much the words' counts alone speak for that side. For each leaf also the area of
+    its weights, and the natural logarithm of its share in its class."""
 
     at: np.ndarray
     fork: np.ndarray
     side: np.ndarray
     prior: np.ndarray
+    area: np.ndarray
+    share: np.ndarray
 
     def cells(self, grams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """For each fork on the way to the last word of each sequence: the sequence,
@@ -85,11 +91,13 @@ class Forks:
         row = np.repeat(np.arange(len(grams)), steps)
         place = np.arange(len(row)) + np.repeat(self.at[leaf] - np.cumsum(steps) + steps, steps)
         fork = self.fork[place].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        size = bits - AREA_BITS
+        area = (self.area[leaf] << size)[row]
         before = (grams >> ID_BITS).astype(np.uint64)
         one, two = before & np.uint64((1 << ID_BITS) - 1), before >> np.uint64(ID_BITS)
         features = one + np.uint64(1 << 40), two + np.uint64(2 << 40), before + np.uint64(3 << 40)
         spread = np.uint64(0xD6E8FEB86659FD93)
-        return row, place, [(((mix(f)[row] ^ fork) * spread) >> np.uint64(64 - bits)).astype(np.int64) for f in features]
+        return row, place, [(((mix(f)[row] ^ fork) * spread) >> np.uint64(64 - size)).view(np.int64) + area for f in features]
 
 
 def plant(mass: np.ndarray, classes: np.ndarray) -> Forks:
@@ -111,12 +119,14 @@ def plant(mass: np.ndarray, classes: np.ndarray) -> Forks:
     while len(node):
         on = up[node] >= 0
         node, leaf = node[on], leaf[on]
-        ways.append((leaf, up[node] - n, side[node], np.log(total[node] / (total[up[node]] - total[node]))))
+        prior = np.log(total[node] / (total[up[node]] - total[node]))
+        ways.append((leaf.astype(np.int32), (up[node] - n).astype(np.int32), side[node], prior.astype(np.float32)))
         node = up[node]
     leaf, fork, taken, prior = (np.concatenate(x) for x in zip(*ways, strict=True))
     order = np.argsort(leaf, kind="stable")
     at = np.searchsorted(leaf[order], np.arange(n + 1))
-    return Forks(at, fork[order], taken[order], prior[order].astype(np.float32))
+    share = -np.bincount(leaf, np.log1p(np.exp(-prior.astype(float))), n)
+    return Forks(at, fork[order], taken[order], prior[order], classes % (1 << AREA_BITS), share)
 
 
 @dataclass
@@ -160,17 +170,17 @@ class Vocabulary:
 def _vocabulary(counts: DataFrame) -> Vocabulary:
     """Everything gathered here is bounded: prefixes by their two bytes, words by
     a least count that no more than ``FREQUENT`` reach."""
-    steps = counts.groupBy("n").count().orderBy(F.desc("n")).limit(FREQUENT).toPandas()
+    steps = counts.groupBy("n").count().orderBy(F.desc("n")).limit(FREQUENT).toArrow().to_pandas()
     few = steps[steps["count"].cumsum() <= FREQUENT]
     least = int(few["n"].min()) if len(few) else 1 << 62
-    top = counts.where((F.col("n") >= least) | (F.col("word") == int(END))).toPandas()
+    top = counts.where((F.col("n") >= least) | (F.col("word") == int(END))).toArrow().to_pandas()
     top["word"] = top["word"].to_numpy().view(np.uint64)
     order = top.sort_values(["n", "word"], ascending=False)
     single = np.sort(np.append(order[order["word"] != END]["word"].to_numpy()[: SINGLE - 1], END))
     alone = top[top["word"].isin(single)]
     top = top.sort_values("word")
 
-    groups = counts.groupBy("prefix").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    groups = counts.groupBy("prefix").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toArrow().to_pandas()
     less = alone.groupby("prefix").agg(n=("n", "sum"), words=("n", "size"))
     groups = groups.set_index("prefix").sub(less, fill_value=0).sort_values("n", ascending=False)
     # The largest groups take turns with the smallest, so classes are of similar size.
@@ -288,11 +298,14 @@ def _train(sequences: DataFrame) -> np.ndarray:
 def _word_sequences(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary: Vocabulary = shared.value
+        parts = np.maximum(1, np.ceil(vocabulary.size / PART)).astype(np.int64)
         for batch in batches:
             for words, prefix, begin in text_tokens(batch["text"]):
                 classes = vocabulary.classes(words, prefix)
-                gram, n = np.unique(vocabulary.grams(words, classes, begin)[classes >= SINGLE], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], names=["gram", "n"])
+                gram, at, n = np.unique(vocabulary.grams(words, classes, begin)[classes >= SINGLE], return_index=True, return_counts=True)
+                of = classes[classes >= SINGLE][at]
+                part = of + CLASSES * ((mix(gram.view(np.uint64)) >> np.uint64(8)).view(np.int64) % parts[of])
+                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(gram), pa.array(n)], names=["part", "gram", "n"])
 
     return run
 
@@ -300,43 +313,49 @@ def _word_sequences(shared):
 def gains(forks: Forks, weights: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """By how much the words before it raise the natural logarithm of the last
     word's probability in its class, for each sequence."""
-    row, place, cells = forks.cells(grams, len(weights).bit_length() - 1)
-    prior = forks.prior[place]
-    now = prior + forks.side[place] * sum(weights[c] for c in cells)
-    return np.bincount(row, np.log1p(np.exp(-prior)) - np.log1p(np.exp(-now)), len(grams))
+    row, place, (a, b, c) = forks.cells(grams, len(weights).bit_length() - 1)
+    now = forks.prior[place] + forks.side[place] * (weights[a] + weights[b] + weights[c])
+    return -np.bincount(row, np.log(1 + np.exp(-now)), len(grams)) - forks.share[grams & ((1 << ID_BITS) - 1)]
 
 
 def _fork_sums(shared):
-    """The gradient and curvature of every weight over a task's sequences."""
+    """The gradient and curvature of the weights over a task's sequences, a row for
+    each class among them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forks, weights = shared.value
-        slope, bend = np.zeros(len(weights)), np.zeros(len(weights))
+        forks, weights, _ = shared.value
+        sums = np.zeros(len(weights), np.complex128)  # both at once, as one number
+        met = np.zeros(1 << AREA_BITS, bool)
         for batch in batches:
             grams, n = (c.to_numpy() for c in batch.columns)
+            met[forks.area[grams & ((1 << ID_BITS) - 1)]] = True
             row, place, cells = forks.cells(grams, len(weights).bit_length() - 1)
             side = forks.side[place]
             miss = 1 / (1 + np.exp(forks.prior[place] + side * sum(weights[c] for c in cells)))
-            up, curve = n[row] * side * miss, n[row] * miss * (1 - miss)
+            both = np.empty(len(row), np.complex128)
+            both.real, both.imag = n[row] * side * miss, n[row] * miss * (1 - miss)
             for c in cells:
-                np.add.at(slope, c, up)
-                np.add.at(bend, c, curve)
-        for k in range(0, len(weights), BLOCK):
-            parts = [pa.array([x[k : k + BLOCK].astype(np.float32).tobytes()], pa.binary()) for x in (slope, bend)]
-            yield pa.RecordBatch.from_arrays([pa.array([k]), *parts], names=["block", "slope", "bend"])
+                np.add.at(sums, c, both)
+        for k in np.flatnonzero(met):
+            area = sums.reshape(len(met), -1)[k]
+            parts = [pa.array([x.astype(np.float32).tobytes()], pa.binary()) for x in (area.real, area.imag)]
+            yield pa.RecordBatch.from_arrays([pa.array([k]), *parts], names=["area", "slope", "bend"])
 
     return run
 
 
 def _step(shared):
-    """One damped Newton step for a block of weights."""
+    """One damped Newton step for a class's weights, by the curvature of all
+    sequences used so far."""
 
     def run(table: pa.Table) -> pa.Table:
         slope, bend = (sum(np.frombuffer(x.as_py(), np.float32).astype(float) for x in table[c]) for c in ("slope", "bend"))
-        k = table["block"][0].as_py()
-        old = shared.value[1][k : k + BLOCK]
-        new = old + (slope - PRIOR * old) / (bend + PRIOR) / 3  # three features share each step
-        return pa.table({"block": [k], "weights": pa.array([new.astype(np.float32).tobytes()], pa.binary())})
+        k = table["area"][0].as_py()
+        old, before = (x.reshape(1 << AREA_BITS, -1)[k] for x in shared.value[1:])
+        bend += before
+        new = old + slope / (bend + PRIOR) / 3  # three features share each step
+        columns = [pa.array([x.astype(np.float32).tobytes()], pa.binary()) for x in (new, bend)]
+        return pa.table([pa.array([k]), *columns], names=["area", "weights", "bend"])
 
     return run
 
@@ -355,18 +374,18 @@ def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def _train_forks(grams: DataFrame, forks: Forks | None) -> np.ndarray:
-    """Weights of the word features by damped Newton steps over all counted word
-    sequences."""
+    """Weights of the word features by damped Newton steps, each over its own share
+    of the counted word sequences."""
     spark = grams.sparkSession
     bits = min(MOST_CELLS, max(LEAST_CELLS, grams.count().bit_length()))
-    weights = np.zeros(1 << bits, np.float32)
-    grams = grams.coalesce(spark.sparkContext.defaultParallelism)
-    shape = "block bigint, slope binary, bend binary"
-    for _ in range(FORK_UPDATES if forks else 0):
-        shared = spark.sparkContext.broadcast((forks, weights))
-        sums = grams.mapInArrow(_fork_sums(shared), shape)
-        for r in sums.groupBy("block").applyInArrow(_step(shared), "block bigint, weights binary").collect():
-            weights[r.block : r.block + BLOCK] = np.frombuffer(r.weights, np.float32)
+    weights, bend = np.zeros((2, 1 << bits), np.float32)
+    for update in range(FORK_UPDATES if forks else 0):
+        shared = spark.sparkContext.broadcast((forks, weights, bend))
+        share = grams.where(F.pmod(F.xxhash64("gram"), F.lit(FORK_UPDATES)) == update).select("gram", "n")
+        sums = share.mapInArrow(_fork_sums(shared), "area bigint, slope binary, bend binary")
+        for r in sums.groupBy("area").applyInArrow(_step(shared), "area bigint, weights binary, bend binary").collect():
+            for x, new in ((weights, r.weights), (bend, r.bend)):
+                x.reshape(1 << AREA_BITS, -1)[r.area] = np.frombuffer(new, np.float32)
         shared.destroy()
     return weights
 
@@ -383,7 +402,8 @@ def _scores(shared):
                 model = np.concatenate([log_probabilities(weights, context[k : k + 8192]) for k in range(0, len(context), 8192)])
                 model = model[at, classes] / np.log(10) - np.log10(vocabulary.size)[classes]
                 if vocabulary.forks:
-                    inner = np.flatnonzero(classes >= SINGLE)
+                    inner = np.argsort(classes.astype(np.int8), kind="stable")  # a class's weights lie together
+                    inner = inner[np.count_nonzero(classes < SINGLE) :]
                     grams = vocabulary.grams(words, classes, begin)[inner]
                     for k in range(0, len(inner), 1 << 16):
                         model[inner[k : k + (1 << 16)]] += gains(vocabulary.forks, fork_weights, grams[k : k + (1 << 16)]) / np.log(10)
@@ -434,10 +454,10 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     sequences = learn.mapInArrow(_sequences(shared), "context bigint, class bigint, n bigint")
     sequences = sequences.groupBy("context", "class").agg(F.sum("n").alias("n")).repartition(TASKS, "context")
     sequences = sequences.groupBy("context").agg(F.collect_list("class").alias("classes"), F.collect_list("n").alias("counts"))
-    weights = _train(written(sequences, "sequences"))
+    weights = _train(written(sequences, "sequences").coalesce(TASKS))
     with _brief_shuffles(spark):
-        grams = learn.mapInArrow(_word_sequences(shared), "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-        fork_weights = _train_forks(written(grams, "grams"), vocabulary.forks)
+        grams = learn.mapInArrow(_word_sequences(shared), "part bigint, gram bigint, n bigint").repartition("part")
+        fork_weights = _train_forks(written(grams.drop("part"), "grams"), vocabulary.forks)
 
     shared = spark.sparkContext.broadcast((vocabulary, weights, fork_weights))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
