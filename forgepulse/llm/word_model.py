@@ -125,7 +125,7 @@ def plant(mass: np.ndarray, classes: np.ndarray) -> Forks:
     leaf, fork, taken, prior = (np.concatenate(x) for x in zip(*ways, strict=True))
     order = np.argsort(leaf, kind="stable")
     at = np.searchsorted(leaf[order], np.arange(n + 1))
-    share = -np.bincount(leaf, np.log1p(np.exp(-prior.astype(float))), n)
+    share = np.log(mass / np.bincount(classes, mass)[classes])
     return Forks(at, fork[order], taken[order], prior[order], classes % (1 << AREA_BITS), share)
 
 
@@ -323,7 +323,7 @@ def _fork_sums(shared):
     each class among them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forks, weights, _ = shared.value
+        forks, weights = shared.value
         sums = np.zeros(len(weights), np.complex128)  # both at once, as one number
         met = np.zeros(1 << AREA_BITS, bool)
         for batch in batches:
@@ -345,14 +345,13 @@ def _fork_sums(shared):
 
 
 def _step(shared):
-    """One damped Newton step for a class's weights, by the curvature of all
-    sequences used so far."""
+    """One damped Newton step for a class's weights. The curvature of the sequences
+    used before comes as a row without a slope."""
 
     def run(table: pa.Table) -> pa.Table:
-        slope, bend = (sum(np.frombuffer(x.as_py(), np.float32).astype(float) for x in table[c]) for c in ("slope", "bend"))
+        slope, bend = (sum(np.frombuffer(x.as_py(), np.float32).astype(float) for x in table[c].drop_null()) for c in ("slope", "bend"))
         k = table["area"][0].as_py()
-        old, before = (x.reshape(1 << AREA_BITS, -1)[k] for x in shared.value[1:])
-        bend += before
+        old = shared.value[1].reshape(1 << AREA_BITS, -1)[k]
         new = old + slope / (bend + PRIOR) / 3  # three features share each step
         columns = [pa.array([x.astype(np.float32).tobytes()], pa.binary()) for x in (new, bend)]
         return pa.table([pa.array([k]), *columns], names=["area", "weights", "bend"])
@@ -373,20 +372,23 @@ def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def _train_forks(grams: DataFrame, forks: Forks | None) -> np.ndarray:
+def _train_forks(grams: DataFrame, forks: Forks | None, work: str) -> np.ndarray:
     """Weights of the word features by damped Newton steps, each over its own share
-    of the counted word sequences."""
+    of the counted word sequences. Steps are written to folders under ``work``."""
     spark = grams.sparkSession
     bits = min(MOST_CELLS, max(LEAST_CELLS, grams.count().bit_length()))
-    weights, bend = np.zeros((2, 1 << bits), np.float32)
+    weights, steps = np.zeros(1 << bits, np.float32), None
     for update in range(FORK_UPDATES if forks else 0):
-        shared = spark.sparkContext.broadcast((forks, weights, bend))
+        shared = spark.sparkContext.broadcast((forks, weights))
         share = grams.where(F.pmod(F.xxhash64("gram"), F.lit(FORK_UPDATES)) == update).select("gram", "n")
         sums = share.mapInArrow(_fork_sums(shared), "area bigint, slope binary, bend binary")
-        for r in sums.groupBy("area").applyInArrow(_step(shared), "area bigint, weights binary, bend binary").collect():
-            for x, new in ((weights, r.weights), (bend, r.bend)):
-                x.reshape(1 << AREA_BITS, -1)[r.area] = np.frombuffer(new, np.float32)
+        if steps is not None:
+            sums = sums.union(steps.select("area", F.lit(None).cast("binary"), "bend"))
+        sums.groupBy("area").applyInArrow(_step(shared), "area bigint, weights binary, bend binary").write.parquet(f"{work}/{update}")
         shared.destroy()
+        steps = spark.read.parquet(f"{work}/{update}")
+        for r in steps.select("area", "weights").collect():
+            weights.reshape(1 << AREA_BITS, -1)[r.area] = np.frombuffer(r.weights, np.float32)
     return weights
 
 
@@ -405,8 +407,8 @@ def _scores(shared):
                     inner = np.argsort(classes.astype(np.int8), kind="stable")  # a class's weights lie together
                     inner = inner[np.count_nonzero(classes < SINGLE) :]
                     grams = vocabulary.grams(words, classes, begin)[inner]
-                    for k in range(0, len(inner), 1 << 16):
-                        model[inner[k : k + (1 << 16)]] += gains(vocabulary.forks, fork_weights, grams[k : k + (1 << 16)]) / np.log(10)
+                    for k in range(0, len(inner), 1 << 14):
+                        model[inner[k : k + (1 << 14)]] += gains(vocabulary.forks, fork_weights, grams[k : k + (1 << 14)]) / np.log(10)
                 n = vocabulary.known(words)
                 share = np.where(n > 0, np.log10(n + 0.5), 0)
                 rare = np.flatnonzero(n == 0)
@@ -457,7 +459,8 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     weights = _train(written(sequences, "sequences").coalesce(TASKS))
     with _brief_shuffles(spark):
         grams = learn.mapInArrow(_word_sequences(shared), "part bigint, gram bigint, n bigint").repartition("part")
-        fork_weights = _train_forks(written(grams.drop("part"), "grams"), vocabulary.forks)
+        fork_weights = _train_forks(written(grams.drop("part"), "grams"), vocabulary.forks, f"{work}/steps")
+    shared.destroy()
 
     shared = spark.sparkContext.broadcast((vocabulary, weights, fork_weights))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
