@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.operators import activity, approx, components, influence, timelines
+from forgepulse.operators import activity, approx, components, influence, similar, timelines
 from forgepulse.operators.events import dedupe_events
 from forgepulse.sources import tables
 
@@ -96,6 +96,13 @@ def influential_users(spark: SparkSession, root: str) -> DataFrame:
     return scores.select(F.col("name").alias("username"), F.col("linked_by").alias("starred_by"), "score")
 
 
+def similar_repos(spark: SparkSession, root: str) -> DataFrame:
+    """For every repository the ten that the same users starred."""
+    stars = tables.stored_events(spark, root).where("type = 'WatchEvent'")
+    found = similar.similar_items(stars, "repo", "username")
+    return found.select(F.col("item").alias("repo"), "rank", F.col("other").alias("similar_repo"), "shared", "similarity")
+
+
 def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     """When, how long and on how many repositories users work at a stretch."""
     stored = tables.stored_events(spark, root)

@@ -16,6 +16,7 @@ from forgepulse.operators.history import value_history
 from forgepulse.operators.influence import influence, star_links
 from forgepulse.operators.merge import merge_sources
 from forgepulse.operators.search import search, write_index
+from forgepulse.operators.similar import similar_items
 from forgepulse.operators.timelines import activity_sessions, latest_before
 from forgepulse.sources.feed import first_feed_events
 from forgepulse.sources.versions import committed_versions
@@ -204,6 +205,28 @@ def test_latest_before_equals_a_plain_search(spark):
     assert len(rows) == 300 and {r.id: r.snapshot and tuple(r.snapshot) for r in rows} == want
 
 
+@pytest.mark.parametrize("busy", [1, 4, 12, 1000])
+def test_similar_items_equal_comparing_all_pairs(spark, busy):
+    rnd = random.Random(busy)
+    likes = {(f"r{rnd.randrange(70)}", f"u{int(40 * rnd.random() ** 2)}") for _ in range(260)}
+    likes |= {(f"r{i}", f"bot{b}") for i in range(90) for b in range(4) if i % (b + 2) or b == 3}
+    rows = 2 * list(likes) + [(None, "u1"), ("r1", None)]
+    got = similar_items(spark.createDataFrame(rows, "item string, user string"), most=3, busy=busy).collect()
+    fans = {}
+    for item, user in likes:
+        fans.setdefault(item, set()).add(user)
+    want = []
+    for a in fans:
+        near = [(-len(fans[a] & fans[b]) / len(fans[a] | fans[b]), -len(fans[a] & fans[b]), b) for b in fans if b != a]
+        near = sorted(x for x in near if x[1] <= -2)[:3]
+        want += [(a, i + 1, b, -n, -s) for i, (s, n, b) in enumerate(near)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_similar_items_without_likes(spark):
+    assert similar_items(spark.createDataFrame([], "item string, user string")).collect() == []
+
+
 def test_search_reads_the_written_index(spark, tmp_path):
     texts = [("b/x", "Memory LEAK in the cache"), ("a/x", "memory leak, in the cache"), ("c", "leak leak leak"), ("d", "!?"), ("e", None), ("f", "Ünï 漢字")]
     write_index(spark.createDataFrame(texts, "name string, description string"), str(tmp_path / "i"))
