@@ -47,6 +47,7 @@ FORK_UPDATES = 4  # each with its own share of the word sequences
 PRIOR = 1.0  # pulls the weights of seldom seen features to 0
 AREA_BITS = 5  # each class of several words has its own area of the weights
 PART = 1 << 22  # word sequences of one class that are kept together
+BLOCK = 256  # of them in one row
 #: Which of the three preceding classes (nearest first) each feature looks at.
 TEMPLATES = ((), (0,), (1,), (2,), (0, 1), (0, 2))
 
@@ -296,6 +297,9 @@ def _train(sequences: DataFrame) -> np.ndarray:
 
 
 def _word_sequences(shared):
+    """Counted word sequences in rows of up to ``BLOCK``, all of one class and for the
+    same update: Spark moves far fewer rows than sequences."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary: Vocabulary = shared.value
         parts = np.maximum(1, np.ceil(vocabulary.size / PART)).astype(np.int64)
@@ -304,8 +308,17 @@ def _word_sequences(shared):
                 classes = vocabulary.classes(words, prefix)
                 gram, at, n = np.unique(vocabulary.grams(words, classes, begin)[classes >= SINGLE], return_index=True, return_counts=True)
                 of = classes[classes >= SINGLE][at]
-                part = of + CLASSES * ((mix(gram.view(np.uint64)) >> np.uint64(8)).view(np.int64) % parts[of])
-                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(gram), pa.array(n)], names=["part", "gram", "n"])
+                spread = (mix(gram.view(np.uint64)) >> np.uint64(8)).view(np.int64)
+                key = (of + CLASSES * (spread % parts[of])) * FORK_UPDATES + (spread >> 32) % FORK_UPDATES
+                order = np.argsort(key.astype(np.min_scalar_type(key.max(initial=0))), kind="stable")
+                key, gram, n = key[order], gram[order], n[order].astype(np.uint32)
+                cuts = np.union1d(np.flatnonzero(np.diff(key)) + 1, np.arange(0, len(key), BLOCK))
+                for k in range(0, len(cuts), 1 << 12):
+                    start = cuts[k : k + (1 << 12)]
+                    ends = np.append(start[1:], cuts[k + (1 << 12)] if k + (1 << 12) < len(cuts) else len(key))
+                    blocks = [pa.array([x[a:b].tobytes() for a, b in zip(start.tolist(), ends.tolist(), strict=True)], pa.binary()) for x in (gram, n)]
+                    part, turn = np.divmod(key[start], FORK_UPDATES)
+                    yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(turn), *blocks], names=["part", "turn", "grams", "counts"])
 
     return run
 
@@ -327,15 +340,17 @@ def _fork_sums(shared):
         sums = np.zeros(len(weights), np.complex128)  # both at once, as one number
         met = np.zeros(1 << AREA_BITS, bool)
         for batch in batches:
-            grams, n = (c.to_numpy() for c in batch.columns)
-            met[forks.area[grams & ((1 << ID_BITS) - 1)]] = True
-            row, place, cells = forks.cells(grams, len(weights).bit_length() - 1)
-            side = forks.side[place]
-            miss = 1 / (1 + np.exp(forks.prior[place] + side * sum(weights[c] for c in cells)))
-            both = np.empty(len(row), np.complex128)
-            both.real, both.imag = n[row] * side * miss, n[row] * miss * (1 - miss)
-            for c in cells:
-                np.add.at(sums, c, both)
+            all_grams, all_n = (np.frombuffer(b"".join(c.to_pylist()), t) for c, t in zip(batch.columns, (np.int64, np.uint32), strict=True))
+            for k in range(0, len(all_grams), 1 << 14):
+                grams, n = all_grams[k : k + (1 << 14)], all_n[k : k + (1 << 14)]
+                met[forks.area[grams & ((1 << ID_BITS) - 1)]] = True
+                row, place, cells = forks.cells(grams, len(weights).bit_length() - 1)
+                side = forks.side[place]
+                miss = 1 / (1 + np.exp(forks.prior[place] + side * sum(weights[c] for c in cells)))
+                both = np.empty(len(row), np.complex128)
+                both.real, both.imag = n[row] * side * miss, n[row] * miss * (1 - miss)
+                for c in cells:
+                    np.add.at(sums, c, both)
         for k in np.flatnonzero(met):
             area = sums.reshape(len(met), -1)[k]
             parts = [pa.array([x.astype(np.float32).tobytes()], pa.binary()) for x in (area.real, area.imag)]
@@ -376,11 +391,12 @@ def _train_forks(grams: DataFrame, forks: Forks | None, work: str) -> np.ndarray
     """Weights of the word features by damped Newton steps, each over its own share
     of the counted word sequences. Steps are written to folders under ``work``."""
     spark = grams.sparkSession
-    bits = min(MOST_CELLS, max(LEAST_CELLS, grams.count().bit_length()))
+    size = grams.agg(F.sum(F.octet_length("grams"))).first()[0] or 0
+    bits = min(MOST_CELLS, max(LEAST_CELLS, (size // 8).bit_length()))
     weights, steps = np.zeros(1 << bits, np.float32), None
     for update in range(FORK_UPDATES if forks else 0):
         shared = spark.sparkContext.broadcast((forks, weights))
-        share = grams.where(F.pmod(F.xxhash64("gram"), F.lit(FORK_UPDATES)) == update).select("gram", "n")
+        share = grams.where(F.col("turn") == update).select("grams", "counts")
         sums = share.mapInArrow(_fork_sums(shared), "area bigint, slope binary, bend binary")
         if steps is not None:
             sums = sums.union(steps.select("area", F.lit(None).cast("binary"), "bend"))
@@ -458,7 +474,7 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     sequences = sequences.groupBy("context").agg(F.collect_list("class").alias("classes"), F.collect_list("n").alias("counts"))
     weights = _train(written(sequences, "sequences").coalesce(TASKS))
     with _brief_shuffles(spark):
-        grams = learn.mapInArrow(_word_sequences(shared), "part bigint, gram bigint, n bigint").repartition("part")
+        grams = learn.mapInArrow(_word_sequences(shared), "part bigint, turn bigint, grams binary, counts binary").repartition("part")
         fork_weights = _train_forks(written(grams.drop("part"), "grams"), vocabulary.forks, f"{work}/steps")
     shared.destroy()
 
