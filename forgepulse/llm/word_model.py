@@ -217,11 +217,16 @@ def _sequences(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary: Vocabulary = shared.value
         end = int(np.searchsorted(vocabulary.single, END))
+        seen = np.zeros(CLASSES**4, np.int64)
         for batch in batches:
             for words, prefix, begin in text_tokens(batch["text"]):
                 classes = vocabulary.classes(words, prefix)
-                code, n = np.unique(_contexts(classes, begin, end) * CLASSES + classes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(code // CLASSES), pa.array(code % CLASSES), pa.array(n)], names=["context", "class", "n"])
+                np.add.at(seen, _contexts(classes, begin, end) * CLASSES + classes, 1)
+        found = np.flatnonzero(seen)
+        for k in range(0, len(found), 1 << 17):
+            code = found[k : k + (1 << 17)]
+            columns = [pa.array(x) for x in (code // CLASSES, code % CLASSES, seen[code])]
+            yield pa.RecordBatch.from_arrays(columns, names=["context", "class", "n"])
 
     return run
 
