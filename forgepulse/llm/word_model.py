@@ -47,7 +47,7 @@ FORK_UPDATES = 4  # each with its own share of the word sequences
 PRIOR = 1.0  # pulls the weights of seldom seen features to 0
 AREA_BITS = 5  # each class of several words has its own area of the weights
 PART = 1 << 22  # word sequences of one class that are kept together
-BLOCK = 256  # of them in one row
+BLOCK = 64  # of them in one row
 #: Which of the three preceding classes (nearest first) each feature looks at.
 TEMPLATES = ((), (0,), (1,), (2,), (0, 1), (0, 2))
 
@@ -345,9 +345,9 @@ def _fork_sums(shared):
         sums = np.zeros(len(weights), np.complex128)  # both at once, as one number
         met = np.zeros(1 << AREA_BITS, bool)
         for batch in batches:
-            all_grams, all_n = (np.frombuffer(b"".join(c.to_pylist()), t) for c, t in zip(batch.columns, (np.int64, np.uint32), strict=True))
-            for k in range(0, len(all_grams), 1 << 14):
-                grams, n = all_grams[k : k + (1 << 14)], all_n[k : k + (1 << 14)]
+            for k in range(0, batch.num_rows, 256):
+                columns = zip(batch.slice(k, 256).columns, (np.int64, np.uint32), strict=True)
+                grams, n = (np.frombuffer(b"".join(c.to_pylist()), t) for c, t in columns)
                 met[forks.area[grams & ((1 << ID_BITS) - 1)]] = True
                 row, place, cells = forks.cells(grams, len(weights).bit_length() - 1)
                 side = forks.side[place]
