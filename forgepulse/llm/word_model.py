@@ -91,14 +91,15 @@ class Forks:
         steps = self.at[leaf + 1] - self.at[leaf]
         row = np.repeat(np.arange(len(grams)), steps)
         place = np.arange(len(row)) + np.repeat(self.at[leaf] - np.cumsum(steps) + steps, steps)
-        fork = self.fork[place].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        fork = self.fork[place].astype(np.uint32) * np.uint32(0x9E3779B9)
         size = bits - AREA_BITS
-        area = (self.area[leaf] << size)[row]
+        area = (self.area[leaf] << size).astype(np.uint32)[row]
         before = (grams >> ID_BITS).astype(np.uint64)
         one, two = before & np.uint64((1 << ID_BITS) - 1), before >> np.uint64(ID_BITS)
         features = one + np.uint64(1 << 40), two + np.uint64(2 << 40), before + np.uint64(3 << 40)
-        spread = np.uint64(0xD6E8FEB86659FD93)
-        return row, place, [(((mix(f)[row] ^ fork) * spread) >> np.uint64(64 - size)).view(np.int64) + area for f in features]
+        halves = ((mix(f) >> np.uint64(32)).astype(np.uint32)[row] for f in features)
+        spread, shift = np.uint32(0xD6E8FEB9), np.uint32(32 - size)
+        return row, place, [((((h ^ fork) * spread) >> shift) | area).astype(np.int64) for h in halves]
 
 
 def plant(mass: np.ndarray, classes: np.ndarray) -> Forks:
