@@ -12,11 +12,10 @@ short one.
 Signatures are cut into bands, and documents that share a band are candidates.
 First each is compared with two of the band's members, its smallest and its largest
 id, which settles nearly all groups. Where a band's members are still in several
-groups, they are compared in rounds. Each round sorts every band by other coordinates
-of the signatures, a new part each time, so that the most similar documents come to
-stand together, and compares neighbours of different groups. The rounds end when one
-finds no more links. A round has no more pairs than bands have members, however large
-a group of candidates is.
+groups, every member is compared with all those of other groups. A large band is cut
+into blocks for that, and each task compares two of them. It reports only as many links
+as it takes to join the groups, so pairs are never written out, however many there are.
+Two blocks of the band's largest group need not meet.
 
 A few bits of each coordinate tell how similar two documents are, but for a small
 error; only pairs that may be similar enough are compared exactly, by all their
@@ -27,7 +26,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +46,8 @@ PER_NUMBER = 64 // BITS
 LOWEST = int(("0" * (BITS - 1) + "1") * PER_NUMBER, 2)  # of each coordinate's bits
 #: How far below ``similar`` the estimate from sketches may be; 4 times its standard error.
 MARGIN = 0.1
-#: How many of those that follow it in a band a document is compared with in a round.
-NEAR = 32
+#: About how many of a band's members are in a block.
+BLOCK = 512
 TIME = np.uint64(0xD1B54A32D192ED03)
 AIM = np.uint64(0x8CB92BA72F3D8DD7)
 
@@ -146,28 +144,51 @@ def _least_equal(similar: float) -> float:
     return BANDS * ROWS * (lowest + (1 - lowest) * 2.0**-BITS)
 
 
-def _neighbours(similar: float):
-    """Pairs of ids that stand close together in a band, are in different groups and may
-    be similar."""
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, sketch = np.zeros((3, 0), np.int64), np.zeros((0, BANDS * ROWS // PER_NUMBER), np.int64)
-        for batch in batches:
-            new = batch["sketch"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            rows = np.concatenate([rows, [batch[c].to_numpy() for c in ("band", "part", "id")]], 1)
-            sketch = np.concatenate([sketch, new]) if len(new) else sketch
-            (band, part, ids), found = rows, [np.zeros((2, 0), np.int64)]
-            for away in range(1, min(NEAR, len(ids) - 1) + 1):
-                meet = np.flatnonzero((band[away:] == band[:-away]) & (part[away:] != part[:-away]))
-                bits = sketch[meet] ^ sketch[meet + away]
-                bits |= bits >> 2
-                apart = np.bitwise_count((bits | bits >> 1) & LOWEST).sum(1)
-                meet = meet[BANDS * ROWS - apart >= _least_equal(similar)]
-                found.append(np.stack([ids[meet], ids[meet + away]]))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, 1)], names=["a", "b"])
-            rows, sketch = rows[:, -NEAR:], sketch[-NEAR:]
-
-    return pair
+def _joining(similar: float):
+    """Pairs of groups that similar texts of two blocks link, as many as it takes to
+    join them. All texts of different groups are compared."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, block, group = (table[c].to_numpy() for c in ("id", "block", "part"))
+        sketch = np.concatenate([c.flatten().to_numpy() for c in table["sketch"].chunks]).reshape(len(ids), -1)
+        size = np.concatenate([c.value_lengths().to_numpy() for c in table["regions"].chunks])
+        codes = np.unique(np.concatenate([c.flatten().to_numpy() for c in table["regions"].chunks]), return_inverse=True)[1]
+        texts, held = np.split(codes, np.cumsum(size)[:-1]), np.zeros(len(codes), bool)
+        one, two = (np.flatnonzero(block == table[c][0].as_py()) for c in ("one", "two"))
+        now, found = group.copy(), [np.zeros((0, 2), np.int64)]
+        for i in one:
+            near = two[(now[two] != now[i]) & ((block[two] != block[i]) | (ids[two] > ids[i]))]
+            bits = sketch[near] ^ sketch[i]
+            bits |= bits >> 2
+            apart = np.bitwise_count((bits | bits >> 1) & LOWEST).sum(1)
+            near = near[BANDS * ROWS - apart >= _least_equal(similar)]
+            held[texts[i]] = True
+            common = np.array([np.count_nonzero(held[texts[j]]) for j in near], np.int64)
+            held[texts[i]] = False
+            for j in near[common >= similar * (size[i] + size[near] - common)]:
+                if now[j] != now[i]:
+                    found.append(np.array([[group[i], group[j]]]))
+                    now[now == now[j]] = now[i]
+        return pa.table([pa.array(x) for x in np.concatenate(found).T], names=["a", "b"])
+
+    return compare
+
+
+def _blocks(placed: DataFrame, split: DataFrame) -> DataFrame:
+    """The members of bands that are ``split`` among several groups, once for each pair
+    of blocks ``one`` and ``two`` that they are compared in.
+
+    A large band has ``mains`` blocks of its largest group, which meet only the
+    ``others``.
+    """
+    large = F.col("n") > BLOCK
+    main = large & (F.col("part") == F.col("main"))
+    mains = F.when(large, F.ceil(F.col("most") / BLOCK)).otherwise(0)
+    others = F.ceil(F.when(large, F.col("n") - F.col("most")).otherwise(F.col("n")) / BLOCK)
+    block = F.when(main, 0).otherwise(mains) + F.pmod(F.xxhash64("id"), F.when(main, mains).otherwise(others))
+    meets = F.explode(F.sequence(F.when(main, mains).otherwise(0), mains + others - 1))
+    rows = placed.join(split, "band").select("band", "id", "part", block.alias("block"), meets.alias("meets"))
+    return rows.select("band", "id", "part", "block", F.least("block", "meets").alias("one"), F.greatest("block", "meets").alias("two"))
 
 
 def _maybe_similar(pairs: DataFrame, sketches: DataFrame, similar: float) -> DataFrame:
@@ -230,23 +251,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     regions = texts.join(compared, "id", "left_semi").mapInArrow(_regions, "id bigint, regions array<int>")
     regions = written(regions, "regions")
     links = written(_links(tried, regions, similar), "links-0")
-    parts = first.select("id", F.col("id").alias("part"))
-    for turn in count(1):
-        for end in ("a", "b"):
-            links = links.join(parts.select(F.col("id").alias(end), "part"), end).drop(end).withColumnRenamed("part", end)
-        merged = link_components(links).select(F.col("id").alias("part"), F.col("component").alias("into"))
-        parts = written(parts.join(merged, "part", "left").select("id", F.coalesce("into", "part").alias("part")), f"parts-{turn}")
-        by = F.get("sketch", F.lit(turn % (BANDS * ROWS // PER_NUMBER))).alias("by")
-        placed = members.join(parts, "id").join(sketches.select("id", by, "sketch"), "id")
-        split = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        placed = placed.join(written(split.select("band"), f"split-{turn}"), "band").select("band", "by", "id", "part", "sketch")
-        placed = placed.repartitionByRange("band", "by", "id").sortWithinPartitions("band", "by", "id")
-        near = _ordered(placed.mapInArrow(_neighbours(similar), "a bigint, b bigint"))
-        new = written(near.join(tried, ["a", "b"], "left_anti"), f"pairs-{turn}")
-        links = written(_links(new, regions, similar), f"links-{turn}")
-        if not links.take(1):
-            break
-        tried = tried.union(new)
+    joined = link_components(links).withColumnRenamed("component", "part")
+    parts = written(first.select("id").join(joined, "id", "left").select("id", F.coalesce("part", "id").alias("part")), "parts")
+
+    placed = written(members.join(parts, "id"), "placed")
+    split = placed.groupBy("band", "part").count().groupBy("band").agg(
+        F.sum("count").alias("n"), F.max("count").alias("most"), F.max_by("part", "count").alias("main")
+    )
+    blocks = _blocks(placed, written(split.where("most < n"), "split")).join(sketches.select("id", "sketch"), "id").join(regions, "id")
+    more = blocks.groupBy("band", "one", "two").applyInArrow(_joining(similar), "a bigint, b bigint")
+    joined = link_components(more).select(F.col("id").alias("part"), F.col("component").alias("into"))
+    parts = parts.join(joined, "part", "left").select("id", F.coalesce("into", "part").alias("part"))
 
     groups = first.join(parts, "id").select("same", F.col("part").alias("group_id"))
     return marks.select("id", "same").join(written(groups, "groups"), "same").select(

@@ -235,6 +235,27 @@ def test_near_copies_that_only_link_to_few_of_a_large_group(spark):
     assert [found[i] for i in range(len(texts))] == similar_groups(texts)
 
 
+def test_near_copies_in_blocks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 7)
+    rng = random.Random(8)
+    base = prose(1, [f"w{k}" for k in range(500)], 150)
+    texts = [edited(base, changes, rng) for changes in (1, 2, 3, 4) for _ in range(25)]
+    texts += [edited(t, 3, rng) for t in texts[50::2]]
+    found = {r.doc_id: r.group_id for r in minhash.near_duplicates(docs(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == similar_groups(texts)
+
+
+def test_near_copies_far_apart_in_a_band_are_linked():
+    texts = [prose(i, [f"w{k}" for k in range(500)], 60) for i in range(100)]
+    texts.append(edited(texts[0], 1, random.Random(9)))
+    ids = pa.array(range(len(texts)), pa.int64())
+    rows = pa.record_batch([ids, pa.array(texts)], names=["id", "text"])
+    marks, regions = next(minhash._marks(iter([rows]))), next(minhash._regions(iter([rows])))
+    none = pa.array([0] * len(texts), pa.int64())
+    columns = {"id": ids, "part": ids, "block": none, "one": none, "two": none, "sketch": marks["sketch"], "regions": regions["regions"]}
+    assert minhash._joining(0.8)(pa.table(columns)).to_pylist() == [{"a": 0, "b": 100}]
+
+
 def test_near_copies_of_no_documents(spark):
     assert minhash.near_duplicates(docs(spark, [])).count() == 0
 
