@@ -52,6 +52,14 @@ BLOCK = 64  # of them in one row
 TEMPLATES = ((), (0,), (1,), (2,), (0, 1), (0, 2))
 
 
+def _first_letters(data: np.ndarray, at: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The first two bytes of each word as one number. A word of one byte has no
+    second, whatever the next text begins with."""
+    after = np.append(TOKENS[data[1:]], np.zeros(2, TOKENS.dtype))
+    after[at[1:] - 1] = 0
+    return (TOKENS[data[starts]].astype(np.int64) << 9) + after[starts]
+
+
 def text_tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For successive groups of texts: hashed tokens with an end after each text,
     the tokens' first two bytes, and where each text begins."""
@@ -59,8 +67,7 @@ def text_tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         data, at = text_buffer(texts.slice(k, SLICE_TEXTS))
         hashes, starts = find_words(data, at)
         begin = np.searchsorted(starts, at)
-        letters = np.append(TOKENS[data], [0, 0]).astype(np.int64)
-        prefix = np.insert((letters[starts] << 9) + letters[starts + 1], begin[1:], 0)
+        prefix = np.insert(_first_letters(data, at, starts), begin[1:], 0)
         yield np.insert(hashes, begin[1:], END), prefix, begin + np.arange(len(begin))
 
 
@@ -488,6 +495,7 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     scored = written(texts.mapInArrow(_scores(shared), f"id {kind}, n_tokens bigint, known bigint, share double, model double, rare array<bigint>"), "scored")
+    shared.destroy()
     rare = scored.select("id", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
     rare = rare.groupBy("id").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rest"))
     share = F.col("share") + F.coalesce("rest", F.lit(0.0))

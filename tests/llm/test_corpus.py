@@ -282,6 +282,13 @@ def test_word_scores_match_counting(spark):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_word_scores_with_a_word_of_one_letter_before_the_next_text(spark):
+    learn = docs(spark, ["a", "b"]).coalesce(1).union(docs(spark, ["a b"]))
+    (found,) = word_model.score_texts(docs(spark, ["a b"]), learn).collect()
+    assert (found.n_tokens, found.n_known, found.train_tokens) == (3, 3, 7)
+    assert found.base_score == pytest.approx(math.log10(2.5 * 2.5 * 3.5 / (7 + 0.5 * 4) ** 3))
+
+
 def test_word_scores_without_training_text(spark):
     texts = docs(spark, ["a b", None, " A\n"])
     rows = word_model.score_texts(texts, texts.where("false")).orderBy("doc_id").collect()
