@@ -100,8 +100,7 @@ def fit_languages(
     sample = labelled_sample(docs, docs, key, text, lang, per_language, characters)
     if not len(sample):
         return LanguageModel(np.ones(1 << BITS, np.float32), np.zeros((1, 1 << BITS), np.float32), [UNKNOWN], np.zeros(1), np.ones(1))
-    found = list(ngram_counts(sample["text"]))
-    counts, letters = (np.concatenate(x) for x in zip(*found, strict=True))
+    counts, letters = (np.concatenate(x) for x in zip(*ngram_counts(sample["text"]), strict=True))
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 0.1
     model = LanguageModel(idf, np.zeros(0), [], np.zeros(0), np.zeros(0))
     x, labels = model.vectors(counts), np.array(sample["label"].to_pylist())

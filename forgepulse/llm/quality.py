@@ -23,7 +23,7 @@ from forgepulse.llm.words import SPACES, byte_table, text_buffer, word_hashes
 
 BITS = 15  # hashed words with a vector of their own: 32,768
 DIM = 48
-SLICE_TEXTS = 500  # scored at once
+SLICE_TEXTS = 500  # hashed at once
 GOOD = 0.7  # the least probability of a text that passes
 
 LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()), lower=False)
@@ -71,20 +71,26 @@ class QualityModel:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of good quality of each text."""
-        parts = [self.logits(self.features(texts.slice(k, SLICE_TEXTS))) for k in range(0, len(texts), SLICE_TEXTS)]
+        parts = [self.logits(self.features(part)) for part in _slices(texts)]
         return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *parts]) / self.temperature, -30, 30)))
 
 
+def _slices(texts: pa.Array) -> list[pa.Array]:
+    """Few texts at a time, since hashed words take several times a text's memory."""
+    return [texts.slice(k, SLICE_TEXTS) for k in range(0, len(texts), SLICE_TEXTS)]
+
+
 def _word_vectors(texts: pa.Array, rng: np.random.Generator) -> np.ndarray:
     index = rng.choice([-1.0, 0.0, 1.0], (1 << BITS, DIM), p=[0.1, 0.8, 0.1])
-    words, begin = _slots(*text_buffer(texts), LETTERS)
-    within = np.ones(len(words), bool)
-    within[begin[:-1][begin[:-1] < len(words)]] = False
-    left, right = words[:-1][within[1:]], words[1:][within[1:]]
-    count = np.bincount(words, minlength=1 << BITS)[:, None] + 1
-    around = np.stack(
-        [np.bincount(left, index[right, d], 1 << BITS) + np.bincount(right, index[left, d], 1 << BITS) for d in range(DIM)], 1
-    )
+    count, around = np.ones((1 << BITS, 1)), np.zeros((1 << BITS, DIM))
+    for part in _slices(texts):
+        words, begin = _slots(*text_buffer(part), LETTERS)
+        within = np.ones(len(words), bool)
+        within[begin[:-1][begin[:-1] < len(words)]] = False
+        left, right = words[:-1][within[1:]], words[1:][within[1:]]
+        count[:, 0] += np.bincount(words, minlength=1 << BITS)
+        for d in range(DIM):
+            around[:, d] += np.bincount(left, index[right, d], 1 << BITS) + np.bincount(right, index[left, d], 1 << BITS)
     return (index + around / count).astype(np.float32)
 
 
@@ -117,7 +123,7 @@ def fit_quality(
     y = np.array(sample["label"].to_pylist(), float)
     texts = sample["text"].combine_chunks() if len(sample) else pa.array([], pa.string())
     model = QualityModel(_word_vectors(texts, rng), np.zeros(1), np.ones(1), [], 1.0)
-    x = model.features(texts)
+    x = np.concatenate([model.features(part) for part in _slices(texts) or [texts]])
     if len(np.unique(y)) < 2:
         flat = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
         model.layers = [np.zeros((x.shape[1], 1)), np.zeros(1), np.zeros((1, 1)), np.array([flat])]

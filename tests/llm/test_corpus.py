@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -167,6 +168,18 @@ def test_language_of_unseen_texts(spark):
     assert new.limit(1).select(language.identify(spark, nothing, F.col("text"))["lang"]).first()[0] == "und"
 
 
+def test_learning_word_vectors_takes_no_more_memory_for_more_texts():
+    def peak(n: int) -> int:
+        texts = pa.array(["some words of a text " * 100] * n)
+        tracemalloc.start()
+        quality._word_vectors(texts, np.random.default_rng(0))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(4000) < 1.1 * peak(1000)
+
+
 def test_quality_of_unseen_texts(spark):
     def text(i):
         good = prose(i, EN, 40)
