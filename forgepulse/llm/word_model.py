@@ -388,18 +388,30 @@ def _step(shared):
 
 
 @contextmanager
-def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Shuffle files of queries begun inside are removed by Spark as each ends, so
-    repeated updates do not pile them up."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Queries begun inside run with this setting."""
     before = spark.conf.get(name)
-    spark.conf.set(name, "true")
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
 
 
+def _brief_shuffles(spark: SparkSession):
+    """Shuffle files of queries begun inside are removed by Spark as each ends, so
+    repeated updates do not pile them up."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def _small_batches(spark: SparkSession):
+    """Tasks get no more texts at once than they work on at once: both Spark and the
+    Python worker hold a whole batch, each more than once."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(name))
+    return _setting(spark, name, str(now if 0 < now < SLICE_TEXTS else SLICE_TEXTS))
+
+
 def _train_forks(grams: DataFrame, forks: Forks | None, work: str) -> np.ndarray:
     """Weights of the word features by damped Newton steps, each over its own share
     of the counted word sequences. Steps are written to folders under ``work``."""
@@ -421,6 +433,17 @@ def _train_forks(grams: DataFrame, forks: Forks | None, work: str) -> np.ndarray
     return weights
 
 
+def class_scores(weights: np.ndarray, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each class's probability after its context. All
+    classes' probabilities are held for a few contexts at a time."""
+    context, at = np.unique(contexts, return_inverse=True)
+    order, out = np.argsort(at, kind="stable"), np.empty(len(classes), weights.dtype)
+    for k in range(0, len(context), 8192):
+        here = order[slice(*np.searchsorted(at, (k, k + 8192), sorter=order))]
+        out[here] = log_probabilities(weights, context[k : k + 8192])[at[here] - k, classes[here]]
+    return out
+
+
 def _scores(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights, fork_weights = shared.value
@@ -429,9 +452,7 @@ def _scores(shared):
             done = 0
             for words, prefix, begin in text_tokens(batch["text"]):
                 classes = vocabulary.classes(words, prefix)
-                context, at = np.unique(_contexts(classes, begin, end), return_inverse=True)
-                model = np.concatenate([log_probabilities(weights, context[k : k + 8192]) for k in range(0, len(context), 8192)])
-                model = model[at, classes] / np.log(10) - np.log10(vocabulary.size)[classes]
+                model = class_scores(weights, _contexts(classes, begin, end), classes) / np.log(10) - np.log10(vocabulary.size)[classes]
                 if vocabulary.forks:
                     inner = np.argsort(classes.astype(np.int8), kind="stable")  # a class's weights lie together
                     inner = inner[np.count_nonzero(classes < SINGLE) :]
@@ -466,7 +487,8 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     work = fresh_dir(spark, "scores")
 
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work}/{name}")
+        with _small_batches(spark):
+            df.write.parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
     learn = training.select(F.col(text).alias("text"))

@@ -313,6 +313,24 @@ def test_class_probabilities_sum_to_one():
     assert np.exp(word_model.log_probabilities(weights, np.arange(50))).sum(1) == pytest.approx(1)
 
 
+def test_class_scores_of_many_contexts():
+    rng = np.random.default_rng(0)
+    weights = rng.normal(size=(1 << word_model.BITS, word_model.CLASSES)).astype(np.float32)
+    contexts, classes = rng.integers(0, word_model.CLASSES**3, 20_000), rng.integers(0, word_model.CLASSES, 20_000)
+    found = word_model.class_scores(weights, contexts, classes)
+    assert found == pytest.approx(word_model.log_probabilities(weights, contexts)[np.arange(20_000), classes])
+
+
+def test_the_word_model_gets_few_texts_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    with word_model._small_batches(spark):
+        found = spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n bigint").collect()
+    assert [r.n for r in found] == [word_model.SLICE_TEXTS] * 5
+
+
 def test_word_probabilities_sum_to_one_in_each_class():
     forks = word_model.plant(np.arange(1.0, 41), np.arange(40) % 3)
     weights = np.random.default_rng(0).normal(size=1 << 16)
