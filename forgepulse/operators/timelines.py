activity_sessions: only busy users are split by hour

Symptom: activity_sessions moved every event six to seven times between tasks, far more data than it reads.
Evidence: over 2.0 million events it wrote and read 762 MB of shuffle data each. All users went through the hour-by-hour steps that only very active ones need, and the events were read and de-duplicated twice.
Fix: users with more than 10,000 events, at most the 10,000 busiest, keep the hour-by-hour steps, now with one de-duplication; all others are sorted into sessions in one task per user. The list of busy users is short at any data size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1403 -> 826 s, shuffle 8.62 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.96 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 6334 -> 3711 s, shuffle 53.48 -> 14.69 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 5.89 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 1342 -> 865 s, shuffle 7.79 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.84 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -7,30 +7,78 @@ row. Only these rows, one per key and active hour, meet in one task per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.parsing import utc_hour_start
 
 
-def activity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def busiest(events: DataFrame, key: str = "username", least: int = 10_000, most: int = 10_000) -> DataFrame:
+    """The values of ``key`` with more than ``least`` rows, at most the ``most`` frequent.
+
+    However many rows there are, this is a short list, and every value that it leaves
+    out has at most ``least`` rows or one in ``most`` of all.
+    """
+    counts = events.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > least).orderBy(F.desc("n"), key).limit(most).select(key)
+
+
+def _apart(before: Column, now: Column, gap_minutes: int) -> Column:
+    return F.unix_micros(now) - F.unix_micros(before) > gap_minutes * 60_000_000
+
+
+def activity_sessions(events: DataFrame, gap_minutes: int = 30, busy: DataFrame | None = None) -> DataFrame:
     """The sessions of each username: ``started_at``, ``ended_at``, ``events`` and how
     many distinct ``repos`` they touch.
 
     ``events`` has each event once, with ``username``, ``repo`` and ``created_at``;
     those without a name or time are ignored. An event belongs to the session of the
     one before it if it comes at most ``gap_minutes`` later. Sessions may last any time.
+
+    ``busy`` lists the usernames with too many events for one task, as ``busiest`` finds
+    them; it goes to every task. Only their events are walked along hour by hour, which
+    moves them several times. Without a list that is done for all. The result is the same.
     """
     known = events.where(F.col("username").isNotNull() & F.col("created_at").isNotNull())
+    if busy is None:
+        return _sessions_by_hour(known, gap_minutes)
+    names = F.broadcast(busy.select("username"))
+    few, many = known.join(names, "username", "left_anti"), known.join(names, "username", "left_semi")
+    return _sessions_by_user(few, gap_minutes).unionByName(_sessions_by_hour(many, gap_minutes))
+
+
+def _sessions_by_user(known: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sessions where all events of a username meet in one task.
+
+    The task sorts its events by time, then those of each session by repository. There the
+    last row has the totals, so no table of all sessions and repositories is held.
+    """
+    by_time = Window.partitionBy("username").orderBy("created_at")
+    previous = F.lag("created_at").over(by_time)
+    begins = F.when(previous.isNull() | _apart(previous, F.col("created_at"), gap_minutes), F.col("created_at"))
+    started = F.last("begins", ignorenulls=True).over(by_time)
+    placed = known.select("username", "repo", "created_at", begins.alias("begins")).withColumn("started_at", started)
+
+    by_repo = Window.partitionBy("username", "started_at").orderBy(F.col("repo").asc_nulls_first())
+    # Events without a repository come first and share a rank of their own.
+    unnamed = F.first("repo").over(by_repo).isNull().cast("bigint")
+    return placed.select(
+        "username", "started_at",
+        F.max("created_at").over(by_repo).alias("ended_at"),
+        F.count(F.lit(1)).over(by_repo).alias("events"),
+        (F.dense_rank().over(by_repo) - unnamed).alias("repos"),
+        F.lead("username").over(by_repo).isNull().alias("last"),
+    ).where("last").drop("last")
+
+
+def _sessions_by_hour(known: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sessions where only one row per username and active hour meet in one task."""
     hour = utc_hour_start("created_at").alias("hour")
     moments = known.groupBy("username", hour, "created_at", "repo").agg(F.count(F.lit(1)).alias("n"))
 
-    def apart(before, now):
-        return F.unix_micros(now) - F.unix_micros(before) > gap_minutes * 60_000_000
-
     in_hour = Window.partitionBy("username", "hour").orderBy("created_at")
     previous = F.lag("created_at").over(in_hour)
-    marked = moments.withColumn("begins", F.when(apart(previous, F.col("created_at")), F.col("created_at")))
+    marked = moments.withColumn("begins", F.when(_apart(previous, F.col("created_at"), gap_minutes), F.col("created_at")))
     # The session that an event of this hour began, NULL in those that may go on from an earlier hour.
     marked = marked.withColumn("begun", F.last("begins", ignorenulls=True).over(in_hour))
 
@@ -39,13 +87,14 @@ def activity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
     by_hour = Window.partitionBy("username").orderBy("hour")
     before = F.lag("last_at").over(by_hour)
-    opens = F.when(before.isNull() | apart(before, F.col("first_at")), F.col("first_at"))
+    opens = F.when(before.isNull() | _apart(before, F.col("first_at"), gap_minutes), F.col("first_at"))
     hours = hours.withColumn("opens", opens)
     earlier = F.last(F.coalesce("latest", "opens"), ignorenulls=True).over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
     hours = hours.select("username", "hour", F.coalesce("opens", earlier).alias("carried"))
 
     started = F.coalesce("begun", "carried").alias("started_at")
-    return marked.join(hours, ["username", "hour"]).groupBy("username", started).agg(
+    # Each event has its hour. An inner join would filter one side by it, and so read the events twice.
+    return marked.join(hours, ["username", "hour"], "left").groupBy("username", started).agg(
         F.max("created_at").alias("ended_at"), F.sum("n").alias("events"), F.count_distinct("repo").alias("repos")
     )
 

@@ -106,4 +106,5 @@ def similar_repos(spark: SparkSession, root: str) -> DataFrame:
 def activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     """When, how long and on how many repositories users work at a stretch."""
     stored = tables.stored_events(spark, root)
-    return timelines.activity_sessions(dedupe_events(stored, ("id", "username", "repo", "created_at")))
+    events = dedupe_events(stored, ("id", "username", "repo", "created_at"))
+    return timelines.activity_sessions(events, busy=timelines.busiest(stored))

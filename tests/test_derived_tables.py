@@ -12,12 +12,13 @@ import pytest
 
 from forgepulse.operators.activity import shared_ranks, trending_repos, user_activity_summary, user_overview
 from forgepulse.operators.commits import commit_table
+from forgepulse.operators.events import dedupe_events
 from forgepulse.operators.history import value_history
 from forgepulse.operators.influence import influence, star_links
 from forgepulse.operators.merge import merge_sources
 from forgepulse.operators.search import search, write_index
 from forgepulse.operators.similar import similar_items
-from forgepulse.operators.timelines import activity_sessions, latest_before
+from forgepulse.operators.timelines import activity_sessions, busiest, latest_before
 from forgepulse.sources.feed import first_feed_events
 from forgepulse.sources.versions import committed_versions
 from tests.builders import BASE_TIME, messages, stored_events
@@ -167,13 +168,16 @@ def test_overview_of_users_in_one_source_only(spark):
     assert (got["bob"].followers, got["bob"].events, got["bob"].repos_touched) == (4, 1, 0)
 
 
-def test_sessions_equal_a_plain_scan(spark):
+@pytest.mark.parametrize("busy", [None, [], ["bot", "nobody"], ["ann", "bot"]])
+def test_sessions_equal_a_plain_scan(spark, busy):
     rnd = random.Random(5)
     rows = []
     for i in range(500):
         at = BASE_TIME + dt.timedelta(minutes=rnd.choice([1, 7, 31]) * rnd.randrange(150), seconds=rnd.randrange(2))
         rows.append((str(i), rnd.choice(["bot", "bot", "ann", None]), rnd.choice(["r", "s", None]), rnd.choice([at, at, at, None])))
-    got = activity_sessions(spark.createDataFrame(rows, "id string, username string, repo string, created_at timestamp"))
+    events = spark.createDataFrame(rows, "id string, username string, repo string, created_at timestamp")
+    names = None if busy is None else spark.createDataFrame([(b,) for b in busy], "username string")
+    got = activity_sessions(events, busy=names)
     want = []
     for name in ("ann", "bot"):
         session = []
@@ -186,6 +190,35 @@ def test_sessions_equal_a_plain_scan(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_sessions_of_copies_nulls_and_odd_times(spark):
+    at = "2026-03-01T10:{}:00Z".format
+    rows = 3 * [("1", "X", "ann", "r", None, at("00"))] + [
+        ("2", "X", "ann", None, None, at("30")), ("3", "X", "ann", "r", None, "soon"), ("4", "X", "ann", "s", None, None),
+        (None, "X", "ann", "s", None, at("10")), ("5", "X", None, "r", None, at("10")), ("6", "X", "Ann", None, None, at("10"))]
+    for busy in ([], [("ann",)]):
+        events = dedupe_events(stored_events(spark, rows), ("id", "username", "repo", "created_at"))
+        got = activity_sessions(events, busy=spark.createDataFrame(busy, "username string")).collect()
+        assert {(r.username, r.started_at.minute, r.ended_at.minute, r.events, r.repos) for r in got} == {("ann", 0, 30, 2, 1), ("Ann", 10, 10, 1, 0)}
+        assert len(got) == 2
+
+
+def test_only_busy_users_are_shuffled_hour_by_hour(spark):
+    rows = [("1", "X", "ann", "r", None, "2026-03-01T10:00:00Z")]
+    stored = stored_events(spark, rows)
+    sessions = activity_sessions(dedupe_events(stored, ("id", "username", "repo", "created_at")), busy=busiest(stored))
+    # Events of all others move twice: to drop copies, then to their user.
+    others = plan(sessions).split("LeftAnti")[0]
+    assert others.count("Exchange") == 2 and "Exchange hashpartitioning(username#" in others
+
+
+def test_busiest_is_a_short_list(spark):
+    rows = [(n,) for n, times in (("a", 5), ("b", 4), ("c", 4), ("d", 1), (None, 9)) for _ in range(times)]
+    names = spark.createDataFrame(rows, "username string")
+    assert [r.username for r in busiest(names, least=4).collect()] == ["a"]
+    assert {r.username for r in busiest(names, least=1).collect()} == {"a", "b", "c"}
+    assert {r.username for r in busiest(names, least=1, most=2).collect()} == {"a", "b"}
+
+
 def test_latest_before_equals_a_plain_search(spark):
     rnd = random.Random(9)
 
