@@ -9,7 +9,7 @@ the per-group merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.parsing import utc_date, utc_day, utc_time
@@ -66,41 +66,58 @@ def top_pushers(stored: DataFrame, k: int = 10) -> DataFrame:
     return with_rank(commits.orderBy(*order).limit(k), order)
 
 
-def _summary_aggs() -> list:
+def _summary_aggs() -> dict[str, Column]:
     push = F.col("type") == "PushEvent"
-    return [
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(push, F.lit(1))).alias("pushes"),
-        F.coalesce(F.sum(F.when(push, F.col("size"))), F.lit(0)).cast("bigint").alias("commits"),
-    ]
-
-
-def user_activity_summary(stored: DataFrame) -> DataFrame:
-    """Per username: events, distinct repos, pushes, commits, first/last time."""
-    ev = dedupe_events(stored.where(F.col("username").isNotNull()))
-    return ev.groupBy("username").agg(
-        *_summary_aggs()[:1],
-        F.count_distinct("repo").alias("repos"),
-        *_summary_aggs()[1:],
-        F.min("created_at").alias("first_at"),
-        F.max("created_at").alias("last_at"),
+    return {
+        "events": F.count(F.lit(1)),
+        "pushes": F.count(F.when(push, F.lit(1))),
+        "commits": F.sum(F.coalesce(F.when(push, F.col("size")), F.lit(0).cast("bigint"))),
+        "first_at": F.min("created_at"),
+        "last_at": F.max("created_at"),
+    }
+
+
+def user_activity_summary(stored: DataFrame, busy: DataFrame | None = None) -> DataFrame:
+    """Per username: events, distinct repos, pushes, commits, first/last time.
+
+    ``busy`` lists the usernames with too many rows for one task, as ``busiest`` finds
+    them; it goes to every task. The rows of all others are then shuffled once instead of
+    three times. The result is the same.
+    """
+    columns = ("username", "events", "repos", "pushes", "commits", "first_at", "last_at")
+    named = stored.where(F.col("username").isNotNull())
+    many = named if busy is None else named.join(F.broadcast(busy.select("username")), "username", "left_semi")
+    counts = [F.count_distinct("repo").alias("repos"), *[c.alias(name) for name, c in _summary_aggs().items()]]
+    summary = dedupe_events(many).groupBy("username").agg(*counts).select(*columns)
+    if busy is None:
+        return summary
+
+    few = named.join(F.broadcast(busy.select("username")), "username", "left_anti")
+    by_repo = Window.partitionBy("username").orderBy("repo")
+    # Events without a repository come first and share a rank of their own.
+    unnamed = F.first("repo").over(by_repo).isNull().cast("bigint")
+    running = dedupe_events(few, by=("username", "repo")).select(
+        "username", (F.dense_rank().over(by_repo) - unnamed).alias("repos"),
+        *[c.over(by_repo).alias(name) for name, c in _summary_aggs().items()],
+        F.lead("username").over(by_repo).isNull().alias("last"),
     )
+    return running.where("last").select(*columns).unionByName(summary)
 
 
 def repo_activity_summary(stored: DataFrame) -> DataFrame:
     """Per repository: events, distinct actors, pushes, commits, new stars
     (watch events), forks, first/last time."""
     ev = dedupe_events(stored.where(F.col("repo").isNotNull()))
-    aggs = _summary_aggs()
+    aggs = {name: c.alias(name) for name, c in _summary_aggs().items()}
     return ev.groupBy("repo").agg(
-        aggs[0],
+        aggs["events"],
         F.count_distinct("username").alias("actors"),
-        aggs[1],
-        aggs[2],
+        aggs["pushes"],
+        aggs["commits"],
         F.count(F.when(F.col("type") == "WatchEvent", F.lit(1))).alias("stars_gained"),
         F.count(F.when(F.col("type") == "ForkEvent", F.lit(1))).alias("forks_made"),
-        F.min("created_at").alias("first_at"),
-        F.max("created_at").alias("last_at"),
+        aggs["first_at"],
+        aggs["last_at"],
     )
 
 

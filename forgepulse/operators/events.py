@@ -9,7 +9,10 @@ cannot change a set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.parsing import event_order, event_order_desc, id_order, stored_counter, utc_time
@@ -27,7 +30,7 @@ def typed_events(stored: DataFrame) -> DataFrame:
 STORED_COLUMNS = ("id", "type", "username", "repo", "size", "created_at")
 
 
-def dedupe_events(stored: DataFrame, cols: tuple[str, ...] = STORED_COLUMNS) -> DataFrame:
+def dedupe_events(stored: DataFrame, cols: tuple[str, ...] = STORED_COLUMNS, by: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per non-NULL event id, with the columns ``cols``.
 
     Rows sharing an id are identical copies, so a ``distinct`` over the
@@ -37,8 +40,20 @@ def dedupe_events(stored: DataFrame, cols: tuple[str, ...] = STORED_COLUMNS) ->
     repositories evenly; a ``dropDuplicates`` on id alone would have to carry
     the other columns through a sort-based aggregate. Typing happens after
     the reduction, on fewer rows.
+
+    ``by`` is for steps that need all events of a key in one task anyway: all
+    rows with the same first column of ``by`` meet there and are sorted by
+    ``by``, so that copies are neighbours and the next step needs no shuffle
+    or sort of its own. No such key may have too many rows for one task.
     """
-    rows = stored.where(F.col("id").isNotNull()).select(*cols).distinct()
+    rows = stored.where(F.col("id").isNotNull()).select(*cols)
+    if by:
+        order = [*by[1:], *[c for c in cols if c not in by]]
+        sorted_rows = Window.partitionBy(by[0]).orderBy(*order)
+        same = [F.col(c).eqNullSafe(F.lag(c).over(sorted_rows)) for c in order]
+        rows = rows.withColumn("copy", reduce(and_, same)).where(~F.col("copy"))
+    else:
+        rows = rows.distinct()
     typed = {
         "size": stored_counter("size").alias("size"),
         "created_at": utc_time("created_at").alias("created_at"),

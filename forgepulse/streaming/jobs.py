@@ -22,7 +22,7 @@ from forgepulse.operators.events import dedupe_events
 from forgepulse.operators.merge import merge_sources
 from forgepulse.operators.parse import NORMALIZERS, payload_text
 from forgepulse.operators.quality import reject_reason, strip_one_newline
-from forgepulse.operators.timelines import latest_before
+from forgepulse.operators.timelines import busiest, latest_before
 from forgepulse.plans.report import answer_report
 from forgepulse.sources import schemas, tables
 from forgepulse.sources.shared import fresh_dir
@@ -170,7 +170,8 @@ def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def user_overview(spark: SparkSession, root: str) -> DataFrame:
     """Every user's current profile beside a summary of their activity."""
-    activity = user_activity_summary(tables.stored_events(spark, root))
+    stored = tables.stored_events(spark, root)
+    activity = user_activity_summary(stored, busiest(stored))
     return join_overview(upsert_user_profiles(spark, root), activity)
 
 

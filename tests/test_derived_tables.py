@@ -168,6 +168,28 @@ def test_overview_of_users_in_one_source_only(spark):
     assert (got["bob"].followers, got["bob"].events, got["bob"].repos_touched) == (4, 1, 0)
 
 
+@pytest.mark.parametrize("busy", [[], ["bot", "nobody"], ["ann", "bot", "Ann"]])
+def test_activity_is_the_same_with_busy_users_apart(spark, busy):
+    rnd = random.Random(4)
+    pick = [["PushEvent", "WatchEvent", None], ["ann", "bot", "bot", "Ann", None], ["r", "s", "", None], ["3", "-1", "x", None],
+            ["2026-03-01T10:00:00Z", "2026-03-02T10:00:00Z", "soon", None]]
+    rows = [(rnd.choice([str(i), str(i), None]), *map(rnd.choice, pick)) for i in range(200)]
+    # Copies, and rows with the id of another that are no copies of it.
+    rows += rows[:80] + [(r[0], *map(rnd.choice, pick)) for r in rows[:20]] + [("x", "PushEvent", "eve", None, None, None)]
+    stored = stored_events(spark, rows)
+    want = user_activity_summary(stored)
+    got = user_activity_summary(stored, spark.createDataFrame([(b,) for b in busy], "username string"))
+    assert got.columns == want.columns and got.count() == 4
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert user_activity_summary(stored.where("false"), stored.select("username")).collect() == []
+
+
+def test_activity_of_most_users_is_shuffled_once(spark):
+    stored = stored_events(spark, [("1", "PushEvent", "ann", "r", "3", "2026-03-01T10:00:00Z")])
+    others = plan(user_activity_summary(stored, busiest(stored))).split("LeftAnti")[0]
+    assert others.count("Exchange") == 1 and others.count("Sort ") == 1 and "Exchange hashpartitioning(username#" in others
+
+
 @pytest.mark.parametrize("busy", [None, [], ["bot", "nobody"], ["ann", "bot"]])
 def test_sessions_equal_a_plain_scan(spark, busy):
     rnd = random.Random(5)
